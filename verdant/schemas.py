@@ -50,6 +50,7 @@ class TableSpec:
     schema: StructType
     partition_field: str | None
     load_mode: str
+    keys: tuple[str, ...] = ()
 
     @property
     def key_column(self) -> str | None:
@@ -59,7 +60,9 @@ class TableSpec:
 
     @property
     def merge_keys(self) -> list[str]:
-        """Upsert keys: the entity key plus the partition field, if the table has one."""
+        """Upsert keys: the declared keys, else the entity key plus the partition field."""
+        if self.keys:
+            return list(self.keys)
         keys = [self.key_column] if self.key_column else []
         if self.partition_field and self.partition_field not in keys:
             keys.append(self.partition_field)
