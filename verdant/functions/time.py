@@ -35,6 +35,19 @@ def utc_text_to_local(text: Column, tz: str = LOCAL_TZ) -> Column:
     return floor_to_second(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_text_to_ntz(text)))
 
 
+def utc_text_to_instant(text: Column) -> Column:
+    """UTC text as a zoned TIMESTAMP (an instant), for event-time windows and watermarks."""
+    return text.cast("timestamp")
+
+
+def instant_to_local(ts: Column, tz: str = LOCAL_TZ) -> Column:
+    """A zoned TIMESTAMP as local wall-clock NTZ, computed from epoch microseconds so the
+    session time zone plays no part."""
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    utc_wall = epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (F.unix_micros(ts) / 1_000_000).cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
+
+
 def local_midnight_utc(day: dt.date, tz: str = LOCAL_TZ) -> Column:
     """The UTC wall-clock NTZ of local midnight starting ``day`` (a folded literal)."""
     return F.convert_timezone(F.lit(tz), F.lit("UTC"), F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz"))

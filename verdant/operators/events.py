@@ -22,7 +22,7 @@ from verdant.config import (
     LOG_START_MARKER,
 )
 from verdant.functions.logtext import envelope_strip, marker_extract, tokenize
-from verdant.functions.time import as_date, utc_text_to_local, utc_text_to_ntz
+from verdant.functions.time import as_date, utc_text_to_instant, utc_text_to_local, utc_text_to_ntz
 
 EVENT_COLUMNS = ["event_table", "local_date", "timestamp", "user_id", "argument"]
 SEARCH_TABLE = ACTION_EVENT_TABLES["SEARCH-PRODUCT"][0]
@@ -67,6 +67,7 @@ def parsed_entries(entries: DataFrame, tz: str = LOCAL_TZ, start=LOG_START_MARKE
     local = utc_text_to_local(F.col("timestamp"), tz)
     return entries.select(
         "insert_id",
+        utc_text_to_instant(F.col("timestamp")).alias("event_time"),
         local.alias("timestamp"),
         F.to_date(local).alias("local_date"),
         user.alias("user_id"),
@@ -85,8 +86,9 @@ def keyword_cleanup(searches: DataFrame, column: str = "keyword") -> DataFrame:
     return searches.where(keyword_kept(F.col(column)))
 
 
-def event_rows(entries: DataFrame, tz: str = LOCAL_TZ, clean_keywords: bool = True) -> DataFrame:
-    """Every kept event of the entries: event_table, local_date, timestamp, user_id, argument.
+def event_rows(entries: DataFrame, tz: str = LOCAL_TZ, clean_keywords: bool = True, with_instant: bool = False) -> DataFrame:
+    """Every kept event of the entries: event_table, local_date, timestamp, user_id, argument
+    (and ``event_time``, the zoned instant, when ``with_instant``).
 
     Actions match exactly; unknown actions are dropped; search events lose missing,
     placeholder and short keywords.  Repeated entries stay.
@@ -99,7 +101,7 @@ def event_rows(entries: DataFrame, tz: str = LOCAL_TZ, clean_keywords: bool = Tr
     rows = parsed.withColumn("event_table", table).where(F.col("event_table").isNotNull())
     if clean_keywords:
         rows = rows.where((F.col("event_table") != SEARCH_TABLE) | keyword_kept(F.col("argument")))
-    return rows.select(*EVENT_COLUMNS)
+    return rows.select(*EVENT_COLUMNS, *(["event_time"] if with_instant else []))
 
 
 def action_events(entries: DataFrame, action: str, tz: str = LOCAL_TZ) -> DataFrame:
