@@ -6,6 +6,8 @@ made later reach the Parquet scan (or the JDBC query) through Catalyst.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from verdant.config import CHANGE_COLUMNS
@@ -36,15 +38,16 @@ def is_operational_schema(columns: list[str], change_columns=CHANGE_COLUMNS) ->
 
 
 def discover_operational_tables(spark: SparkSession, root: str, change_columns=CHANGE_COLUMNS) -> list[str]:
-    """Names of the tables under ``root`` that look operational (read from Parquet footers only)."""
-    names = []
-    for entry in storage.list_names(spark, root):
-        if not entry.endswith(".parquet"):
-            continue
-        name = entry[: -len(".parquet")]
-        if is_operational_schema(read_table(spark, root, name).columns, change_columns):
-            names.append(name)
-    return names
+    """Names of the tables under ``root`` that look operational (read from Parquet footers only,
+    several at a time)."""
+    candidates = [e[: -len(".parquet")] for e in storage.list_names(spark, root) if e.endswith(".parquet")]
+
+    def columns(name: str) -> list[str]:
+        return read_table(spark, root, name).columns
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        found = list(pool.map(columns, candidates))
+    return [n for n, cols in zip(candidates, found) if is_operational_schema(cols, change_columns)]
 
 
 def read_jdbc_table(
