@@ -34,14 +34,18 @@ def marked_entries(entries: DataFrame, resource_type=LOG_RESOURCE_TYPE, start=LO
 
 
 def local_day_filter(entries: DataFrame, day, tz: str = LOCAL_TZ) -> DataFrame:
-    """Entries whose UTC instant falls on local calendar day ``day``.
+    """Entries whose UTC instant falls on local calendar day ``day``."""
+    return local_days_filter(entries, day, day, tz)
+
+
+def local_days_filter(entries: DataFrame, first, last, tz: str = LOCAL_TZ) -> DataFrame:
+    """Entries whose UTC instant falls on a local calendar day from ``first`` through ``last``.
 
     A range on the raw text (exact for ``YYYY-MM-DDTHH:MM:SS...Z`` text, whose order is time
     order at whole seconds) is pushed into the scan; the parsed comparison keeps it exact.
     """
-    day = as_date(day)
-    lo = dt.datetime.combine(day, dt.time())
-    hi = lo + dt.timedelta(days=1)
+    lo = dt.datetime.combine(as_date(first), dt.time())
+    hi = dt.datetime.combine(as_date(last), dt.time()) + dt.timedelta(days=1)
     # Offsets of the local zone at both bounds, via the JVM-independent zoneinfo database.
     from zoneinfo import ZoneInfo
 
@@ -113,9 +117,10 @@ def action_events(entries: DataFrame, action: str, tz: str = LOCAL_TZ) -> DataFr
     )
 
 
-def events_of_table(events: DataFrame, table: str) -> DataFrame:
-    """The rows of one event table in its landed form (timestamp, user_id, argument name)."""
+def events_of_table(events: DataFrame, table: str, keep_date: bool = False) -> DataFrame:
+    """The rows of one event table in its landed form (timestamp, user_id, argument name),
+    plus ``local_date`` when ``keep_date``."""
     arg_name = {t: a for t, a in ACTION_EVENT_TABLES.values()}[table]
     return events.where(F.col("event_table") == table).select(
-        "timestamp", "user_id", F.col("argument").alias(arg_name)
+        "timestamp", "user_id", F.col("argument").alias(arg_name), *(["local_date"] if keep_date else [])
     )

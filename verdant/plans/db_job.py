@@ -1,121 +1,171 @@
 """The daily database job: extract each local day's changed rows of every operational table,
 profile and clean them, and land them as dated CSV files.
 
-For a set of days and one table, a single aggregation gives every day's profile: each row is
-tagged with the days it changed on (at most two: its created and updated dates), then rows are
-grouped by (day, all columns) with their multiplicity.  That one shuffle yields the NULL counts,
-the extracted rows and the distinct rows of every day, with map-side combining folding repeated
-rows before the shuffle.  Each (day, table) is then landed by its own write of the day's
-pushed-down extract; the tables of a day are written concurrently, days in date order, and a
-day is marked complete only after all its tables are written, so a stopped backfill resumes at
-the first incomplete day and a rerun of a day replaces its files.
+Each (day, table) is one scan with the day predicate pushed into it and one shuffle: rows are
+grouped by all columns with their multiplicity (map-side combining folds repeated rows), kept
+for the write of the distinct rows and for the counts (NULLs per column, extracted rows,
+repeats).  Memory is bounded by one day's changes.  The tables of a day are landed
+concurrently and days in date order; a day's profile is stored beside its files and the day is
+marked complete last, so a stopped backfill resumes at the first incomplete day, still reports
+every day, and a rerun of a day replaces its files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from verdant.config import CHANGE_COLUMNS, app_table_name
-from verdant.functions.time import as_date, day_start, days_between
-from verdant.operators.clean import landed_rows
-from verdant.operators.extract import changed_on, changed_through
+from verdant.config import app_table_name
+from verdant.functions.time import as_date, days_between
+from verdant.operators.clean import COUNT, normalize_datetimes, rename_id_column
+from verdant.operators.extract import changed_through, tag_change_days
 from verdant.session import scratch_dir
-from verdant.sinks.csv import write_csv
+from verdant.sinks.csv import write_daily_csv
 from verdant.sources import storage
 from verdant.sources.operational import discover_operational_tables, read_table
 
 COMPLETE_MARKER = "_COMPLETE"
+PROFILE_FOLDER = "_profiles"
 BOOTSTRAP_STATE = "_state/bootstrapped"
-_N = "__n"
+
+PROFILE_SCHEMA = StructType(
+    [
+        StructField("table_name", StringType()),
+        StructField("position", LongType()),
+        StructField("column_name", StringType()),
+        StructField("null_count", LongType()),
+        StructField("extracted_rows", LongType()),
+        StructField("repeated_rows", LongType()),
+        StructField("landed_rows", LongType()),
+        StructField("landing_date", DateType()),
+    ]
+)
 
 
 def landing_path(landing_root: str, day: dt.date, table: str) -> str:
     return f"{landing_root.rstrip('/')}/{day.isoformat()}/{app_table_name(table)}.csv"
 
 
-def _tag_days(rows: DataFrame, days: list[dt.date], bootstrap: bool, change_columns=CHANGE_COLUMNS) -> DataFrame:
-    """Each row with the landing day(s) whose extract holds it (``landing_date``)."""
-    if bootstrap:
-        (day,) = days
-        return changed_through(rows, day, change_columns).withColumn("landing_date", F.lit(day))
-    lo, hi = day_start(days[0]), day_start(days[-1] + dt.timedelta(days=1))
-    in_range = reduce(lambda a, b: a | b, [(F.col(c) >= lo) & (F.col(c) < hi) for c in change_columns])
-    dates = F.array_distinct(F.array_compact(F.array(*[F.to_date(F.col(c)) for c in change_columns])))
-    tagged = rows.where(in_range).withColumn("landing_date", F.explode(dates))
-    return tagged.where(F.col("landing_date").between(F.lit(days[0]), F.lit(days[-1])))
-
-
-def day_profiles(rows: DataFrame, table: str, days: list[dt.date], bootstrap: bool = False) -> DataFrame:
-    """Per landing day and landed column: null_count, extracted_rows, repeated_rows, landed_rows.
-
-    Days without rows get zero counts (the day list is a parameter, joined on the date).
-    """
-    cols = rows.columns
-    tagged = _tag_days(rows, days, bootstrap)
-    groups = tagged.groupBy("landing_date", *[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias(_N))
+def _profile_rows(groups: DataFrame, df: DataFrame, name: str, grid: DataFrame) -> DataFrame:
+    """Per day and landed column: NULLs in the extract, extracted rows, repeats, landed rows.
+    Days without rows get zeros (the day list is a parameter joined on the date)."""
+    cols = df.columns
     stats = groups.groupBy("landing_date").agg(
-        F.sum(_N).alias("extracted_rows"),
-        F.count(F.lit(1)).alias("landed_rows"),
-        *[F.sum(F.when(F.col(f"`{c}`").isNull(), F.col(_N)).otherwise(0)).alias(f"n{i}") for i, c in enumerate(cols)],
+        F.sum(COUNT).alias("extracted"),
+        F.count(F.lit(1)).alias("landed"),
+        *[F.sum(F.when(F.col(f"`{c}`").isNull(), F.col(COUNT)).otherwise(0)).alias(f"n{i}") for i, c in enumerate(cols)],
     )
-    spark = rows.sparkSession
-    grid = spark.createDataFrame([(d,) for d in days], "landing_date date")
     full = grid.join(stats, "landing_date", "left")
-    landed_names = landed_rows(rows.limit(0), table).columns
+    landed_names = rename_id_column(df.limit(0), name).columns
     per_col = F.explode(
         F.array(
             *[
-                F.struct(F.lit(name).alias("column_name"), F.coalesce(F.col(f"n{i}"), F.lit(0)).alias("null_count"))
-                for i, name in enumerate(landed_names)
+                F.struct(
+                    F.lit(i + 1).cast("bigint").alias("position"),
+                    F.lit(c).alias("column_name"),
+                    F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("null_count"),
+                )
+                for i, c in enumerate(landed_names)
             ]
         )
     )
-    extracted = F.coalesce(F.col("extracted_rows"), F.lit(0)).cast("bigint")
-    landed = F.coalesce(F.col("landed_rows"), F.lit(0)).cast("bigint")
+    extracted = F.coalesce(F.col("extracted"), F.lit(0)).cast("bigint")
+    landed = F.coalesce(F.col("landed"), F.lit(0)).cast("bigint")
     return full.select(
         "landing_date",
-        F.lit(app_table_name(table)).alias("table_name"),
+        F.lit(app_table_name(name)).alias("table_name"),
         per_col.alias("c"),
         extracted.alias("extracted_rows"),
         (extracted - landed).alias("repeated_rows"),
         landed.alias("landed_rows"),
-    ).select(
-        "landing_date",
-        "table_name",
-        "c.column_name",
-        F.col("c.null_count").cast("bigint").alias("null_count"),
-        "extracted_rows",
-        "repeated_rows",
-        "landed_rows",
-    )
+    ).select("table_name", "c.position", "c.column_name", "c.null_count",
+             "extracted_rows", "repeated_rows", "landed_rows", "landing_date")
 
 
-def land_day(spark: SparkSession, tables: dict[str, DataFrame], landing_root: str, day: dt.date, bootstrap=False, workers=8):
-    """Write every table's landed rows of ``day`` to ``<root>/<day>/<table>.csv`` (concurrently),
-    then mark the day complete."""
+def land_days(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    landing_root: str,
+    days: list[dt.date],
+    bootstrap: bool = False,
+    workers: int = 8,
+) -> None:
+    """Land every table's rows of each of ``days`` under ``<root>/<day>/``.
+
+    Per table, the days' extracts come from one scan: rows are tagged with the days they
+    changed on and grouped by (day, all columns) with their multiplicity, one shuffle in which
+    repeated rows fold on the map side.  The grouped rows are kept for the writes of each day's
+    distinct rows and for the profile, stored beside the files in a date-partitioned table.  A
+    table's days are written by one partitioned write (:func:`verdant.sinks.csv.write_daily_csv`).
+    Days are then marked complete in date order.
+    """
+    if bootstrap:
+        (day,) = days
+        tagged = {n: changed_through(df, day).withColumn("landing_date", F.lit(day)) for n, df in tables.items()}
+    else:
+        tagged = {n: tag_change_days(df, days) for n, df in tables.items()}
+    groups = {
+        n: t.groupBy("landing_date", *[F.col(f"`{c}`") for c in tables[n].columns])
+        .agg(F.count(F.lit(1)).alias(COUNT))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+        for n, t in tagged.items()
+    }
+    run = uuid.uuid4().hex[:12]
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+            grid = spark.createDataFrame([(d,) for d in days], "landing_date date")
+
+            def land_table(name: str) -> list:
+                """All days of one table in one write; returns the table's profile rows."""
+                rows = normalize_datetimes(rename_id_column(groups[name].drop(COUNT), name))
+                write_daily_csv(
+                    spark,
+                    rows,
+                    "landing_date",
+                    days,
+                    lambda day: landing_path(landing_root, day, name),
+                    f"{landing_root.rstrip('/')}/_staging-{run}/{app_table_name(name)}",
+                )
+                # A few rows per day and column: the profile, collected to be stored with the others.
+                return _profile_rows(groups[name], tables[name], name, grid).collect()
+
+            done = list(pool.map(land_table, list(tables)))
+        profile = spark.createDataFrame([r for rows in done for r in rows], PROFILE_SCHEMA)
+        (
+            profile.repartition("landing_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("landing_date")
+            .parquet(f"{landing_root.rstrip('/')}/{PROFILE_FOLDER}")
+        )
+    finally:
+        for g in groups.values():
+            g.unpersist()
+        storage.remove_own_folder(spark, f"{landing_root.rstrip('/')}/_staging-{run}")
+    for day in days:
+        marker = f"{landing_root.rstrip('/')}/{day.isoformat()}/{COMPLETE_MARKER}"
+        if not storage.exists(spark, marker):
+            storage.write_text(spark, marker, day.isoformat())
 
-    def write_one(name: str) -> None:
-        df = tables[name]
-        extract = changed_through(df, day) if bootstrap else changed_on(df, day)
-        write_csv(landed_rows(extract, name), landing_path(landing_root, day, name))
 
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
-        for f in [pool.submit(write_one, n) for n in tables]:
-            f.result()
-    marker = f"{landing_root.rstrip('/')}/{day.isoformat()}/{COMPLETE_MARKER}"
-    if not storage.exists(spark, marker):
-        storage.write_text(spark, marker, day.isoformat())
+def land_day(spark: SparkSession, tables: dict[str, DataFrame], landing_root: str, day: dt.date, bootstrap=False, workers=8):
+    land_days(spark, tables, landing_root, [day], bootstrap, workers)
 
 
 def day_is_complete(spark: SparkSession, landing_root: str, day: dt.date) -> bool:
     return storage.exists(spark, f"{landing_root.rstrip('/')}/{day.isoformat()}/{COMPLETE_MARKER}")
 
 
+def read_profiles(spark: SparkSession, landing_root: str, days: list[dt.date]) -> DataFrame:
+    profiles = spark.read.schema(PROFILE_SCHEMA).parquet(f"{landing_root.rstrip('/')}/{PROFILE_FOLDER}")
+    return profiles.where(F.col("landing_date").isin(*days))
+
+
 def db_run(
     spark: SparkSession,
     tables_root: str,
@@ -123,44 +173,47 @@ def db_run(
     days: list[dt.date],
     bootstrap: bool = False,
     resume: bool = False,
+    days_per_pass: int = 31,
 ) -> DataFrame:
     """Run the job for ``days`` in order and return the per-day, per-column profile.
 
-    With ``resume`` a day already marked complete is not written again.
+    Days are landed ``days_per_pass`` at a time (memory holds that many days of changes).
+    With ``resume`` a day already marked complete is not landed again; its recorded profile
+    is returned with the others.
     """
     names = discover_operational_tables(spark, tables_root)
     if not names:
         raise FileNotFoundError(f"no operational tables under {tables_root}")
     tables = {n: read_table(spark, tables_root, n) for n in names}
-    for day in days:
-        if resume and day_is_complete(spark, landing_root, day):
-            continue
-        land_day(spark, tables, landing_root, day, bootstrap)
+    todo = [d for d in days if not (resume and day_is_complete(spark, landing_root, d))]
+    for i in range(0, len(todo), max(1, days_per_pass)):
+        land_days(spark, tables, landing_root, todo[i : i + days_per_pass], bootstrap)
     if bootstrap:
         state = f"{landing_root.rstrip('/')}/{BOOTSTRAP_STATE}"
         if not storage.exists(spark, state):
             storage.write_text(spark, state, days[-1].isoformat())
-    return reduce(DataFrame.unionByName, [day_profiles(tables[n], n, days, bootstrap) for n in names])
+    return read_profiles(spark, landing_root, days)
+
+
+_COLUMNS = ["table_name", "column_name", "null_count", "extracted_rows", "repeated_rows", "landed_rows"]
 
 
 def db_daily_run(spark: SparkSession, tables_root: str, landing_root: str, day) -> DataFrame:
     """One local day: profile per table and landed column (extract NULLs, rows, repeats)."""
-    return db_run(spark, tables_root, landing_root, [as_date(day)]).drop("landing_date")
+    return db_run(spark, tables_root, landing_root, [as_date(day)]).select(*_COLUMNS)
 
 
 def db_bootstrap_run(spark: SparkSession, tables_root: str, landing_root: str, day) -> DataFrame:
     """First run: land every row changed before the end of ``day`` and record that later runs
     are incremental."""
-    return db_run(spark, tables_root, landing_root, [as_date(day)], bootstrap=True).drop("landing_date")
+    return db_run(spark, tables_root, landing_root, [as_date(day)], bootstrap=True).select(*_COLUMNS)
 
 
 def db_backfill_days(spark: SparkSession, tables_root: str, landing_root: str, first, last) -> DataFrame:
     """Every day from ``first`` through ``last`` in order, resuming after a stop."""
     profile = db_run(spark, tables_root, landing_root, days_between(first, last), resume=True)
-    return profile.groupBy("landing_date", "table_name").agg(
-        F.max("extracted_rows").alias("extracted_rows"),
-        F.max("repeated_rows").alias("repeated_rows"),
-        F.max("landed_rows").alias("landed_rows"),
+    return profile.where(F.col("position") == 1).select(
+        "landing_date", "table_name", "extracted_rows", "repeated_rows", "landed_rows"
     )
 
 

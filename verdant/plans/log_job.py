@@ -1,14 +1,15 @@
 """The daily log job: one local day's marked log lines into three landed event tables.
 
-A day's entries are chosen by their own timestamp (a range pushed into the scan), parsed
-once, kept in memory for the three writes, and landed as ``<root>/<day>/<event table>.csv``.
-Counts for a range of days come from one aggregation over all of them; landing runs day by
-day, in order, with a completion marker per day so a stopped backfill resumes where it stopped.
+Entries are chosen by their own timestamp (a range pushed into the scan), parsed once per pass
+of days, kept for the three writes (one partitioned write per event table) and landed as
+``<root>/<day>/<event table>.csv``.  Counts for a range of days come from one aggregation;
+days are marked complete in date order, so a stopped backfill resumes where it stopped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 
 from verdant.config import LOCAL_TZ
 from verdant.functions.time import as_date, days_between
-from verdant.operators.events import event_rows, events_of_table, local_day_filter
+from verdant.operators.events import event_rows, events_of_table, local_day_filter, local_days_filter
 from verdant.schemas import EVENT_TABLES
 from verdant.session import scratch_dir
-from verdant.sinks.csv import write_csv
+from verdant.sinks.csv import write_daily_csv
 from verdant.sources import storage
 from verdant.sources.logs import read_log_entries
 
@@ -32,21 +33,34 @@ def log_daily_events(entries: DataFrame, day, tz: str = LOCAL_TZ) -> DataFrame:
     return event_rows(local_day_filter(entries, day, tz), tz)
 
 
-def land_log_day(spark: SparkSession, entries: DataFrame, landing_root: str, day, tz: str = LOCAL_TZ) -> None:
-    day = as_date(day)
-    events = log_daily_events(entries, day, tz).persist(StorageLevel.MEMORY_AND_DISK)
+def land_log_days(spark: SparkSession, entries: DataFrame, landing_root: str, days: list[dt.date], tz: str = LOCAL_TZ) -> None:
+    """Land the three event files of each of ``days`` (one parse; one partitioned write per
+    event table), then mark the days complete in date order."""
+    days = sorted(days)
+    chosen = local_days_filter(entries, days[0], days[-1], tz)
+    events = event_rows(chosen, tz).where(F.col("local_date").isin(*days)).persist(StorageLevel.MEMORY_AND_DISK)
+    run = uuid.uuid4().hex[:12]
+    root = landing_root.rstrip("/")
     try:
         def write_one(table: str) -> None:
-            write_csv(events_of_table(events, table), f"{landing_root.rstrip('/')}/{day.isoformat()}/{table}.csv")
+            rows = events_of_table(events, table, keep_date=True)
+            write_daily_csv(
+                spark, rows, "local_date", days, lambda d: f"{root}/{d.isoformat()}/{table}.csv", f"{root}/_staging-{run}/{table}"
+            )
 
         with ThreadPoolExecutor(max_workers=len(EVENT_TABLES)) as pool:
-            for f in [pool.submit(write_one, t) for t in EVENT_TABLES]:
-                f.result()
+            list(pool.map(write_one, EVENT_TABLES))
     finally:
         events.unpersist()
-    marker = f"{landing_root.rstrip('/')}/{day.isoformat()}/{COMPLETE_MARKER}"
-    if not storage.exists(spark, marker):
-        storage.write_text(spark, marker, day.isoformat())
+        storage.remove_own_folder(spark, f"{root}/_staging-{run}")
+    for day in days:
+        marker = f"{root}/{day.isoformat()}/{COMPLETE_MARKER}"
+        if not storage.exists(spark, marker):
+            storage.write_text(spark, marker, day.isoformat())
+
+
+def land_log_day(spark: SparkSession, entries: DataFrame, landing_root: str, day, tz: str = LOCAL_TZ) -> None:
+    land_log_days(spark, entries, landing_root, [as_date(day)], tz)
 
 
 def log_daily_run(spark: SparkSession, entries: DataFrame, landing_root: str, day, tz: str = LOCAL_TZ) -> DataFrame:
@@ -68,14 +82,15 @@ def event_counts(entries: DataFrame, days: list[dt.date], tz: str = LOCAL_TZ) ->
     )
 
 
-def log_backfill_days(spark: SparkSession, entries: DataFrame, landing_root: str, first, last, tz: str = LOCAL_TZ) -> DataFrame:
-    """Land every day from ``first`` through ``last`` (skipping days already complete) and
-    return the per-day, per-table event counts."""
+def log_backfill_days(
+    spark: SparkSession, entries: DataFrame, landing_root: str, first, last, tz: str = LOCAL_TZ, days_per_pass: int = 31
+) -> DataFrame:
+    """Land every day from ``first`` through ``last`` (skipping days already complete,
+    ``days_per_pass`` days per parse) and return the per-day, per-table event counts."""
     days = days_between(first, last)
-    for day in days:
-        if storage.exists(spark, f"{landing_root.rstrip('/')}/{day.isoformat()}/{COMPLETE_MARKER}"):
-            continue
-        land_log_day(spark, entries, landing_root, day, tz)
+    todo = [d for d in days if not storage.exists(spark, f"{landing_root.rstrip('/')}/{d.isoformat()}/{COMPLETE_MARKER}")]
+    for i in range(0, len(todo), days_per_pass):
+        land_log_days(spark, entries, landing_root, todo[i : i + days_per_pass], tz)
     return event_counts(entries, days, tz)
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from verdant.config import app_table_name
 from verdant.functions.time import as_date, days_between
-from verdant.operators.clean import landed_rows
+from verdant.operators.clean import landed_rows, normalize_datetimes, rename_id_column
 from verdant.operators.events import event_rows, events_of_table, keyword_cleanup
-from verdant.operators.extract import changed_on, changed_through
+from verdant.operators.extract import changed_on, changed_through, tag_change_days
 from verdant.operators.quality import assert_no_violations, enforce_required
 from verdant.plans import facts
 from verdant.schemas import (
@@ -148,13 +148,12 @@ def apply_daily_batches(
     todo = [d for d in days_between(first + dt.timedelta(days=1), last_day) if d > done]
     for i in range(0, len(todo), days_per_commit):
         chunk = todo[i : i + days_per_commit]
-        batches = None
-        for n, day in enumerate(chunk):
-            b = landed_rows(changed_on(source, day), table).withColumn("__day", F.lit(n))
-            batches = b if batches is None else batches.unionByName(b)
-        keys = spec.merge_keys
-        renamed = batches.toDF(*(spec.schema.fieldNames() + ["__day"]))
-        warehouse.merge_upsert(spark, path, spec, latest_per_key(renamed, keys))
+        # Every day's landed batch of the chunk from one scan: rows tagged with their change
+        # days, repeats dropped within each day, then renamed and floored.
+        tagged = tag_change_days(source, chunk, column="__day").dropDuplicates()
+        batches = normalize_datetimes(rename_id_column(tagged, table))
+        renamed = batches.select(*batches.columns[:-1], "__day").toDF(*(spec.schema.fieldNames() + ["__day"]))
+        warehouse.merge_upsert(spark, path, spec, latest_per_key(renamed, spec.merge_keys))
         storage.write_text(spark, f"{path}/{PROGRESS}/{chunk[-1].isoformat()}", str(len(chunk)))
 
 

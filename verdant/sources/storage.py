@@ -81,3 +81,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     fs.mkdirs(p)
+
+
+def move_new(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename ``src`` to ``dst`` when ``dst`` does not exist yet (creating its parent).
+    Returns False, changing nothing, when ``dst`` exists or ``src`` does not."""
+    fs, s = _fs_path(spark, src)
+    _, d = _fs_path(spark, dst)
+    if not fs.exists(s) or fs.exists(d):
+        return False
+    fs.mkdirs(d.getParent())
+    return bool(fs.rename(s, d))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the calling job created in this same run."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
