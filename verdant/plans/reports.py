@@ -177,10 +177,11 @@ def challenge_participation_daily(spark: SparkSession, root: str) -> DataFrame:
 def confirmation_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per challenge, hours from an accepted log to the first confirmation at or after it.
 
-    Logs and confirmations are merged into one stream per (challenge, user), ordered by time
-    with a log before a confirmation of the same instant; the earliest confirmation time in
-    the following rows is the answer.  This is one sort per key, with no log x
-    confirmation pairs.
+    Logs and confirmations of a (challenge, user) form one timeline, ordered by time with a log
+    before a confirmation of the same instant.  The timeline is cut into days so that a hot
+    pair spreads over many tasks: within a day, the earliest confirmation in the following rows
+    answers; otherwise the earliest confirmation of a later day does, found by a window over one
+    row per (pair, day).  No log x confirmation pairs are formed.
     """
     keys = ["challenge_id", "user_id"]
     logs = _distinct_table(spark, root, "challenge_logs").where(F.col("status") == STATUS_ACCEPTED)
@@ -189,19 +190,23 @@ def confirmation_latency(spark: SparkSession, root: str) -> DataFrame:
         F.col("challenge_id").isNotNull() & F.col("user_id").isNotNull() & F.col("created_at").isNotNull()
     )
     confs = confs.select(*keys, F.col("created_at").alias("t"), F.lit(1).alias("kind"))
-    w = (
-        Window.partitionBy(*keys)
-        .orderBy(F.col("t").asc_nulls_first(), F.col("kind"))
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    )
-    both = logs.unionByName(confs).withColumn(
-        "next_conf", F.min(F.when(F.col("kind") == 1, F.col("t"))).over(w)
-    )
-    timed = both.where(F.col("kind") == 0).withColumn(
-        "delay_h",
-        F.when(
-            F.col("t").isNotNull(), F.expr("timestampdiff(MICROSECOND, t, next_conf)") / F.lit(3.6e9)
-        ),
+    both = logs.unionByName(confs).withColumn("day", F.to_date("t"))
+    conf_t = F.when(F.col("kind") == 1, F.col("t"))
+    in_day = Window.partitionBy(*keys, "day").orderBy("t", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    both = both.withColumn("next_in_day", F.min(conf_t).over(in_day))
+    first_per_day = both.where(F.col("kind") == 1).groupBy(*keys, "day").agg(F.min("t").alias("first_conf"))
+    later = Window.partitionBy(*keys).orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    days = (
+        both.select(*keys, "day").dropDuplicates()
+        .join(first_per_day, [*keys, "day"], "left")
+        .withColumn("next_day_conf", F.min("first_conf").over(later))
+        .select(*keys, "day", "next_day_conf")
+    )
+    timed = (
+        both.where(F.col("kind") == 0)
+        .join(days, [*keys, "day"], "left")
+        .withColumn("next_conf", F.when(F.col("t").isNotNull(), F.coalesce("next_in_day", "next_day_conf")))
+        .withColumn("delay_h", F.expr("timestampdiff(MICROSECOND, t, next_conf)") / F.lit(3.6e9))
     )
     return timed.groupBy("challenge_id").agg(
         F.count(F.lit(1)).alias("accepted_logs"),
