@@ -23,6 +23,8 @@ LOAD_MODES = ("append", "truncate", "upsert")
 
 # Column holding the month partition of a warehouse table (first day of the month).
 PARTITION_COLUMN = "partition_month"
+# Column holding the day partition of tables partitioned by day.
+DAY_PARTITION_COLUMN = "partition_day"
 
 
 _TYPES = {
@@ -51,6 +53,14 @@ class TableSpec:
     partition_field: str | None
     load_mode: str
     keys: tuple[str, ...] = ()
+    partition_unit: str = "month"
+
+    @property
+    def partition_column(self) -> str | None:
+        """Name of the derived partition column (month or day of the partition field)."""
+        if not self.partition_field:
+            return None
+        return PARTITION_COLUMN if self.partition_unit == "month" else DAY_PARTITION_COLUMN
 
     @property
     def key_column(self) -> str | None:

@@ -7,7 +7,8 @@
 * :func:`start_hourly_event_counts` keeps per (hour, event table, user) counts in Spark's state
   store with a watermark of several days, so entries that arrive days late still count in
   their own hour.  Each micro-batch's updated counts are absolute values, upserted into a
-  month-partitioned table; replaying a batch after a failure writes the same values again.
+  day-partitioned table (only the days a batch touches are rewritten); replaying a batch after
+  a failure writes the same values again.  State lives in RocksDB (see the session defaults).
   Events and distinct users per hour are read from that table.
 """
 
@@ -33,6 +34,7 @@ HOURLY_USER_COUNTS = TableSpec(
     "hour_start",
     "upsert",
     keys=("hour_start", "event_table", "user_key"),
+    partition_unit="day",
 )
 
 
