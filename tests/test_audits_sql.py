@@ -1,4 +1,4 @@
-"""Landing-file parsing, routing and the audits against their reference SQL."""
+"""Landing-file parsing, routing and the audits against their expected-result SQL."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Reports and fact building blocks against their reference SQL."""
+"""Reports and fact building blocks against their expected-result SQL."""
 
 import pytest
 

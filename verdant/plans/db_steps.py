@@ -1,4 +1,4 @@
-"""Each step of the daily database job as a query over the operational tables, with reference SQL."""
+"""Each step of the daily database job as a query over the operational tables, with expected-result SQL."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def run_duplicate_count(spark: SparkSession, root: str) -> DataFrame:
     return clean.union_all([clean.duplicate_count(read_table(spark, root, t), t) for t in tables])
 
 
-# Columns of each operational table, as stored (for the reference SQL).
+# Columns of each operational table, as stored (for the expected-result SQL).
 OPERATIONAL_COLUMNS = {
     "users": "id created_at updated_at deleted_at name email username password address gender phone coin exp avatar_url membership",
     "products": "id created_at updated_at deleted_at name description price coin stock",

@@ -1,4 +1,4 @@
-"""The building blocks of the facts as queries of their own, with reference SQL."""
+"""The building blocks of the facts as queries of their own, with expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each step of the log flow as a query over the raw log table, with reference SQL.
+"""Each step of the log flow as a query over the raw log table, with expected-result SQL.
 
 The steps are the same expressions the daily log job and the log stream use
 (:mod:`verdant.operators.events`); these runners expose each one on its own.
@@ -68,7 +68,7 @@ def run_keyword_cleanup(spark: SparkSession, root: str) -> DataFrame:
     return events.keyword_cleanup(events.action_events(_entries(spark, root), "SEARCH-PRODUCT"))
 
 
-# --- Reference SQL (DuckDB).  The parse is restated with RE2: W is Unicode whitespace, N its
+# --- Expected-result SQL (DuckDB).  The parse is restated with RE2: W is Unicode whitespace, N its
 # complement; local time is the UTC text cut to whole seconds plus seven hours.
 _W = r"[\s\x{0B}\x{85}\p{Z}]"
 _N = r"[^\s\x{0B}\x{85}\p{Z}]"

@@ -341,7 +341,7 @@ def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- expected-result SQL (DuckDB) -------------------------------------------------------------
 
 _FACT_WITH_CATEGORY = f"""
 WITH f AS ({TRANSACTION_FACT_SQL}),

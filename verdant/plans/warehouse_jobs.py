@@ -263,7 +263,7 @@ def run_warehouse_event_day_load(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_event_day_load(spark, root, scratch_dir(spark, "warehouse"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- expected-result SQL (DuckDB) ------------------------------------------------------------------
 
 
 def _landed_sql(table: str, where: str = "TRUE") -> str:

@@ -60,9 +60,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run of one job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/verdant/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def materialize(df):
-    """Cut lineage with a reliable checkpoint (survives executor loss; never localCheckpoint)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
