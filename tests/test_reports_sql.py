@@ -30,6 +30,8 @@ CASES = {
     "category_opens_daily": (reports.category_opens_daily, reports.CATEGORY_OPENS_DAILY_SQL),
     "product_view_conversion": (reports.product_view_conversion, reports.PRODUCT_VIEW_CONVERSION_SQL),
     "weekly_retention_cohorts": (reports.weekly_retention_cohorts, reports.WEEKLY_RETENTION_COHORTS_SQL),
+    "daily_revenue_by_status": (reports.daily_revenue_by_status, reports.DAILY_REVENUE_BY_STATUS_SQL),
+    "challenge_funnel": (reports.challenge_funnel, reports.CHALLENGE_FUNNEL_SQL),
 }
 
 

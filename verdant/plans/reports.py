@@ -143,6 +143,27 @@ def approx_item_amount_percentiles(spark: SparkSession, root: str, accuracy: int
     )
 
 
+def daily_revenue_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per created date and transaction status: transactions, item units, line amounts at the
+    current price and the recorded totals, so failed and expired purchases show next to
+    successful ones.  Items are folded per transaction before meeting the transactions."""
+    t = _distinct_table(spark, root, "shop_transactions")
+    items = _distinct_table(spark, root, "transaction_items")
+    prices = _distinct_table(spark, root, "products").select(F.col("id").alias("p_id"), "price")
+    per_tx = (
+        items.join(prices, items.product_id == prices.p_id, "left")
+        .groupBy("transaction_id")
+        .agg(F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("price")).alias("amount"))
+    )
+    j = t.join(per_tx, t.id == per_tx.transaction_id, "left")
+    return j.groupBy(F.to_date("created_at").alias("created_date"), "status").agg(
+        F.count_distinct("id").alias("transactions"),
+        F.sum("units").alias("item_units"),
+        F.sum("amount").alias("line_amount"),
+        F.sum("total").alias("recorded_total"),
+    )
+
+
 # --- challenge reports ----------------------------------------------------------------
 
 
@@ -233,6 +254,40 @@ def new_users_daily(spark: SparkSession, root: str) -> DataFrame:
     return j.select("created_date", "new_users", running.cast("bigint").alias("cumulative_users"))
 
 
+def challenge_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per challenge: users who took it, were accepted, uploaded a confirmation after being
+    accepted, and had a confirmation accepted, with the step-to-step rates.
+
+    Logs and confirmations are folded to one row per (challenge, user) before they meet, so
+    no log x confirmation pairs are formed."""
+    keys = ["challenge_id", "user_id"]
+    logs = _distinct_table(spark, root, "challenge_logs").where(
+        F.col("challenge_id").isNotNull() & F.col("user_id").isNotNull()
+    )
+    took = logs.groupBy(*keys).agg(F.max((F.col("status") == STATUS_ACCEPTED).cast("int")).alias("accepted"))
+    confs = _distinct_table(spark, root, "challenge_confirmations").where(
+        F.col("challenge_id").isNotNull() & F.col("user_id").isNotNull()
+    )
+    sent = confs.groupBy(*keys).agg(F.max((F.col("status") == STATUS_ACCEPTED).cast("int")).alias("confirmed"))
+    j = took.join(sent.withColumn("uploaded", F.lit(1)), keys, "left")
+    accepted = F.coalesce(F.col("accepted"), F.lit(0)) == 1
+    per = j.groupBy("challenge_id").agg(
+        F.count(F.lit(1)).alias("takers"),
+        F.count_if(accepted).alias("accepted_users"),
+        F.count_if(accepted & (F.col("uploaded") == 1)).alias("uploaders"),
+        F.count_if(F.coalesce(F.col("confirmed"), F.lit(0)) == 1).alias("confirmed_users"),
+    )
+    def rate(a: str, b: str):
+        return F.when(F.col(b) > 0, F.col(a) / F.col(b))
+
+    return per.select(
+        "challenge_id", "takers", "accepted_users", "uploaders", "confirmed_users",
+        rate("accepted_users", "takers").alias("accept_rate"),
+        rate("uploaders", "accepted_users").alias("upload_rate"),
+        rate("confirmed_users", "uploaders").alias("confirm_rate"),
+    )
+
+
 # --- clickstream reports --------------------------------------------------------------
 
 
@@ -480,3 +535,30 @@ a AS (SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS wee
 SELECT a.cohort_week, a.week_offset, s.cohort_users, a.active_users, a.active_users / s.cohort_users AS retention
 FROM a JOIN s USING (cohort_week)
 """
+
+DAILY_REVENUE_BY_STATUS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM shop_transactions), ti AS (SELECT DISTINCT * FROM transaction_items),
+p AS (SELECT DISTINCT id, price FROM products),
+per_tx AS (SELECT ti.transaction_id, sum(ti.quantity) AS units, sum(ti.quantity * p.price) AS amount
+           FROM ti LEFT JOIN p ON p.id = ti.product_id GROUP BY ti.transaction_id)
+SELECT CAST(t.created_at AS DATE) AS created_date, t.status, count(DISTINCT t.id) AS transactions,
+       sum(per_tx.units) AS item_units, sum(per_tx.amount) AS line_amount, sum(t.total) AS recorded_total
+FROM t LEFT JOIN per_tx ON per_tx.transaction_id = t.id GROUP BY ALL
+"""
+
+CHALLENGE_FUNNEL_SQL = """
+WITH took AS (SELECT challenge_id, user_id, max(CASE WHEN status = 'Diterima' THEN 1 ELSE 0 END) AS accepted
+              FROM (SELECT DISTINCT * FROM challenge_logs) WHERE challenge_id IS NOT NULL AND user_id IS NOT NULL
+              GROUP BY ALL),
+sent AS (SELECT challenge_id, user_id, max(CASE WHEN status = 'Diterima' THEN 1 ELSE 0 END) AS confirmed
+         FROM (SELECT DISTINCT * FROM challenge_confirmations) WHERE challenge_id IS NOT NULL AND user_id IS NOT NULL
+         GROUP BY ALL),
+per AS (SELECT took.challenge_id, count(*) AS takers, count(*) FILTER (WHERE accepted = 1) AS accepted_users,
+               count(*) FILTER (WHERE accepted = 1 AND sent.user_id IS NOT NULL) AS uploaders,
+               count(*) FILTER (WHERE confirmed = 1) AS confirmed_users
+        FROM took LEFT JOIN sent USING (challenge_id, user_id) GROUP BY took.challenge_id)
+SELECT *, CASE WHEN takers > 0 THEN accepted_users / takers END AS accept_rate,
+       CASE WHEN accepted_users > 0 THEN uploaders / accepted_users END AS upload_rate,
+       CASE WHEN uploaders > 0 THEN confirmed_users / uploaders END AS confirm_rate
+FROM per
+"""
