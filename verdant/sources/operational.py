@@ -37,17 +37,27 @@ def is_operational_schema(columns: list[str], change_columns=CHANGE_COLUMNS) ->
     return bool(columns) and columns[0] == "id" and all(c in columns for c in change_columns)
 
 
+# Column names of Parquet tables already looked at, by (path, modification time, length):
+# footers of unchanged files are not read again within a session.
+_COLUMNS_SEEN: dict[tuple[str, int, int], list[str]] = {}
+
+
 def discover_operational_tables(spark: SparkSession, root: str, change_columns=CHANGE_COLUMNS) -> list[str]:
     """Names of the tables under ``root`` that look operational (read from Parquet footers only,
     several at a time)."""
-    candidates = [e[: -len(".parquet")] for e in storage.list_names(spark, root) if e.endswith(".parquet")]
+    root = root.rstrip("/")
+    entries = [(n[: -len(".parquet")], m, size) for n, m, size in storage.list_status(spark, root) if n.endswith(".parquet")]
 
-    def columns(name: str) -> list[str]:
-        return read_table(spark, root, name).columns
+    def columns(entry: tuple[str, int, int]) -> list[str]:
+        name, mtime, size = entry
+        key = (f"{root}/{name}.parquet", mtime, size)
+        if key not in _COLUMNS_SEEN:
+            _COLUMNS_SEEN[key] = read_table(spark, root, name).columns
+        return _COLUMNS_SEEN[key]
 
     with ThreadPoolExecutor(max_workers=8) as pool:
-        found = list(pool.map(columns, candidates))
-    return [n for n, cols in zip(candidates, found) if is_operational_schema(cols, change_columns)]
+        found = list(pool.map(columns, entries))
+    return [e[0] for e, cols in zip(entries, found) if is_operational_schema(cols, change_columns)]
 
 
 def read_jdbc_table(

@@ -28,6 +28,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def list_status(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(name, modification time, length) of the entries directly under ``path``."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        (str(s.getPath().getName()), int(s.getModificationTime()), int(s.getLen())) for s in fs.listStatus(p)
+    )
+
+
 def list_files_recursive(spark: SparkSession, path: str) -> list[str]:
     """Paths of every file under ``path``, relative to it, sorted."""
     fs, p = _fs_path(spark, path)
