@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from verdant.config import LOCAL_TZ
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal.  Built from ISO text: a Python datetime literal would be a zoned
+    timestamp whose cast to NTZ shifts with the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def floor_to_second(c: Column) -> Column:
     """Drop the fraction of a TIMESTAMP_NTZ (toward the earlier time); NULL stays NULL.
 
@@ -43,19 +49,19 @@ def utc_text_to_instant(text: Column) -> Column:
 def instant_to_local(ts: Column, tz: str = LOCAL_TZ) -> Column:
     """A zoned TIMESTAMP as local wall-clock NTZ, computed from epoch microseconds so the
     session time zone plays no part."""
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = ntz(dt.datetime(1970, 1, 1))
     utc_wall = epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (F.unix_micros(ts) / 1_000_000).cast("decimal(18,6)"))
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
 def local_midnight_utc(day: dt.date, tz: str = LOCAL_TZ) -> Column:
     """The UTC wall-clock NTZ of local midnight starting ``day`` (a folded literal)."""
-    return F.convert_timezone(F.lit(tz), F.lit("UTC"), F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit(tz), F.lit("UTC"), ntz(dt.datetime.combine(day, dt.time())))
 
 
 def day_start(day: dt.date) -> Column:
     """Midnight starting ``day`` as a TIMESTAMP_NTZ literal."""
-    return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+    return ntz(dt.datetime.combine(day, dt.time()))
 
 
 def in_day(c: Column, day: dt.date) -> Column:

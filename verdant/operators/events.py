@@ -22,7 +22,7 @@ from verdant.config import (
     LOG_START_MARKER,
 )
 from verdant.functions.logtext import envelope_strip, marker_extract, tokenize
-from verdant.functions.time import as_date, utc_text_to_instant, utc_text_to_local, utc_text_to_ntz
+from verdant.functions.time import as_date, ntz, utc_text_to_instant, utc_text_to_local, utc_text_to_ntz
 
 EVENT_COLUMNS = ["event_table", "local_date", "timestamp", "user_id", "argument"]
 SEARCH_TABLE = ACTION_EVENT_TABLES["SEARCH-PRODUCT"][0]
@@ -55,7 +55,7 @@ def local_days_filter(entries: DataFrame, first, last, tz: str = LOCAL_TZ) -> Da
     text = F.col("timestamp")
     coarse = (text >= lo_utc.strftime("%Y-%m-%dT%H:%M:%S")) & (text < hi_utc.strftime("%Y-%m-%dT%H:%M:%S"))
     ts = utc_text_to_ntz(text)
-    exact = (ts >= F.lit(lo_utc).cast("timestamp_ntz")) & (ts < F.lit(hi_utc).cast("timestamp_ntz"))
+    exact = (ts >= ntz(lo_utc)) & (ts < ntz(hi_utc))
     return entries.where(coarse & exact)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdant.config import STATUS_ACCEPTED
+from verdant.functions.time import ntz
 from verdant.operators.events import event_rows
 from verdant.plans.facts import CHALLENGE_FACT_SQL, TRANSACTION_FACT_SQL, run_challenge_fact, run_transaction_fact
 from verdant.plans.log_steps import LOG_EVENTS_SQL
@@ -344,8 +345,8 @@ def product_view_conversion(
         .dropDuplicates()
     )
     t = read_table(spark, root, "shop_transactions").where(
-        (F.col("created_at") >= F.lit(dt.datetime.combine(a, dt.time())).cast("timestamp_ntz"))
-        & (F.col("created_at") < F.lit(dt.datetime.combine(b + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz"))
+        (F.col("created_at") >= ntz(dt.datetime.combine(a, dt.time())))
+        & (F.col("created_at") < ntz(dt.datetime.combine(b + dt.timedelta(days=1), dt.time())))
         & F.col("user_id").isNotNull()
     ).select(F.col("id").alias("t_id"), F.col("user_id").alias("buyer_id")).dropDuplicates()
     items = read_table(spark, root, "transaction_items").select("transaction_id", F.col("product_id").alias("b_product_id"))
