@@ -1,0 +1 @@
+"""Outputs: CSV landing files and warehouse tables."""
