@@ -152,8 +152,7 @@ def apply_daily_batches(
         # days, repeats dropped within each day, then renamed and floored.
         tagged = tag_change_days(source, chunk, column="__day").dropDuplicates()
         batches = normalize_datetimes(rename_id_column(tagged, table))
-        renamed = batches.select(*batches.columns[:-1], "__day").toDF(*(spec.schema.fieldNames() + ["__day"]))
-        warehouse.merge_upsert(spark, path, spec, latest_per_key(renamed, spec.merge_keys))
+        warehouse.merge_upsert(spark, path, spec, latest_per_key(batches, spec.merge_keys))
         storage.write_text(spark, f"{path}/{PROGRESS}/{chunk[-1].isoformat()}", str(len(chunk)))
 
 

@@ -87,9 +87,14 @@ def start_hourly_event_counts(
     """Hours of a zone with whole-hour offsets start on local whole hours too."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        hour = instant_to_local(F.col("w.start"), tz)
-        rows = batch.select(hour.alias("hour_start"), "event_table", "user_key", "events")
-        warehouse.merge_upsert(batch.sparkSession, table_path, HOURLY_USER_COUNTS, rows)
+        # The batch is read twice by the upsert (probe, then join); keep it rather than re-run it.
+        batch.persist()
+        try:
+            hour = instant_to_local(F.col("w.start"), tz)
+            rows = batch.select(hour.alias("hour_start"), "event_table", "user_key", "events")
+            warehouse.merge_upsert(batch.sparkSession, table_path, HOURLY_USER_COUNTS, rows)
+        finally:
+            batch.unpersist()
 
     writer = (
         hourly_user_counts(entries, watermark, tz)
