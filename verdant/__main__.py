@@ -13,6 +13,7 @@ from verdant.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     p = argparse.ArgumentParser(prog="verdant")
     sub = p.add_subparsers(dest="job", required=True)
 

@@ -70,6 +70,7 @@ def in_day(c: Column, day: dt.date) -> Column:
 
 
 def as_date(value: str | dt.date) -> dt.date:
+    """A date from a date or ISO text."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 

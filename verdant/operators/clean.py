@@ -75,4 +75,5 @@ def duplicate_count(df: DataFrame, table: str) -> DataFrame:
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union of DataFrames with the same columns, by name."""
     return reduce(DataFrame.unionByName, parts)

@@ -60,6 +60,7 @@ def local_days_filter(entries: DataFrame, first, last, tz: str = LOCAL_TZ) -> Da
 
 
 def utc_to_local(entries: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """insert_id, timestamp text, local wall time (whole seconds) and local date of each entry."""
     local = utc_text_to_local(F.col("timestamp"), tz)
     return entries.select("insert_id", "timestamp", local.alias("local_time"), F.to_date(local).alias("local_date"))
 
@@ -87,6 +88,7 @@ def keyword_kept(keyword) -> F.Column:
 
 
 def keyword_cleanup(searches: DataFrame, column: str = "keyword") -> DataFrame:
+    """Search events without missing, placeholder or short keywords; keywords unchanged."""
     return searches.where(keyword_kept(F.col(column)))
 
 

@@ -48,6 +48,7 @@ PROFILE_SCHEMA = StructType(
 
 
 def landing_path(landing_root: str, day: dt.date, table: str) -> str:
+    """Landing folder of one table's file for one day: ``<root>/<day>/<app table>.csv``."""
     return f"{landing_root.rstrip('/')}/{day.isoformat()}/{app_table_name(table)}.csv"
 
 
@@ -154,14 +155,17 @@ def land_days(
 
 
 def land_day(spark: SparkSession, tables: dict[str, DataFrame], landing_root: str, day: dt.date, bootstrap=False, workers=8):
+    """Land every table's rows of one day (see :func:`land_days`)."""
     land_days(spark, tables, landing_root, [day], bootstrap, workers)
 
 
 def day_is_complete(spark: SparkSession, landing_root: str, day: dt.date) -> bool:
+    """Whether a day's landing was finished (its completion marker exists)."""
     return storage.exists(spark, f"{landing_root.rstrip('/')}/{day.isoformat()}/{COMPLETE_MARKER}")
 
 
 def read_profiles(spark: SparkSession, landing_root: str, days: list[dt.date]) -> DataFrame:
+    """Stored landing profiles of the given days."""
     profiles = spark.read.schema(PROFILE_SCHEMA).parquet(f"{landing_root.rstrip('/')}/{PROFILE_FOLDER}")
     return profiles.where(F.col("landing_date").isin(*days))
 
@@ -218,14 +222,17 @@ def db_backfill_days(spark: SparkSession, tables_root: str, landing_root: str, f
 
 
 def run_db_daily_run(spark: SparkSession, root: str, day="2024-06-19") -> DataFrame:
+    """Daily database job for ``day`` into a fresh landing folder; returns its profile."""
     return db_daily_run(spark, root, scratch_dir(spark, "landing"), day)
 
 
 def run_db_bootstrap_run(spark: SparkSession, root: str, day="2024-06-19") -> DataFrame:
+    """First run of the database job through ``day`` into a fresh landing folder."""
     return db_bootstrap_run(spark, root, scratch_dir(spark, "landing"), day)
 
 
 def run_db_backfill_days(spark: SparkSession, root: str, first="2024-06-01", last="2024-06-30") -> DataFrame:
+    """Database job for every day of a range into a fresh landing folder; per-day counts."""
     return db_backfill_days(spark, root, scratch_dir(spark, "landing"), first, last)
 
 

@@ -10,14 +10,17 @@ from verdant.sources.operational import OPERATIONAL_TABLES, discover_operational
 
 
 def run_rename_id_column(spark: SparkSession, root: str, table="challenge_logs") -> DataFrame:
+    """One operational table with ``id`` renamed to ``<app table>_id``."""
     return clean.rename_id_column(read_table(spark, root, table), table)
 
 
 def run_drop_duplicates(spark: SparkSession, root: str, table="challenge_logs") -> DataFrame:
+    """One operational table without whole-row repeats."""
     return clean.drop_duplicates(read_table(spark, root, table))
 
 
 def run_normalize_datetimes(spark: SparkSession, root: str, table="challenge_confirmations") -> DataFrame:
+    """One operational table with its known date-time columns floored to the second."""
     return clean.normalize_datetimes(read_table(spark, root, table))
 
 
@@ -28,6 +31,7 @@ def run_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_duplicate_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and repeats of every operational table."""
     tables = discover_operational_tables(spark, root)
     return clean.union_all([clean.duplicate_count(read_table(spark, root, t), t) for t in tables])
 

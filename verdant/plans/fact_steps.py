@@ -11,44 +11,52 @@ from verdant.sources.operational import read_table
 
 
 def run_composite_key_left_join(spark: SparkSession, root: str) -> DataFrame:
+    """Challenge logs with their confirmations (same challenge and user), or none."""
     return joins.composite_key_left_join(
         read_table(spark, root, "challenge_logs"), read_table(spark, root, "challenge_confirmations")
     )
 
 
 def run_dimension_lookup_join(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction items with their product's name and price, or NULLs."""
     return joins.dimension_lookup_join(read_table(spark, root, "transaction_items"), read_table(spark, root, "products"))
 
 
 def run_soft_delete_bridge_join(spark: SparkSession, root: str) -> DataFrame:
+    """Challenge logs with their challenge's live category links, or none."""
     return joins.soft_delete_bridge_join(
         read_table(spark, root, "challenge_logs"), read_table(spark, root, "challenge_impact_categories")
     )
 
 
 def run_matched_only_join(spark: SparkSession, root: str) -> DataFrame:
+    """Live challenge-category links resolved to existing impact categories."""
     return joins.matched_only_join(
         read_table(spark, root, "challenge_impact_categories"), read_table(spark, root, "impact_categories")
     )
 
 
 def run_one_to_many_left_join(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions with their items, or one row of NULL item fields."""
     return joins.one_to_many_left_join(read_table(spark, root, "shop_transactions"), read_table(spark, root, "transaction_items"))
 
 
 def run_challenge_status_case(spark: SparkSession, root: str) -> DataFrame:
+    """Participation status and date of every log and confirmation pairing."""
     return derive.challenge_status_case(
         read_table(spark, root, "challenge_logs"), read_table(spark, root, "challenge_confirmations")
     )
 
 
 def run_confirmation_date_case(spark: SparkSession, root: str) -> DataFrame:
+    """Participation date of every log and confirmation pairing."""
     return derive.confirmation_date_case(
         read_table(spark, root, "challenge_logs"), read_table(spark, root, "challenge_confirmations")
     )
 
 
 def run_line_amount(spark: SparkSession, root: str) -> DataFrame:
+    """Each item's quantity times its product's current price."""
     return derive.line_amount(read_table(spark, root, "transaction_items"), read_table(spark, root, "products"))
 
 

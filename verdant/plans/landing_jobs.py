@@ -77,10 +77,12 @@ def inferred_schema_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_csv_export(spark: SparkSession, root: str, table="challenge_confirmations") -> DataFrame:
+    """Write one operational table as CSV and read it back with its own types."""
     return csv_export(spark, read_table(spark, root, table), scratch_dir(spark, "export") + f"/{table}.csv")
 
 
 def run_landing_publish(spark: SparkSession, root: str, day="2024-06-19") -> DataFrame:
+    """Publish ``day``'s landed tables into a fresh landing folder; counts read back."""
     return landing_publish(spark, root, scratch_dir(spark, "landing"), day)
 
 
@@ -100,6 +102,7 @@ def run_csv_inferred_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_changed_rows_landed(spark: SparkSession, root: str, day, table: str) -> DataFrame:
+    """One table's rows of ``day`` as they are landed."""
     return landed_rows(changed_on(read_table(spark, root, table), day), table)
 
 

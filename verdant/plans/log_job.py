@@ -60,6 +60,7 @@ def land_log_days(spark: SparkSession, entries: DataFrame, landing_root: str, da
 
 
 def land_log_day(spark: SparkSession, entries: DataFrame, landing_root: str, day, tz: str = LOCAL_TZ) -> None:
+    """Land the three event files of one local day (see :func:`land_log_days`)."""
     land_log_days(spark, entries, landing_root, [as_date(day)], tz)
 
 
@@ -99,10 +100,12 @@ def _entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_log_daily_run(spark: SparkSession, root: str, day="2024-06-19") -> DataFrame:
+    """Daily log job for ``day`` into a fresh landing folder; that day's event rows."""
     return log_daily_run(spark, _entries(spark, root), scratch_dir(spark, "log-landing"), day)
 
 
 def run_log_backfill_days(spark: SparkSession, root: str, first="2024-06-01", last="2024-06-30") -> DataFrame:
+    """Daily log job for a range of days into a fresh landing folder; per-day counts."""
     return log_backfill_days(spark, _entries(spark, root), scratch_dir(spark, "log-landing"), first, last)
 
 

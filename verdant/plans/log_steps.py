@@ -19,14 +19,17 @@ def _entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_log_marker_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Marked entries of the app's service revisions."""
     return events.marked_entries(_entries(spark, root)).select("insert_id", "timestamp", "text_payload")
 
 
 def run_local_day_filter(spark: SparkSession, root: str, day="2024-06-19") -> DataFrame:
+    """Entries whose UTC instant falls on local day ``day``."""
     return events.local_day_filter(_entries(spark, root), day).select("insert_id", "timestamp", "text_payload")
 
 
 def run_utc_to_local(spark: SparkSession, root: str) -> DataFrame:
+    """Local wall time and local date of every entry."""
     return events.utc_to_local(_entries(spark, root))
 
 
@@ -36,6 +39,7 @@ def _extracted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_marker_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Marked payloads cut to their first envelope."""
     return _extracted(spark, root)
 
 
@@ -44,27 +48,33 @@ def _bodies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_envelope_strip(spark: SparkSession, root: str) -> DataFrame:
+    """Envelope bodies of the marked payloads."""
     return _bodies(spark, root)
 
 
 def run_payload_tokenize(spark: SparkSession, root: str) -> DataFrame:
+    """User id, action and argument of every marked payload."""
     user, action, argument = tokenize(F.col("body"))
     return _bodies(spark, root).select("insert_id", user.alias("user_id"), action.alias("action"), argument.alias("argument"))
 
 
 def run_open_category_events(spark: SparkSession, root: str) -> DataFrame:
+    """Category-open events (local time, user, category)."""
     return events.action_events(_entries(spark, root), "OPEN-CATEGORY")
 
 
 def run_open_product_events(spark: SparkSession, root: str) -> DataFrame:
+    """Product-open events (local time, user, product id)."""
     return events.action_events(_entries(spark, root), "OPEN-PRODUCT")
 
 
 def run_search_product_events(spark: SparkSession, root: str) -> DataFrame:
+    """Product-search events (local time, user, keyword), keywords not cleaned."""
     return events.action_events(_entries(spark, root), "SEARCH-PRODUCT")
 
 
 def run_keyword_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Product-search events with usable keywords."""
     return events.keyword_cleanup(events.action_events(_entries(spark, root), "SEARCH-PRODUCT"))
 
 

@@ -114,6 +114,7 @@ def user_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_method_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions and totals per created date, payment method and status."""
     t = _distinct_table(spark, root, "shop_transactions")
     return t.groupBy(F.to_date("created_at").alias("created_date"), "payment_method", "status").agg(
         F.count_distinct("id").alias("transactions"), F.sum("total").alias("total")
@@ -121,6 +122,7 @@ def payment_method_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def voucher_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per voucher: transactions, users, totals, first and last use."""
     t = _distinct_table(spark, root, "shop_transactions").where(F.col("voucher_id").isNotNull())
     return t.groupBy("voucher_id").agg(
         F.count_distinct("id").alias("transactions"),
@@ -169,6 +171,7 @@ def daily_revenue_by_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def challenge_status_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Challenge fact rows, users and challenges per category and status."""
     f = run_challenge_fact(spark, root)
     return f.groupBy("category_name", F.col("challenge_confirmations_status").alias("status")).agg(
         F.count(F.lit(1)).alias("fact_rows"),
@@ -178,6 +181,7 @@ def challenge_status_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_impact_points(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's impact points from challenges with an accepted confirmation."""
     f = run_challenge_fact(spark, root).where(F.col("challenge_confirmations_status") == STATUS_ACCEPTED)
     combos = f.select("user_id", "challenge_id", "impact_categories_id", "impact_point").dropDuplicates()
     return combos.groupBy("user_id").agg(
@@ -188,6 +192,7 @@ def user_impact_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def challenge_participation_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Challenge take-ups per created date and log status."""
     logs = _distinct_table(spark, root, "challenge_logs")
     return logs.groupBy(F.to_date("created_at").alias("created_date"), "status").agg(
         F.count(F.lit(1)).alias("logs"),
@@ -293,6 +298,7 @@ def challenge_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Events, distinct users and per-table events per local day."""
     e = _events(spark, root)
     return e.groupBy("local_date").agg(
         F.count(F.lit(1)).alias("events"),
@@ -310,6 +316,7 @@ def approx_daily_active_users(spark: SparkSession, root: str, rsd: float = 0.01)
 
 
 def top_search_keywords(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """The ten most searched keywords of each local day."""
     e = _events(spark, root).where(F.col("event_table") == "transformed_search_product")
     per_kw = e.groupBy("local_date", F.col("argument").alias("keyword")).agg(
         F.count(F.lit(1)).alias("searches"), F.count_distinct("user_id").alias("users")
@@ -322,6 +329,7 @@ def top_search_keywords(spark: SparkSession, root: str, top: int = 10) -> DataFr
 
 
 def category_opens_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Opens and users per local day and impact category page."""
     e = _events(spark, root).where(F.col("event_table") == "transformed_open_category")
     return e.groupBy("local_date", F.col("argument").alias("category")).agg(
         F.count(F.lit(1)).alias("opens"), F.count_distinct("user_id").alias("users")

@@ -42,10 +42,12 @@ _FACT_DECLARED = {"transaction_fact_table": TRANSACTION_FACT_SCHEMA, "challenge_
 
 
 def declared_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Only the declared columns of a stored table (partition columns dropped)."""
     return df.select(*spec.schema.fieldNames())
 
 
 def table_path(warehouse_root: str, name: str) -> str:
+    """Folder of one warehouse table under the warehouse root."""
     return f"{warehouse_root.rstrip('/')}/{name}"
 
 
@@ -68,10 +70,12 @@ def refresh_fact(spark: SparkSession, warehouse_root: str, name: str, rows: Data
 
 
 def read_fact(spark: SparkSession, warehouse_root: str, name: str) -> DataFrame:
+    """The current version of a fact table."""
     return warehouse.read_table(spark, table_path(warehouse_root, name), FACT_SPECS[name])
 
 
 def fact_full_refresh(spark: SparkSession, root: str, warehouse_root: str, times: int = 2) -> DataFrame:
+    """Refresh the purchase fact table ``times`` times; returns the table afterwards."""
     for _ in range(times):
         refresh_fact(spark, warehouse_root, "transaction_fact_table", facts.run_transaction_fact(spark, root))
     return read_fact(spark, warehouse_root, "transaction_fact_table")
@@ -105,6 +109,7 @@ PROGRESS = "_progress"
 
 
 def last_applied_day(spark: SparkSession, path: str) -> dt.date | None:
+    """Last daily batch a history replay committed, if any."""
     done = [n for n in storage.list_names(spark, f"{path}/{PROGRESS}") if not n.startswith(".")]
     return dt.date.fromisoformat(done[-1]) if done else None
 
@@ -165,6 +170,7 @@ def warehouse_history_load(
     last_day="2024-07-14",
     days_per_commit: int = 31,
 ) -> DataFrame:
+    """Build an entity table from its bootstrap and every later day, in date order."""
     spec = WAREHOUSE_SPECS[app_table_name(table)]
     path = table_path(warehouse_root, spec.name)
     apply_daily_batches(spark, path, spec, read_table(spark, root, table), table, bootstrap_day, last_day, days_per_commit)
@@ -184,6 +190,7 @@ def load_event_days(spark: SparkSession, warehouse_root: str, events: DataFrame)
 
 
 def read_event_tables(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """Rows of the three event tables with their table name and argument."""
     parts = []
     for table in EVENT_TABLES:
         spec = WAREHOUSE_SPECS[table]
@@ -199,6 +206,7 @@ def read_event_tables(spark: SparkSession, warehouse_root: str) -> DataFrame:
 def warehouse_event_day_load(
     spark: SparkSession, root: str, warehouse_root: str, first="2024-06-01", last="2024-06-30", reload="2024-06-19"
 ) -> DataFrame:
+    """Load a range of event days, reload one, and return the three tables."""
     entries = read_log_entries(spark, f"{root}/app_log_entries.parquet")
     ev = event_rows(entries)
     in_range = ev.where(F.col("local_date").between(F.lit(as_date(first)), F.lit(as_date(last))))
@@ -220,6 +228,7 @@ def append_search_days(spark: SparkSession, root: str, warehouse_root: str, days
 
 
 def truncate_days(spark: SparkSession, root: str, warehouse_root: str, table="challenge_logs", days=("2024-06-18", "2024-06-19")):
+    """Load each day's landed rows in truncate mode; the table holds the last day's batch."""
     spec = WAREHOUSE_SPECS[app_table_name(table)]
     path = table_path(warehouse_root, spec.name)
     src = read_table(spark, root, table)
@@ -232,6 +241,7 @@ def truncate_days(spark: SparkSession, root: str, warehouse_root: str, table="ch
 
 
 def run_month_partitioned_table(spark: SparkSession, root: str, table="challenge_logs") -> DataFrame:
+    """Create a month-partitioned table from a table's landed rows; rows read back."""
     spec = WAREHOUSE_SPECS[app_table_name(table)]
     path = table_path(scratch_dir(spark, "warehouse"), spec.name)
     rows = landed_rows(read_table(spark, root, table), table)
@@ -239,26 +249,32 @@ def run_month_partitioned_table(spark: SparkSession, root: str, table="challenge
 
 
 def run_append_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append the cleaned search events of three daily batches; the table afterwards."""
     return append_search_days(spark, root, scratch_dir(spark, "warehouse"))
 
 
 def run_truncate_load(spark: SparkSession, root: str) -> DataFrame:
+    """Two truncate loads of challenge logs; the table afterwards."""
     return truncate_days(spark, root, scratch_dir(spark, "warehouse"))
 
 
 def run_fact_full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Two refreshes of the purchase fact table in a fresh warehouse; the table afterwards."""
     return fact_full_refresh(spark, root, scratch_dir(spark, "warehouse"))
 
 
 def run_warehouse_day_upsert(spark: SparkSession, root: str, day="2024-06-19") -> DataFrame:
+    """Bootstrap the transactions table, upsert ``day``; the table afterwards."""
     return warehouse_day_upsert(spark, root, scratch_dir(spark, "warehouse"), day)
 
 
 def run_warehouse_history_load(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the users table's whole history in a fresh warehouse."""
     return warehouse_history_load(spark, root, scratch_dir(spark, "warehouse"))
 
 
 def run_warehouse_event_day_load(spark: SparkSession, root: str) -> DataFrame:
+    """Daily event loads of June with one day reloaded, in a fresh warehouse."""
     return warehouse_event_day_load(spark, root, scratch_dir(spark, "warehouse"))
 
 

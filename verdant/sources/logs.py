@@ -24,6 +24,7 @@ def log_scan(entries: DataFrame) -> DataFrame:
 
 
 def run_log_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Raw log entries with a declared schema; missing payloads as ''."""
     return log_scan(read_log_entries(spark, f"{root}/app_log_entries.parquet"))
 
 

@@ -29,6 +29,7 @@ OPERATIONAL_TABLES = (
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """An operational table ``<root>/<name>.parquet`` (lazy)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

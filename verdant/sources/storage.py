@@ -16,6 +16,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
 
@@ -71,6 +72,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file, or None when missing."""
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return None
@@ -89,6 +91,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
     fs, p = _fs_path(spark, path)
     fs.mkdirs(p)
 

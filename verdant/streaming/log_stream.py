@@ -49,6 +49,7 @@ def read_log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
 def start_log_stream_ingest(
     entries: DataFrame, sink: str, checkpoint: str, tz: str = LOCAL_TZ, available_now: bool = True
 ) -> StreamingQuery:
+    """Stream log entries into the three event tables, partitioned by table and local date."""
     events = event_rows(entries, tz).select("timestamp", "user_id", "argument", "event_table", "local_date")
     writer = (
         events.writeStream.format("parquet")
@@ -102,6 +103,7 @@ def start_hourly_event_counts(
 
 
 def read_hourly_event_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Events and distinct users per local hour and event table."""
     counts = warehouse.read_table(spark, table_path, HOURLY_USER_COUNTS)
     return counts.groupBy("hour_start", "event_table").agg(
         F.sum("events").cast("bigint").alias("events"),
@@ -110,6 +112,7 @@ def read_hourly_event_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def run_log_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the log table into fresh event tables; their rows afterwards."""
     work = scratch_dir(spark, "log-stream")
     q = start_log_stream_ingest(
         read_log_stream(spark, root, "app_log_entries.parquet"), f"{work}/events", f"{work}/checkpoint"
@@ -119,6 +122,7 @@ def run_log_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_hourly_event_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the log table into fresh hourly counts; the counts afterwards."""
     work = scratch_dir(spark, "hourly-stream")
     q = start_hourly_event_counts(
         read_log_stream(spark, root, "app_log_entries.parquet"), f"{work}/hourly_user_counts", f"{work}/checkpoint"
