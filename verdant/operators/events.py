@@ -21,7 +21,7 @@ from verdant.config import (
     LOG_RESOURCE_TYPE,
     LOG_START_MARKER,
 )
-from verdant.functions.logtext import envelope_strip, marker_extract, tokenize
+from verdant.functions.logtext import staged_parse
 from verdant.functions.time import as_date, ntz, utc_text_to_instant, utc_text_to_local, utc_text_to_ntz
 
 EVENT_COLUMNS = ["event_table", "local_date", "timestamp", "user_id", "argument"]
@@ -67,20 +67,35 @@ def utc_to_local(entries: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
 
 def parsed_entries(entries: DataFrame, tz: str = LOCAL_TZ, start=LOG_START_MARKER, end=LOG_END_MARKER) -> DataFrame:
     """Marked entries with local time, local date, user_id, action and argument."""
-    body = envelope_strip(marker_extract(F.col("text_payload"), start, end))
-    user, action, argument = tokenize(body)
-    local = utc_text_to_local(F.col("timestamp"), tz)
-    return entries.select(
+    base = entries.select(
         "insert_id",
         utc_text_to_instant(F.col("timestamp")).alias("event_time"),
-        local.alias("timestamp"),
-        F.to_date(local).alias("local_date"),
-        user.alias("user_id"),
-        action.alias("action"),
-        argument.alias("argument"),
+        utc_text_to_local(F.col("timestamp"), tz).alias("local_time"),
+        "text_payload",
+    )
+    parsed = staged_parse(base, "text_payload", start, end)
+    return parsed.select(
+        "insert_id",
+        "event_time",
+        F.col("local_time").alias("timestamp"),
+        F.to_date("local_time").alias("local_date"),
+        "user_id",
+        "action",
+        "argument",
     )
 
 
+def keep_rows(df: DataFrame, keep: F.Column, columns: list) -> DataFrame:
+    """Rows of ``df`` where ``keep`` holds, projected to ``columns``.
+
+    A plain ``where`` on parsed columns is pushed below the parse, which then runs again inside
+    the filter for every column it mentions.  Emitting each row as a zero- or one-element
+    array through ``inline`` keeps the condition above the parse, so a row is parsed once.
+    """
+    row = F.struct(*[c if isinstance(c, F.Column) else F.col(c) for c in columns])
+    return df.select(F.inline(F.filter(F.array(row), lambda _: keep)))
+
+
 def keyword_kept(keyword) -> F.Column:
     """Keyword is present, not a placeholder, and longer than two characters."""
     cleaned = F.when(keyword.isin(*KEYWORD_PLACEHOLDERS), F.lit(None)).otherwise(keyword)
@@ -89,7 +104,7 @@ def keyword_kept(keyword) -> F.Column:
 
 def keyword_cleanup(searches: DataFrame, column: str = "keyword") -> DataFrame:
     """Search events without missing, placeholder or short keywords; keywords unchanged."""
-    return searches.where(keyword_kept(F.col(column)))
+    return keep_rows(searches, keyword_kept(F.col(column)), searches.columns)
 
 
 def event_rows(entries: DataFrame, tz: str = LOCAL_TZ, clean_keywords: bool = True, with_instant: bool = False) -> DataFrame:
@@ -104,19 +119,18 @@ def event_rows(entries: DataFrame, tz: str = LOCAL_TZ, clean_keywords: bool = Tr
         F.create_map(*[x for a, (t, _) in ACTION_EVENT_TABLES.items() for x in (F.lit(a), F.lit(t))]),
         F.col("action"),
     )
-    rows = parsed.withColumn("event_table", table).where(F.col("event_table").isNotNull())
+    keep = table.isNotNull()
     if clean_keywords:
-        rows = rows.where((F.col("event_table") != SEARCH_TABLE) | keyword_kept(F.col("argument")))
-    return rows.select(*EVENT_COLUMNS, *(["event_time"] if with_instant else []))
+        keep = keep & ((table != SEARCH_TABLE) | keyword_kept(F.col("argument")))
+    columns = [table.alias("event_table"), "local_date", "timestamp", "user_id", "argument"]
+    return keep_rows(parsed, keep, columns + (["event_time"] if with_instant else []))
 
 
 def action_events(entries: DataFrame, action: str, tz: str = LOCAL_TZ) -> DataFrame:
     """(timestamp, user_id, <argument name>) events of one action, keywords not cleaned."""
     _, arg_name = ACTION_EVENT_TABLES[action]
     parsed = parsed_entries(marked_entries(entries), tz)
-    return parsed.where(F.col("action") == action).select(
-        "timestamp", "user_id", F.col("argument").alias(arg_name)
-    )
+    return keep_rows(parsed, F.col("action") == action, ["timestamp", "user_id", F.col("argument").alias(arg_name)])
 
 
 def events_of_table(events: DataFrame, table: str, keep_date: bool = False) -> DataFrame:

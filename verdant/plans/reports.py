@@ -386,20 +386,21 @@ def product_view_conversion(
 
 
 def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    """Users by the week (Monday) of their first event, and their activity in later weeks."""
+    """Users by the week (Monday) of their first event, and their activity in later weeks.
+
+    One scan of the events: distinct (user, week) rows, each user's first week by a window over
+    that user's few weeks, then counts per (cohort week, offset).  Every user is active in their
+    cohort week, so a cohort's size is its count at offset 0.
+    """
     e = _events(spark, root).where(F.col("user_id").isNotNull())
     weeks = e.select("user_id", F.to_date(F.date_trunc("week", F.col("local_date"))).alias("week")).dropDuplicates()
-    cohort = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
-    sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
-    c = cohort.withColumnRenamed("user_id", "c_user_id")
-    active = (
-        weeks.join(c, weeks.user_id == c.c_user_id)
-        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
-        .agg(F.count(F.lit(1)).alias("active_users"))
-    )
-    s = sizes.withColumnRenamed("cohort_week", "s_week")
-    j = active.join(s, active.cohort_week == s.s_week)
-    return j.select(
+    cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    active = cohorts.groupBy(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
+    ).agg(F.count(F.lit(1)).alias("active_users"))
+    # A cohort has one row per offset: the window sees a handful of aggregated rows.
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_users", size).select(
         "cohort_week", "week_offset", "cohort_users", "active_users",
         (F.col("active_users") / F.col("cohort_users")).alias("retention"),
     )
