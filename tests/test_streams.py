@@ -65,3 +65,16 @@ def test_load_plan_matches_sql(spark, data_dir, folder):
     )
     sql = f"SELECT * REPLACE (epoch_us(first_notified) AS first_notified) FROM ({file_arrival.FILE_ARRIVAL_LOAD_PLAN_SQL})"
     assert_same_rows(got, duck(root), sql)
+
+
+def test_log_stream_continuous_trigger(spark, sf001):
+    work = tempfile.mkdtemp(prefix="verdant-stream-")
+    stream = log_stream.read_log_stream(spark, sf001, "app_log_entries.parquet")
+    q = log_stream.start_log_stream_ingest(
+        stream, f"{work}/events", f"{work}/ckpt", available_now=False, trigger_interval="1 second"
+    )
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert_same_rows(log_stream.read_log_event_tables(spark, f"{work}/events"), duck(sf001), log_stream.LOG_STREAM_INGEST_SQL)

@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     ing.add_argument("--warehouse", required=True)
     ing.add_argument("--checkpoint", required=True)
     ing.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+    ing.add_argument("--every", default="1 minute", help="trigger interval when continuous, e.g. '1 hour'")
 
     args = p.parse_args(argv)
     spark = build_session()
@@ -73,7 +74,8 @@ def main(argv: list[str] | None = None) -> None:
 
         stream = file_arrival.read_notification_stream(spark, args.notifications)
         q = file_arrival.start_file_arrival_ingest(
-            stream, args.landing, args.warehouse, args.checkpoint, available_now=not args.continuous
+            stream, args.landing, args.warehouse, args.checkpoint, available_now=not args.continuous,
+            trigger_interval=args.every,
         )
         q.awaitTermination()
 

@@ -47,7 +47,7 @@ def read_log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
 
 
 def start_log_stream_ingest(
-    entries: DataFrame, sink: str, checkpoint: str, tz: str = LOCAL_TZ, available_now: bool = True
+    entries: DataFrame, sink: str, checkpoint: str, tz: str = LOCAL_TZ, available_now: bool = True, trigger_interval: str = "1 minute"
 ) -> StreamingQuery:
     """Stream log entries into the three event tables, partitioned by table and local date."""
     events = event_rows(entries, tz).select("timestamp", "user_id", "argument", "event_table", "local_date")
@@ -58,7 +58,7 @@ def start_log_stream_ingest(
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start()
 
 
@@ -84,6 +84,7 @@ def start_hourly_event_counts(
     watermark: str = "4 days",
     available_now: bool = True,
     tz: str = LOCAL_TZ,
+    trigger_interval: str = "1 minute",
 ) -> StreamingQuery:
     """Hours of a zone with whole-hour offsets start on local whole hours too."""
 
@@ -98,7 +99,7 @@ def start_hourly_event_counts(
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start()
 
 
