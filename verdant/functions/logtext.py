@@ -39,22 +39,15 @@ def envelope_strip(text: Column) -> Column:
     return text.substr(first_close + 1, length)
 
 
-def staged_parse(df, payload: str, start: str = LOG_START_MARKER, end: str = LOG_END_MARKER):
-    """``df`` with ``user_id``, ``action`` and ``argument`` parsed from column ``payload``.
+def staged_parse(df, payload: str, start: str = LOG_START_MARKER, end: str = LOG_END_MARKER, keep_steps: bool = False):
+    """``df`` with ``user_id``, ``action`` and ``argument`` parsed from column ``payload``
+    (and the intermediate ``extracted`` and ``body`` texts when ``keep_steps``).
 
     Each step is its own column, so Catalyst evaluates it once per row instead of inlining it
     into every later expression that refers to it (the same rules as the functions above).
     """
-    p = F.col(payload)
-    df = df.withColumns({"_s": F.instr(p, start), "_e": F.instr(p, end)})
-    df = df.withColumn(
-        "_extracted",
-        F.when((F.col("_s") > 0) & (F.col("_e") > F.col("_s")), p.substr(F.col("_s"), F.col("_e") - F.col("_s") + F.lit(len(end)))).otherwise(p),
-    )
-    x = F.col("_extracted")
-    df = df.withColumns({"_close": F.instr(x, "]"), "_open": F.instr(F.reverse(x), "["), "_len": F.length(x)})
-    length = F.greatest(F.col("_len") - F.greatest(F.col("_open"), F.lit(1)) - F.col("_close"), F.lit(0))
-    df = df.withColumn("_body", x.substr(F.col("_close") + 1, length))
+    df = df.withColumn("_extracted", marker_extract(F.col(payload), start, end))
+    df = df.withColumn("_body", envelope_strip(F.col("_extracted")))
     df = df.withColumn("_trimmed", F.regexp_replace(F.col("_body"), _TRIM, ""))
     df = df.withColumn("_parts", F.split(F.col("_trimmed"), _SPLIT, 3))
     df = df.withColumns(
@@ -64,7 +57,9 @@ def staged_parse(df, payload: str, start: str = LOG_START_MARKER, end: str = LOG
             "argument": F.get(F.col("_parts"), 2),
         }
     )
-    return df.drop("_s", "_e", "_extracted", "_close", "_open", "_len", "_body", "_trimmed", "_parts")
+    if keep_steps:
+        df = df.withColumnsRenamed({"_extracted": "extracted", "_body": "body"})
+    return df.drop("_extracted", "_body", "_trimmed", "_parts")
 
 
 def tokenize(body: Column) -> tuple[Column, Column, Column]:

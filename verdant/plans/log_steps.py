@@ -7,9 +7,8 @@ The steps are the same expressions the daily log job and the log stream use
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from verdant.functions.logtext import envelope_strip, marker_extract, tokenize
+from verdant.functions.logtext import staged_parse
 from verdant.operators import events
 from verdant.sources.logs import read_log_entries
 
@@ -33,29 +32,25 @@ def run_utc_to_local(spark: SparkSession, root: str) -> DataFrame:
     return events.utc_to_local(_entries(spark, root))
 
 
-def _extracted(spark: SparkSession, root: str) -> DataFrame:
-    marked = events.marked_entries(_entries(spark, root))
-    return marked.select("insert_id", marker_extract(F.col("text_payload")).alias("extracted"))
+def _steps(spark: SparkSession, root: str) -> DataFrame:
+    """Marked entries with every parse step as a column (each computed once per row)."""
+    marked = events.marked_entries(_entries(spark, root)).select("insert_id", "text_payload")
+    return staged_parse(marked, "text_payload", keep_steps=True)
 
 
 def run_marker_extract(spark: SparkSession, root: str) -> DataFrame:
     """Marked payloads cut to their first envelope."""
-    return _extracted(spark, root)
-
-
-def _bodies(spark: SparkSession, root: str) -> DataFrame:
-    return _extracted(spark, root).select("insert_id", envelope_strip(F.col("extracted")).alias("body"))
+    return _steps(spark, root).select("insert_id", "extracted")
 
 
 def run_envelope_strip(spark: SparkSession, root: str) -> DataFrame:
     """Envelope bodies of the marked payloads."""
-    return _bodies(spark, root)
+    return _steps(spark, root).select("insert_id", "body")
 
 
 def run_payload_tokenize(spark: SparkSession, root: str) -> DataFrame:
     """User id, action and argument of every marked payload."""
-    user, action, argument = tokenize(F.col("body"))
-    return _bodies(spark, root).select("insert_id", user.alias("user_id"), action.alias("action"), argument.alias("argument"))
+    return _steps(spark, root).select("insert_id", "user_id", "action", "argument")
 
 
 def run_open_category_events(spark: SparkSession, root: str) -> DataFrame:
