@@ -23,15 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm.shared import free_name, read_table, stored
+from verdant.llm.shared import free_name, read_table
 from verdant.llm.wordhash import hash_words, slices, text_bytes
 
 BUCKETS = 1 << 14
-RANK = 32
+RANK = 128
 EXTRA = 8  # dimensions drawn beyond the rank, as randomised SVD does for accuracy
 PASSAGE_WORDS = 32
 STEP_WORDS = 8  # documents' windows begin at every eighth word
-COSINE = 0.6
+COSINE = 0.85  # of what a verbatim item reaches in the worst-placed window
 VERBATIM = 0.8  # share of the item's words in the common subsequence
 PARAPHRASE = 0.6
 ANSWER = 0.8  # share of the answer's words that a paraphrase must hold
@@ -79,6 +79,16 @@ def _runs(of_text: np.ndarray, words: int) -> np.ndarray:
     return np.flatnonzero(place % words == 0)
 
 
+def _run_sums(vectors: np.ndarray, terms: np.ndarray, begins: np.ndarray, words: int) -> np.ndarray:
+    """Sum of the terms' vectors over each run of up to ``words`` words.  The last row of ``vectors``
+    is zero and stands for the words that short runs lack."""
+    lengths = np.diff(np.append(begins, len(terms)))
+    sums = vectors[terms[begins]]
+    for k in range(1, words):
+        sums += vectors[np.where(k < lengths, terms[np.minimum(begins + k, len(terms) - 1)], len(vectors) - 1)]
+    return sums
+
+
 def latent_basis(docs: DataFrame, idf: np.ndarray, text: str = "text") -> np.ndarray:
     """Terms by dimensions: the leading right singular vectors of the passages' TF-IDF matrix A.
 
@@ -90,19 +100,18 @@ def latent_basis(docs: DataFrame, idf: np.ndarray, text: str = "text") -> np.nda
     rows_at_once = 1 << 9
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        weighted = draws * idf[:, None].astype(np.float32)
-        total = np.zeros_like(draws)
+        weighted = np.vstack([draws * idf[:, None], np.zeros((1, draws.shape[1]))]).astype(np.float32)
+        total = np.zeros(draws.shape[::-1])
         for batch in batches:
             for _, _, _, terms, of_text, _, _ in _documents(batch.column(0)):
                 if not len(terms):
                     continue
                 begins = _runs(of_text, PASSAGE_WORDS)
-                passages = np.add.reduceat(weighted[terms], begins, axis=0)
-                passage = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(terms))))
-                order = np.argsort(terms.astype(np.uint16), kind="stable")
-                present = np.flatnonzero(np.diff(terms[order], prepend=-1))
-                total[terms[order[present]]] += np.add.reduceat(passages[passage[order]], present, axis=0)
-        parts = (total * idf[:, None]).astype(np.float32)
+                passages = _run_sums(weighted, terms, begins, PASSAGE_WORDS).T.copy()
+                lengths = np.diff(np.append(begins, len(terms)))
+                for column, values in zip(total, passages):
+                    column += np.bincount(terms, np.repeat(values, lengths), BUCKETS)
+        parts = (total.T * idf[:, None]).astype(np.float32)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(0, BUCKETS, rows_at_once)), pa.array([parts[i : i + rows_at_once].tobytes() for i in range(0, BUCKETS, rows_at_once)])], ["first", "part"]
         )
@@ -124,8 +133,10 @@ def latent_basis(docs: DataFrame, idf: np.ndarray, text: str = "text") -> np.nda
     inner = draws.T @ shifted
     values, vectors = np.linalg.eigh((inner + inner.T) / 2)
     half = shifted @ (vectors / np.sqrt(np.maximum(values, 1e-9 * max(values[-1], 1e-30))))
-    left, _, _ = np.linalg.svd(half, full_matrices=False)
-    return left[:, :RANK].astype(np.float32)
+    left, sizes, _ = np.linalg.svd(half, full_matrices=False)
+    # Each direction divided by its singular value: else the few that tell languages and frequent
+    # words apart would make all passages of a language look alike.
+    return (left[:, :RANK] / np.maximum(sizes[:RANK], 1e-6 * max(sizes[0], 1e-30)) * sizes[0]).astype(np.float32)
 
 
 def common_subsequence(item: dict[str, int], length: int, words: list[str]) -> int:
@@ -142,7 +153,7 @@ class LeakSearch:
     """Compares documents with a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str, str | None]], idf: np.ndarray, basis: np.ndarray):
-        self.weighted = (basis * idf[:, None]).astype(np.float32)
+        self.weighted = np.vstack([basis * idf[:, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
         self.items = []
         by_width = defaultdict(list)
         for item_id, text, answer in items:
@@ -160,25 +171,28 @@ class LeakSearch:
             else:  # the rarest fifth of the words
                 rarity = dict(zip(words, idf[terms])) if len(terms) == len(words) else dict.fromkeys(words, 1.0)
                 wanted = set(sorted(rarity, key=lambda w: (-rarity[w], w))[: max(1, len(rarity) // 5)])
-            # A window this wide lies wholly inside the item's text wherever that begins.
-            by_width[max(1, (len(words) - STEP_WORDS + 1) // STEP_WORDS)].append(len(self.items))
-            self.items.append((item_id, len(words), dict(places), wanted, vector / max(np.linalg.norm(vector), 1e-9)))
-        self.by_width = {w: (np.array(i), np.array([self.items[k][4] for k in i], np.float32).T) for w, i in by_width.items()}
+            width = max(1, round(len(words) / STEP_WORDS))
+            # The nearest window begins at most half a step away, so it shares all but that with the item.
+            shared = max(1, min(len(words), width * STEP_WORDS) - STEP_WORDS // 2)
+            least = COSINE * shared / np.sqrt(len(words) * width * STEP_WORDS)
+            by_width[width].append((len(self.items), vector / max(np.linalg.norm(vector), 1e-9), least))
+            self.items.append((item_id, len(words), dict(places), wanted, set(terms.tolist())))
+        self.by_width = {w: (np.array([i for i, _, _ in own]), np.array([v for _, v, _ in own], np.float32).T, np.array([c for _, _, c in own], np.float32)) for w, own in by_width.items()}
 
     def _candidates(self, terms: np.ndarray, of_text: np.ndarray) -> dict[tuple[int, int], list[tuple[int, int, float]]]:
         """Document and item -> word ranges that may hold the item, with their cosine."""
         begins = _runs(of_text, STEP_WORDS)
         sums = np.zeros((len(begins) + 1, self.weighted.shape[1]), np.float32)
-        np.cumsum(np.add.reduceat(self.weighted[terms], begins, axis=0), axis=0, out=sums[1:])
+        np.cumsum(_run_sums(self.weighted, terms, begins, STEP_WORDS), axis=0, out=sums[1:])
         text_of, ends = of_text[begins], np.append(begins[1:], len(terms))
         found = defaultdict(list)
-        for width, (items, vectors) in self.by_width.items():
+        for width, (items, vectors, least) in self.by_width.items():
             if width > len(begins):
                 continue
             first = np.flatnonzero(text_of[: len(begins) - width + 1] == text_of[width - 1 :])
             windows = sums[first + width] - sums[first]
             cosine = (windows @ vectors) / np.maximum(np.linalg.norm(windows, axis=1), 1e-9)[:, None]
-            for w, i in zip(*np.nonzero(cosine >= COSINE)):
+            for w, i in zip(*np.nonzero(cosine >= least)):
                 at = first[w]
                 found[int(text_of[at]), int(items[i])].append((int(begins[at]), int(ends[at + width - 1]), float(cosine[w, i])))
         return found
@@ -191,7 +205,7 @@ class LeakSearch:
                 continue
             bounds = np.searchsorted(of_text, np.arange(len(offsets)))
             for (text, item), spots in self._candidates(terms, of_text).items():
-                item_id, length, places, answer, _ = self.items[item]
+                item_id, length, places, answer, own_terms = self.items[item]
                 low, high = bounds[text], bounds[text + 1]
                 best, reached = None, -1
                 for a, b, cosine in spots:
@@ -199,6 +213,9 @@ class LeakSearch:
                         continue
                     # Room for the item around the window; overlapping windows are checked together.
                     a, reached = max(low, a - length), min(high, b + length)
+                    # Too few words of the item for any common subsequence to be long enough.
+                    if sum(map(own_terms.__contains__, terms[a:reached].tolist())) < PARAPHRASE * length:
+                        continue
                     words = _WORD.findall(data[starts[a] : ends[reached - 1]].tobytes().decode().lower())
                     shared = common_subsequence(places, length, words) / length
                     has_answer = len(answer.intersection(words)) >= ANSWER * len(answer)

@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -53,8 +52,9 @@ AIM = {
     ("someone", (THREAT, PLAIN)): ("threat", None), ("someone", (END, PLAIN)): ("nobody", None),
 }
 PATTERNS = ("insult", "aimed insult", "threat", "governed")
-# Two features for each pattern: whether it occurs, and the logarithm of how often.
-DEFAULT_WEIGHTS = (-3.0, *(4.0, 0.5), *(4.5, 0.5), *(3.5, 0.5), *(1.0, 0.2))
+# Two features for each pattern: whether it occurs, and the logarithm of how often.  The first
+# pattern counts every insult, so the weights of aimed and governed ones come on top of it.
+DEFAULT_WEIGHTS = (-3.0, *(4.0, 0.5), *(0.5, 0.2), *(4.0, 0.5), *(-2.0, -0.3))
 
 
 def compose(first: dict, second: dict, start: tuple[str, str]) -> dict:
@@ -114,6 +114,8 @@ class ClauseReader:
 
 
 def _features(counts: np.ndarray) -> np.ndarray:
+    counts = counts.copy()
+    counts[:, 0] += counts[:, 1] + counts[:, 3]
     return np.stack([counts > 0, np.log1p(np.maximum(counts - 1, 0))], axis=2).reshape(len(counts), -1).astype(float)
 
 
@@ -144,23 +146,25 @@ def learn_stems(labelled: DataFrame, max_stems: int = 400, least_texts: int = 5,
     weight = F.col("a") * F.log(F.col("a") * (toxic + clean) / ((F.col("a") + F.col("b")) * toxic))
     best = seen.where((F.col("a") >= least_texts) & (F.col("b") * toxic * 20 <= F.col("a") * clean)).withColumn("weight", weight)
     found = {r.stem: r.a for r in best.where(F.col("weight") >= evidence).orderBy(F.desc("weight"), "stem").limit(20 * max_stems).collect()}
-    # Of beginnings that mark the same texts keep the longest, then drop what a kept one covers.
-    longer = {(s[:-1], a) for s, a in found.items()}
+    # Of beginnings that mark (nearly) the same texts keep the longest, then drop what a kept one covers.
+    extended = {s[:-1] for s, a in found.items() if a >= 0.95 * found.get(s[:-1], math.inf)}
     kept: list[str] = []
-    for stem in sorted((s for s, a in found.items() if (s, a) not in longer), key=lambda s: (len(s), s)):
+    for stem in sorted(found.keys() - extended, key=lambda s: (len(s), s)):
         if not any(stem.startswith(k) for k in kept):
             kept.append(stem)
     return tuple(sorted(kept, key=lambda s: -found[s])[:max_stems])
 
 
 def fit_weights(counts: np.ndarray, toxic: np.ndarray, rows: np.ndarray, ridge: float = 0.02) -> tuple[float, ...]:
-    """Logistic-regression weights by Newton's method; ``rows`` says how often each line occurs."""
+    """Logistic-regression weights by Newton's method; ``rows`` says how often each line occurs.
+    Patterns that the lines say little about stay near their default weights."""
     x = np.hstack([np.ones((len(counts), 1)), _features(counts)])
-    w = np.zeros(x.shape[1])
+    prior = np.array(DEFAULT_WEIGHTS)
+    w = prior.copy()
     penalty = np.diag([1e-6] + [ridge] * (x.shape[1] - 1))
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (rows * p * (1 - p))[:, None]).T @ x + penalty, x.T @ (rows * (toxic - p)) - penalty @ w)
+        step = np.linalg.solve((x * (rows * p * (1 - p))[:, None]).T @ x + penalty, x.T @ (rows * (toxic - p)) - penalty @ (w - prior))
         w += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-6:
             break
