@@ -69,7 +69,7 @@ def test_planted_leaks_are_found_and_clean_texts_left_alone(spark):
 def test_answers_decide_about_paraphrases(spark):
     rnd = random.Random(3)
     item, answer = prose(rnd, 40), "forty two"
-    reworded = [w if i % 10 < 7 else "zu" for i, w in enumerate(item)]
+    reworded = [w if i % 10 < 7 else other for i, (w, other) in enumerate(zip(item, prose(rnd, 40)))]
     filler = lambda: " ".join(prose(rnd, 200))
     docs = spark.createDataFrame([(1, f"{filler()} {' '.join(reworded)} forty two"), (2, f"{filler()} {' '.join(reworded)}")] + [(i, filler()) for i in range(3, 60)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, " ".join(item), answer)], "item_id long, text string, answer string")

@@ -31,11 +31,13 @@ RANK = 128
 EXTRA = 8  # dimensions drawn beyond the rank, as randomised SVD does for accuracy
 PASSAGE_WORDS = 32
 STEP_WORDS = 8  # documents' windows begin at every eighth word
-COSINE = 0.85  # of what a verbatim item reaches in the worst-placed window
+COSINE = 0.6  # of what a verbatim item reaches in the worst-placed window
 VERBATIM = 0.8  # share of the item's words in the common subsequence
 PARAPHRASE = 0.6
 ANSWER = 0.8  # share of the answer's words that a paraphrase must hold
 ITEMS_AT_ONCE = 20_000
+TASK_BYTES = 64 << 20
+PARTS_AT_ONCE = 64
 SEED = 7
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -55,21 +57,22 @@ def _documents(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         yield first, own - own[0], part, _terms(hashes), of_text, starts, ends
 
 
-def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, int]:
-    """In how many documents each term stands, and the number of documents."""
+def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, int, int]:
+    """In how many documents each term stands, the number of documents, and that of their bytes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, n = np.zeros(BUCKETS, np.int64), 0
+        seen, n, size = np.zeros(BUCKETS, np.int64), 0, 0
         for batch in batches:
             n += len(batch)
-            for _, _, _, terms, of_text, _, _ in _documents(batch.column(0)):
+            for _, offsets, _, terms, of_text, _, _ in _documents(batch.column(0)):
+                size += int(offsets[-1])
                 seen += np.bincount(np.unique(of_text * BUCKETS + terms) % BUCKETS, minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, BUCKETS)), pa.array(np.concatenate([[n], seen]))], ["term", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-2, BUCKETS)), pa.array(np.concatenate([[size, n], seen]))], ["term", "n"])
 
     rows = docs.select(text).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(BUCKETS + 1, np.int64)
-    table[rows["term"].to_numpy() + 1] = rows["n"]
-    return table[1:], int(table[0])
+    table = np.zeros(BUCKETS + 2, np.int64)
+    table[rows["term"].to_numpy() + 2] = rows["n"]
+    return table[2:], int(table[1]), int(table[0])
 
 
 def _runs(of_text: np.ndarray, words: int) -> np.ndarray:
@@ -89,11 +92,12 @@ def _run_sums(vectors: np.ndarray, terms: np.ndarray, begins: np.ndarray, words:
     return sums
 
 
-def latent_basis(docs: DataFrame, idf: np.ndarray, text: str = "text") -> np.ndarray:
+def latent_basis(docs: DataFrame, idf: np.ndarray, size: int, text: str = "text") -> np.ndarray:
     """Terms by dimensions: the leading right singular vectors of the passages' TF-IDF matrix A.
 
     Each task multiplies its passages' part of AᵀA by a random matrix; the sum over all tasks has
-    the size terms by dimensions, whatever the corpus holds.  The vectors come from that product by
+    the size terms by dimensions, whatever the corpus holds.  ``size`` is the corpus's number of bytes;
+    each task reads enough of them for its product to be small in comparison.  The vectors come from that product by
     the one-pass method for symmetric matrices.
     """
     draws = np.random.default_rng(SEED).standard_normal((BUCKETS, RANK + EXTRA)).astype(np.float32)
@@ -121,9 +125,11 @@ def latent_basis(docs: DataFrame, idf: np.ndarray, text: str = "text") -> np.nda
         return pd.DataFrame({"first": group["first"][:1], "part": [total.astype(np.float32).tobytes()]})
 
     schema = "first long, part binary"
-    # Sums of a few tasks' parts first, so that no group holds the parts of all tasks.
-    parts = docs.select(text).mapInArrow(multiply, schema).withColumn("some", F.spark_partition_id() % 64)
-    parts = parts.groupBy("first", "some").applyInPandas(lambda g: add(g[["first", "part"]]), schema).groupBy("first").applyInPandas(add, schema)
+    left = size // TASK_BYTES + 1
+    parts = docs.select(text).coalesce(left).mapInArrow(multiply, schema)
+    while left > 1:  # add up a few tasks' parts at a time, so that no group holds those of all
+        left = -(-left // PARTS_AT_ONCE)
+        parts = parts.groupBy("first", (F.spark_partition_id() % left).alias("some")).applyInPandas(add, schema)
     product = np.zeros((BUCKETS, RANK + EXTRA))
     for row in parts.toPandas().itertuples():
         product[row.first : row.first + rows_at_once] = np.frombuffer(row.part, np.float32).reshape(-1, RANK + EXTRA)
@@ -176,10 +182,10 @@ class LeakSearch:
             shared = max(1, min(len(words), width * STEP_WORDS) - STEP_WORDS // 2)
             least = COSINE * shared / np.sqrt(len(words) * width * STEP_WORDS)
             by_width[width].append((len(self.items), vector / max(np.linalg.norm(vector), 1e-9), least))
-            self.items.append((item_id, len(words), dict(places), wanted, set(terms.tolist())))
+            self.items.append((item_id, len(words), dict(places), wanted, np.unique(terms)))
         self.by_width = {w: (np.array([i for i, _, _ in own]), np.array([v for _, v, _ in own], np.float32).T, np.array([c for _, _, c in own], np.float32)) for w, own in by_width.items()}
 
-    def _candidates(self, terms: np.ndarray, of_text: np.ndarray) -> dict[tuple[int, int], list[tuple[int, int, float]]]:
+    def _candidates(self, terms: np.ndarray, of_text: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], list[tuple[int, int, float]]]:
         """Document and item -> word ranges that may hold the item, with their cosine."""
         begins = _runs(of_text, STEP_WORDS)
         sums = np.zeros((len(begins) + 1, self.weighted.shape[1]), np.float32)
@@ -192,9 +198,21 @@ class LeakSearch:
             first = np.flatnonzero(text_of[: len(begins) - width + 1] == text_of[width - 1 :])
             windows = sums[first + width] - sums[first]
             cosine = (windows @ vectors) / np.maximum(np.linalg.norm(windows, axis=1), 1e-9)[:, None]
-            for w, i in zip(*np.nonzero(cosine >= least)):
-                at = first[w]
-                found[int(text_of[at]), int(items[i])].append((int(begins[at]), int(ends[at + width - 1]), float(cosine[w, i])))
+            near, of_item = np.nonzero(cosine >= least)
+            for i in np.unique(of_item):
+                _, length, _, _, own_terms = self.items[items[i]]
+                rows = near[of_item == i]
+                at = first[rows]
+                # The window and some words around it, within its text.
+                low = np.maximum(begins[at] - STEP_WORDS, bounds[text_of[at]])
+                high = np.minimum(ends[at + width - 1] + STEP_WORDS, bounds[text_of[at] + 1])
+                words = low[:, None] + np.arange((width + 2) * STEP_WORDS)
+                own = np.zeros(BUCKETS, bool)
+                own[own_terms] = True
+                held = (own[terms[np.minimum(words, len(terms) - 1)]] & (words < high[:, None])).sum(1)
+                # With fewer of the item's words no common subsequence is long enough.
+                for k in np.flatnonzero(held >= PARAPHRASE * length):
+                    found[int(text_of[at[k]]), int(items[i])].append((int(low[k]), int(high[k]), float(cosine[rows[k], i])))
         return found
 
     def search(self, column: pa.Array) -> list[list[dict]]:
@@ -204,19 +222,11 @@ class LeakSearch:
             if not len(terms):
                 continue
             bounds = np.searchsorted(of_text, np.arange(len(offsets)))
-            for (text, item), spots in self._candidates(terms, of_text).items():
-                item_id, length, places, answer, own_terms = self.items[item]
-                low, high = bounds[text], bounds[text + 1]
-                best, reached = None, -1
-                for a, b, cosine in spots:
-                    if b <= reached:
-                        continue
-                    # Room for the item around the window; overlapping windows are checked together.
-                    a, reached = max(low, a - length), min(high, b + length)
-                    # Too few words of the item for any common subsequence to be long enough.
-                    if sum(map(own_terms.__contains__, terms[a:reached].tolist())) < PARAPHRASE * length:
-                        continue
-                    words = _WORD.findall(data[starts[a] : ends[reached - 1]].tobytes().decode().lower())
+            for (text, item), spots in self._candidates(terms, of_text, bounds).items():
+                item_id, length, places, answer, _ = self.items[item]
+                best = None
+                for low, high, cosine in spots:
+                    words = _WORD.findall(data[starts[low] : ends[high - 1]].tobytes().decode().lower())
                     shared = common_subsequence(places, length, words) / length
                     has_answer = len(answer.intersection(words)) >= ANSWER * len(answer)
                     if shared >= VERBATIM or shared >= PARAPHRASE and has_answer:
@@ -255,9 +265,9 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_k
     nothing = F.array().cast(LEAK_TYPE)
     if not items:
         return docs.withColumn(into, nothing)
-    seen, n = document_frequencies(docs, text)
+    seen, n, size = document_frequencies(docs, text)
     idf = np.log((n + 1) / (seen + 1)).clip(0) + 0.01
-    basis = latent_basis(docs, idf, text)
+    basis = latent_basis(docs, idf, size, text)
     send = docs.sparkSession.sparkContext.broadcast
     found = [_search(send((items[at : at + ITEMS_AT_ONCE], idf, basis)))(F.col(text)) for at in range(0, len(items), ITEMS_AT_ONCE)]
     return docs.withColumn(into, F.concat(*found) if len(found) > 1 else found[0])

@@ -31,9 +31,10 @@ from verdant.llm.shared import read_table, stored
 from verdant.session import scratch_dir
 
 END_ID = 2
+FILE_BYTES = 48 << 20  # of text in a file
 SAMPLE_EVERY = 256  # one sampled position for so many values
-_TEXTS_AT_ONCE = 4_000_000  # characters encoded before the ids are written
-_PIECES_KEPT = 400_000
+_TEXTS_AT_ONCE = 1_000_000  # characters encoded before the ids are written
+_PIECES_KEPT = 600_000  # about 250 MB in each Python worker
 
 
 class EliasFano:
@@ -103,7 +104,7 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str, id_type: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._type = id_type
+        self._json, self._type = tokenizer_json, id_type
         about = json.loads(tokenizer_json)
         split = about.get("pre_tokenizer") or {}
         self._by_piece = (
@@ -111,20 +112,51 @@ class TextEncoder:
             and split.get("use_regex", True) and not split.get("add_prefix_space")
             and not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"] for t in about.get("added_tokens", []))
         )
+        line_end = self._tokenizer.encode("\n", add_special_tokens=False).ids
+        self._line_end = line_end[0] if len(line_end) == 1 else None
         self._pieces: dict[str, bytes] = {}
 
+    def __reduce__(self):
+        return TextEncoder, (self._json, self._type)
+
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self._type).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        out = []
+        for at in range(0, len(texts), 500):  # few at a time: the library's results take much memory
+            out += [np.array(e.ids, self._type).tobytes() for e in self._tokenizer.encode_batch_fast(texts[at : at + 500], add_special_tokens=False)]
+        return out
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces.  Those without white space are encoded many to a text, a
+        line each, which takes half the time; the ids of the line ends tell them apart."""
+        texts = [p[1:] if p[:1] == "\0" else " " + p for p in pieces]
+        lines = [i for i, p in enumerate(pieces) if len(p.split()) == 1 and p[-1] != "\0" and not p[-1].isspace() and not p[0].isspace()] if self._line_end is not None else []
+        for at in range(0, len(lines), 1000):
+            group = lines[at : at + 1000]
+            ids = np.frombuffer(self._encode(["\n".join(texts[i] for i in group) + "\n"])[0], self._type)
+            ends = np.flatnonzero(ids == self._line_end).tolist()
+            for i, start, end in zip(group, [-1, *ends], ends):
+                self._pieces[pieces[i]] = ids[start + 1 : end].tobytes()
+        alone = sorted(set(range(len(pieces))).difference(lines))
+        self._pieces.update(zip([pieces[i] for i in alone], self._encode([texts[i] for i in alone])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [t.replace(" ", "\0 ").split("\0") if self._by_piece and "\0" not in t and not self._RUNS.search(t) else None for t in texts]
-        if len(self._pieces) > _PIECES_KEPT:
-            self._pieces.clear()
-        known = self._pieces
-        new = list({p for pieces in cut if pieces for p in pieces if p not in known})
-        known.update(zip(new, self._encode(new)))
+        cut: list[list[str] | None] = []
+        for t in texts:
+            if self._by_piece and "\0" not in t and not self._RUNS.search(t):
+                pieces = t.split(" ")
+                pieces[0] = "\0" + pieces[0]  # the only one without a space before it
+                cut.append(pieces)
+            else:
+                cut.append(None)
+        new = list(set().union(*filter(None, cut)).difference(self._pieces))
+        self._learn(new)
+        ids_of = self._pieces.__getitem__
         whole = iter(self._encode([t for t, pieces in zip(texts, cut) if pieces is None]))
-        return [next(whole) if pieces is None else b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        ids = [next(whole) if pieces is None else b"".join(map(ids_of, pieces)) for pieces in cut]
+        if len(self._pieces) > _PIECES_KEPT:  # what came first is the most frequent
+            for piece in new:
+                del self._pieces[piece]
+        return ids
 
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -134,9 +166,12 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
-def _writer(folder: str, tokenizer_json: str, end_id: int, id_type: str):
+def _writer(folder: str, sent, end_id: int, id_type: str):
+    """Writes a partition to a file.  ``sent`` is a broadcast encoder: a Python worker unpacks it once
+    and keeps it, with the pieces it has learned, for all its tasks."""
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_json, id_type), np.array([end_id], id_type).tobytes()
+        encoder, end = sent.value, np.array([end_id], id_type).tobytes()
         store, base = _store(folder)
         # A task that runs again writes another file; only the files of finished tasks are listed.
         name = f"tokens-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}.bin"
@@ -229,13 +264,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     id_type = "<u2" if max(vocabulary - 1, end_id) < 1 << 16 else "<u4"
     store, base = _store(folder)
     store.create_dir(base)
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     ordered = (
         docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-        .repartitionByRange("key", F.xxhash64("text"))
+        .repartitionByRange(size // FILE_BYTES + 1, "key", F.xxhash64("text"))
         .sortWithinPartitions("key", F.xxhash64("text"))
     )
+    sent = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_json, id_type))
     files = stored(
-        ordered.mapInArrow(_writer(folder, tokenizer_json, end_id, id_type), "part long, file string, n_documents long, n_ids long"), "token-files"
+        ordered.mapInArrow(_writer(folder, sent, end_id, id_type), "part long, file string, n_documents long, n_ids long"), "token-files"
     )
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
