@@ -22,7 +22,7 @@ def test_db_daily_run_profile_and_files(spark, data_dir, folder):
     profile = db_job.db_daily_run(spark, root, landing, "2024-06-19")
     assert_same_rows(profile, duck(root), db_job.DB_DAILY_RUN_SQL)
     names = storage.list_names(spark, f"{landing}/2024-06-19")
-    assert "transactions.csv" in names and "_COMPLETE" in names and len([n for n in names if n.endswith(".csv")]) == 10
+    assert "transactions.csv" in names and "_COMPLETE-000001" in names and len([n for n in names if n.endswith(".csv")]) == 10
     back = read_csv_typed(spark, f"{landing}/2024-06-19/challenge_logs.csv", WAREHOUSE_SPECS["challenge_logs"].schema)
     want = landing_jobs.run_changed_rows_landed(spark, root, "2024-06-19", "challenge_logs")
     assert rows_of_spark(back) == rows_of_spark(want.na.replace("", None))

@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import rows_of_spark
 from verdant.operators import clean, events, extract
-from verdant.plans import audits, db_steps, fact_steps, facts, log_steps, reports
+from verdant.plans import audits, db_steps, fact_steps, facts, log_steps, reports, warehouse_jobs
 from verdant.schemas import WAREHOUSE_SPECS
 from verdant.sinks import warehouse
 from verdant.sources import landing, logs
@@ -17,7 +17,7 @@ READ_ONLY = [
     extract.run_incremental_day_extract, extract.run_bootstrap_snapshot, extract.run_multi_table_extract,
     db_steps.run_null_profile, db_steps.run_duplicate_count, db_steps.run_normalize_datetimes,
     logs.run_log_scan, log_steps.run_payload_tokenize, log_steps.run_keyword_cleanup,
-    fact_steps.run_challenge_status_case, fact_steps.run_required_columns_check,
+    fact_steps.run_challenge_status_case, warehouse_jobs.run_required_columns_check,
     reports.revenue_by_impact_category, reports.product_sales_ranking, reports.user_purchase_summary,
     reports.confirmation_latency, reports.weekly_retention_cohorts, reports.product_view_conversion,
     reports.approx_item_amount_percentiles, reports.top_search_keywords,

@@ -11,17 +11,11 @@ CASES = {
     "soft_delete_bridge_join": (fact_steps.run_soft_delete_bridge_join, fact_steps.SOFT_DELETE_BRIDGE_JOIN_SQL),
     "matched_only_join": (fact_steps.run_matched_only_join, fact_steps.MATCHED_ONLY_JOIN_SQL),
     "one_to_many_left_join": (fact_steps.run_one_to_many_left_join, fact_steps.ONE_TO_MANY_LEFT_JOIN_SQL),
-    "challenge_status_case": (fact_steps.run_challenge_status_case, fact_steps.CHALLENGE_STATUS_CASE_SQL),
-    "confirmation_date_case": (fact_steps.run_confirmation_date_case, fact_steps.CONFIRMATION_DATE_CASE_SQL),
     "line_amount": (fact_steps.run_line_amount, fact_steps.LINE_AMOUNT_SQL),
-    "required_columns_check": (fact_steps.run_required_columns_check, fact_steps.REQUIRED_COLUMNS_CHECK_SQL),
-    "revenue_by_impact_category": (reports.revenue_by_impact_category, reports.REVENUE_BY_IMPACT_CATEGORY_SQL),
     "product_sales_ranking": (reports.product_sales_ranking, reports.PRODUCT_SALES_RANKING_SQL),
     "user_purchase_summary": (reports.user_purchase_summary, reports.USER_PURCHASE_SUMMARY_SQL),
     "payment_method_daily": (reports.payment_method_daily, reports.PAYMENT_METHOD_DAILY_SQL),
     "voucher_usage": (reports.voucher_usage, reports.VOUCHER_USAGE_SQL),
-    "challenge_status_by_category": (reports.challenge_status_by_category, reports.CHALLENGE_STATUS_BY_CATEGORY_SQL),
-    "user_impact_points": (reports.user_impact_points, reports.USER_IMPACT_POINTS_SQL),
     "challenge_participation_daily": (reports.challenge_participation_daily, reports.CHALLENGE_PARTICIPATION_DAILY_SQL),
     "confirmation_latency": (reports.confirmation_latency, reports.CONFIRMATION_LATENCY_SQL),
     "new_users_daily": (reports.new_users_daily, reports.NEW_USERS_DAILY_SQL),
@@ -31,7 +25,6 @@ CASES = {
     "product_view_conversion": (reports.product_view_conversion, reports.PRODUCT_VIEW_CONVERSION_SQL),
     "weekly_retention_cohorts": (reports.weekly_retention_cohorts, reports.WEEKLY_RETENTION_COHORTS_SQL),
     "daily_revenue_by_status": (reports.daily_revenue_by_status, reports.DAILY_REVENUE_BY_STATUS_SQL),
-    "challenge_funnel": (reports.challenge_funnel, reports.CHALLENGE_FUNNEL_SQL),
 }
 
 

@@ -41,4 +41,4 @@ def test_command_line_daily_job(spark, data_dir):
     landing = tempfile.mkdtemp(prefix="verdant-cli-") + "/landing"
     main(["db-daily", "--tables", f"{data_dir}/sf0.001", "--landing", landing, "--day", "2024-06-19"])
     names = storage.list_names(spark, f"{landing}/2024-06-19")
-    assert "_COMPLETE" in names and "users.csv" in names
+    assert "_COMPLETE-000001" in names and "users.csv" in names

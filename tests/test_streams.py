@@ -5,6 +5,7 @@ import tempfile
 import pytest
 
 from tests.helpers import assert_same_rows, duck, rows_of_spark
+from verdant.schemas import LOG_ENTRY_SCHEMA
 from verdant.sources.logs import read_log_entries
 from verdant.streaming import file_arrival, log_stream
 
@@ -78,3 +79,22 @@ def test_log_stream_continuous_trigger(spark, sf001):
     finally:
         q.stop()
     assert_same_rows(log_stream.read_log_event_tables(spark, f"{work}/events"), duck(sf001), log_stream.LOG_STREAM_INGEST_SQL)
+
+
+def test_late_entries_count_in_their_own_hour(spark):
+    """An entry made up for the test arrives eight days late, in a later batch than the others."""
+    work = tempfile.mkdtemp(prefix="verdant-stream-")
+
+    def run(name, stamps):
+        entries = [(f"{name}{i}", t, t, "INFO", "log", ("cloud_run_revision", "s", "r"), "[LOG_DE_START] u1 OPEN-PRODUCT p1 [LOG_DE_END]") for i, t in enumerate(stamps)]
+        if entries:
+            spark.createDataFrame(entries, LOG_ENTRY_SCHEMA).coalesce(1).write.parquet(f"{work}/in/{name}")
+        stream = log_stream.read_log_stream(spark, f"{work}/in/*")
+        log_stream.start_hourly_event_counts(stream, f"{work}/hourly", f"{work}/ckpt", sum_up_every=2).awaitTermination()
+        return sorted((r.hour_start.hour, r.events, r.users) for r in log_stream.read_hourly_event_counts(spark, f"{work}/hourly").collect())
+
+    assert run("a", ["2024-06-10T01:10:00Z", "2024-06-10T01:20:00Z"]) == [(8, 2, 1)]
+    assert run("b", ["2024-06-18T03:00:00Z"]) == [(8, 2, 1), (10, 1, 1)]
+    assert run("c", ["2024-06-10T01:30:00Z"]) == [(8, 3, 1), (10, 1, 1)]
+    assert run("d", []) == [(8, 3, 1), (10, 1, 1)]
+    assert run("e", ["2024-06-10T01:40:00Z"]) == [(8, 4, 1), (10, 1, 1)]

@@ -25,6 +25,7 @@ from verdant.functions.logtext import staged_parse
 from verdant.functions.time import as_date, ntz, utc_text_to_instant, utc_text_to_local, utc_text_to_ntz
 
 EVENT_COLUMNS = ["event_table", "local_date", "timestamp", "user_id", "argument"]
+EVENT_ROWS_SCHEMA = "local_date DATE, timestamp TIMESTAMP_NTZ, user_id STRING, argument STRING, event_table STRING"
 SEARCH_TABLE = ACTION_EVENT_TABLES["SEARCH-PRODUCT"][0]
 
 

@@ -81,7 +81,7 @@ def entity_change_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per operational table and date: rows created, earlier rows updated, rows changed."""
     parts = []
     for name in discover_operational_tables(spark, root):
-        rows = read_table(spark, root, name).dropDuplicates()
+        rows = read_table(spark, root, name).select("id", "created_at", "updated_at").dropDuplicates()
         c, u = F.to_date("created_at"), F.to_date("updated_at")
         dated = rows.select(c.alias("c"), u.alias("u")).select(
             "c", "u", F.explode(F.array_distinct(F.array_compact(F.array("c", "u")))).alias("change_date")
@@ -120,7 +120,7 @@ def orphan_reference_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     parts = []
     for child, column, parent in RELATIONSHIPS:
-        rows = read_table(spark, root, child).dropDuplicates()
+        rows = read_table(spark, root, child).select("id", column).dropDuplicates()
         refs = rows.groupBy(F.col(column).alias("ref")).agg(F.count(F.lit(1)).alias("n"))
         ids = read_table(spark, root, parent).select(F.col("id").alias("pid")).dropDuplicates()
         j = refs.join(ids, refs.ref == ids.pid, "left")

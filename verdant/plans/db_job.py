@@ -117,6 +117,8 @@ def land_days(
         for n, t in tagged.items()
     }
     run = uuid.uuid4().hex[:12]
+    folders = {d: f"{landing_root.rstrip('/')}/{d.isoformat()}" for d in days}
+    runs = {d: storage.begin_run(spark, folders[d], COMPLETE_MARKER) for d in days}
     try:
         with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
             grid = spark.createDataFrame([(d,) for d in days], "landing_date date")
@@ -149,9 +151,7 @@ def land_days(
             g.unpersist()
         storage.remove_own_folder(spark, f"{landing_root.rstrip('/')}/_staging-{run}")
     for day in days:
-        marker = f"{landing_root.rstrip('/')}/{day.isoformat()}/{COMPLETE_MARKER}"
-        if not storage.exists(spark, marker):
-            storage.write_text(spark, marker, day.isoformat())
+        storage.finish_run(spark, folders[day], COMPLETE_MARKER, runs[day])
 
 
 def land_day(spark: SparkSession, tables: dict[str, DataFrame], landing_root: str, day: dt.date, bootstrap=False, workers=8):
@@ -160,8 +160,8 @@ def land_day(spark: SparkSession, tables: dict[str, DataFrame], landing_root: st
 
 
 def day_is_complete(spark: SparkSession, landing_root: str, day: dt.date) -> bool:
-    """Whether a day's landing was finished (its completion marker exists)."""
-    return storage.exists(spark, f"{landing_root.rstrip('/')}/{day.isoformat()}/{COMPLETE_MARKER}")
+    """Whether the day's last landing was finished."""
+    return storage.is_complete(spark, f"{landing_root.rstrip('/')}/{day.isoformat()}", COMPLETE_MARKER)
 
 
 def read_profiles(spark: SparkSession, landing_root: str, days: list[dt.date]) -> DataFrame:
@@ -172,23 +172,28 @@ def read_profiles(spark: SparkSession, landing_root: str, days: list[dt.date]) -
 
 def db_run(
     spark: SparkSession,
-    tables_root: str,
+    source: str | dict[str, DataFrame],
     landing_root: str,
     days: list[dt.date],
     bootstrap: bool = False,
     resume: bool = False,
     days_per_pass: int = 31,
+    again: bool = False,
 ) -> DataFrame:
     """Run the job for ``days`` in order and return the per-day, per-column profile.
 
+    ``source`` is a folder of Parquet tables, or the operational tables by name, for example read
+    over JDBC.  A first run is refused where one is recorded already, unless ``again``.
+
     Days are landed ``days_per_pass`` at a time (memory holds that many days of changes).
     With ``resume`` a day already marked complete is not landed again; its recorded profile
     is returned with the others.
     """
-    names = discover_operational_tables(spark, tables_root)
-    if not names:
-        raise FileNotFoundError(f"no operational tables under {tables_root}")
-    tables = {n: read_table(spark, tables_root, n) for n in names}
+    tables = source if isinstance(source, dict) else {n: read_table(spark, source, n) for n in discover_operational_tables(spark, source)}
+    if not tables:
+        raise FileNotFoundError(f"no operational tables under {source}")
+    if bootstrap and not again and storage.exists(spark, f"{landing_root.rstrip('/')}/{BOOTSTRAP_STATE}"):
+        raise FileExistsError(f"{landing_root} had its first run already; later runs are daily ones")
     todo = [d for d in days if not (resume and day_is_complete(spark, landing_root, d))]
     for i in range(0, len(todo), max(1, days_per_pass)):
         land_days(spark, tables, landing_root, todo[i : i + days_per_pass], bootstrap)
@@ -202,20 +207,20 @@ def db_run(
 _COLUMNS = ["table_name", "column_name", "null_count", "extracted_rows", "repeated_rows", "landed_rows"]
 
 
-def db_daily_run(spark: SparkSession, tables_root: str, landing_root: str, day) -> DataFrame:
+def db_daily_run(spark: SparkSession, source: str | dict[str, DataFrame], landing_root: str, day) -> DataFrame:
     """One local day: profile per table and landed column (extract NULLs, rows, repeats)."""
-    return db_run(spark, tables_root, landing_root, [as_date(day)]).select(*_COLUMNS)
+    return db_run(spark, source, landing_root, [as_date(day)]).select(*_COLUMNS)
 
 
-def db_bootstrap_run(spark: SparkSession, tables_root: str, landing_root: str, day) -> DataFrame:
+def db_bootstrap_run(spark: SparkSession, source: str | dict[str, DataFrame], landing_root: str, day, again: bool = False) -> DataFrame:
     """First run: land every row changed before the end of ``day`` and record that later runs
     are incremental."""
-    return db_run(spark, tables_root, landing_root, [as_date(day)], bootstrap=True).select(*_COLUMNS)
+    return db_run(spark, source, landing_root, [as_date(day)], bootstrap=True, again=again).select(*_COLUMNS)
 
 
-def db_backfill_days(spark: SparkSession, tables_root: str, landing_root: str, first, last) -> DataFrame:
+def db_backfill_days(spark: SparkSession, source: str | dict[str, DataFrame], landing_root: str, first, last) -> DataFrame:
     """Every day from ``first`` through ``last`` in order, resuming after a stop."""
-    profile = db_run(spark, tables_root, landing_root, days_between(first, last), resume=True)
+    profile = db_run(spark, source, landing_root, days_between(first, last), resume=True)
     return profile.where(F.col("position") == 1).select(
         "landing_date", "table_name", "extracted_rows", "repeated_rows", "landed_rows"
     )

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from verdant.operators import derive, joins
-from verdant.operators.quality import required_columns_profile
-from verdant.plans.facts import TRANSACTION_FACT_REQUIRED, read_transaction_fact_inputs, transaction_fact_candidates
 from verdant.sources.operational import read_table
 
 
@@ -60,12 +58,6 @@ def run_line_amount(spark: SparkSession, root: str) -> DataFrame:
     return derive.line_amount(read_table(spark, root, "transaction_items"), read_table(spark, root, "products"))
 
 
-def run_required_columns_check(spark: SparkSession, root: str) -> DataFrame:
-    """NULL counts of the purchase fact's required columns, before the check."""
-    candidates = transaction_fact_candidates(*read_transaction_fact_inputs(spark, root))
-    return required_columns_profile(candidates, TRANSACTION_FACT_REQUIRED)
-
-
 _LOG_CONFIRMATION_PAIRS = """
 FROM challenge_logs cl
 LEFT JOIN challenge_confirmations cc ON cc.challenge_id = cl.challenge_id AND cc.user_id = cl.user_id
@@ -77,20 +69,6 @@ COMPOSITE_KEY_LEFT_JOIN_SQL = (
     + _LOG_CONFIRMATION_PAIRS
 )
 
-_STATUS_SQL = """CASE WHEN cl.status = 'Ditolak' THEN 'Challenge Tidak Diambil'
-     WHEN cl.status = 'Diterima' AND cc.id IS NULL THEN 'Challenge Belum Dilakukan'
-     ELSE cc.status END"""
-_DATE_SQL = """CASE WHEN cl.status = 'Ditolak' OR (cl.status = 'Diterima' AND cc.id IS NULL) THEN cl.created_at
-     ELSE cc.created_at END"""
-
-CHALLENGE_STATUS_CASE_SQL = (
-    f"SELECT cl.id AS log_id, cc.id AS confirmation_id, {_STATUS_SQL} AS participation_status, {_DATE_SQL} AS status_date"
-    + _LOG_CONFIRMATION_PAIRS
-)
-CONFIRMATION_DATE_CASE_SQL = (
-    f"SELECT cl.id AS log_id, cc.id AS confirmation_id, {_DATE_SQL} AS status_date" + _LOG_CONFIRMATION_PAIRS
-)
-
 DIMENSION_LOOKUP_JOIN_SQL = """
 SELECT ti.id AS item_id, ti.transaction_id, ti.product_id, ti.quantity, p.name AS product_name, p.price
 FROM transaction_items ti LEFT JOIN products p ON p.id = ti.product_id
@@ -117,24 +95,3 @@ LINE_AMOUNT_SQL = """
 SELECT ti.id AS item_id, ti.product_id, ti.quantity, p.price, ti.quantity * p.price AS amount
 FROM transaction_items ti LEFT JOIN products p ON p.id = ti.product_id
 """
-
-_TRANSACTION_FACT_CANDIDATES_SQL = """
-SELECT DISTINCT t.id AS transactions_id, t.user_id AS users_id, t.voucher_id, ti.product_id,
-       pic.id AS product_impact_categories_id, p.price, ti.quantity
-FROM shop_transactions t
-LEFT JOIN transaction_items ti ON ti.transaction_id = t.id
-LEFT JOIN products p ON p.id = ti.product_id
-LEFT JOIN product_impact_categories pic ON pic.product_id = p.id
-"""
-
-REQUIRED_COLUMNS_CHECK_SQL = f"""
-WITH f AS ({_TRANSACTION_FACT_CANDIDATES_SQL}),
-s AS (SELECT count(*) AS total_rows,
-             count(*) FILTER (WHERE transactions_id IS NULL OR users_id IS NULL OR product_id IS NULL) AS violating_rows,
-             count(*) FILTER (WHERE transactions_id IS NULL) AS a,
-             count(*) FILTER (WHERE users_id IS NULL) AS b,
-             count(*) FILTER (WHERE product_id IS NULL) AS c FROM f)
-SELECT 'transactions_id' AS column_name, a AS null_rows, total_rows, violating_rows FROM s
-UNION ALL SELECT 'users_id', b, total_rows, violating_rows FROM s
-UNION ALL SELECT 'product_id', c, total_rows, violating_rows FROM s
-"""

@@ -41,6 +41,7 @@ def land_log_days(spark: SparkSession, entries: DataFrame, landing_root: str, da
     events = event_rows(chosen, tz).where(F.col("local_date").isin(*days)).persist(StorageLevel.MEMORY_AND_DISK)
     run = uuid.uuid4().hex[:12]
     root = landing_root.rstrip("/")
+    runs = {d: storage.begin_run(spark, f"{root}/{d.isoformat()}", COMPLETE_MARKER) for d in days}
     try:
         def write_one(table: str) -> None:
             rows = events_of_table(events, table, keep_date=True)
@@ -54,9 +55,7 @@ def land_log_days(spark: SparkSession, entries: DataFrame, landing_root: str, da
         events.unpersist()
         storage.remove_own_folder(spark, f"{root}/_staging-{run}")
     for day in days:
-        marker = f"{root}/{day.isoformat()}/{COMPLETE_MARKER}"
-        if not storage.exists(spark, marker):
-            storage.write_text(spark, marker, day.isoformat())
+        storage.finish_run(spark, f"{root}/{day.isoformat()}", COMPLETE_MARKER, runs[day])
 
 
 def land_log_day(spark: SparkSession, entries: DataFrame, landing_root: str, day, tz: str = LOCAL_TZ) -> None:
@@ -75,7 +74,7 @@ def event_counts(entries: DataFrame, days: list[dt.date], tz: str = LOCAL_TZ) ->
     spark = entries.sparkSession
     lo = min(days)
     hi = max(days)
-    ev = event_rows(entries, tz).where(F.col("local_date").between(F.lit(lo), F.lit(hi)))
+    ev = event_rows(local_days_filter(entries, lo, hi, tz), tz)
     counts = ev.groupBy("local_date", "event_table").agg(F.count(F.lit(1)).alias("event_rows"))
     grid = spark.createDataFrame([(d, t) for d in days for t in EVENT_TABLES], "local_date date, event_table string")
     return grid.join(counts, ["local_date", "event_table"], "left").select(
@@ -89,7 +88,7 @@ def log_backfill_days(
     """Land every day from ``first`` through ``last`` (skipping days already complete,
     ``days_per_pass`` days per parse) and return the per-day, per-table event counts."""
     days = days_between(first, last)
-    todo = [d for d in days if not storage.exists(spark, f"{landing_root.rstrip('/')}/{d.isoformat()}/{COMPLETE_MARKER}")]
+    todo = [d for d in days if not storage.is_complete(spark, f"{landing_root.rstrip('/')}/{d.isoformat()}", COMPLETE_MARKER)]
     for i in range(0, len(todo), days_per_pass):
         land_log_days(spark, entries, landing_root, todo[i : i + days_per_pass], tz)
     return event_counts(entries, days, tz)

@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from verdant.config import STATUS_ACCEPTED
 from verdant.functions.time import ntz
-from verdant.operators.events import event_rows
-from verdant.plans.facts import CHALLENGE_FACT_SQL, TRANSACTION_FACT_SQL, run_challenge_fact, run_transaction_fact
+from verdant.operators.events import event_rows, local_days_filter
+from verdant.plans.facts import run_challenge_fact, run_transaction_fact
 from verdant.plans.log_steps import LOG_EVENTS_SQL
 from verdant.sources.logs import read_log_entries
 from verdant.sources.operational import read_table
 
 
-def _distinct_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """An operational table with whole-row repeats dropped (soft deletes are not filtered)."""
-    return read_table(spark, root, name).dropDuplicates()
+def _distinct_table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
+    """``id`` and ``columns`` of an operational table, repeats dropped (soft deletes are not filtered).
+    Rows with equal ids are copies, so the other columns need not be read to tell repeats."""
+    return read_table(spark, root, name).select("id", *columns).dropDuplicates()
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -60,11 +61,11 @@ def revenue_by_impact_category(spark: SparkSession, root: str) -> DataFrame:
 
 def product_sales_ranking(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """Top products by units sold, with line amount at the current price."""
-    items = _distinct_table(spark, root, "transaction_items").where(F.col("product_id").isNotNull())
+    items = _distinct_table(spark, root, "transaction_items", "product_id", "quantity").where(F.col("product_id").isNotNull())
     per_product = items.groupBy("product_id").agg(
         F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("item_rows")
     )
-    products = _distinct_table(spark, root, "products").select(
+    products = _distinct_table(spark, root, "products", "name", "price").select(
         F.col("id").alias("p_id"), F.col("name").alias("product_name"), "price"
     )
     j = per_product.join(products, per_product.product_id == products.p_id, "left")
@@ -79,9 +80,9 @@ def product_sales_ranking(spark: SparkSession, root: str, top: int = 20) -> Data
 
 def user_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per user: transactions, item rows, units, spend at current prices, first and last purchase."""
-    t = _distinct_table(spark, root, "shop_transactions").where(F.col("user_id").isNotNull())
-    items = _distinct_table(spark, root, "transaction_items")
-    prices = _distinct_table(spark, root, "products").select(F.col("id").alias("p_id"), "price")
+    t = _distinct_table(spark, root, "shop_transactions", "user_id", "created_at").where(F.col("user_id").isNotNull())
+    items = _distinct_table(spark, root, "transaction_items", "transaction_id", "product_id", "quantity")
+    prices = _distinct_table(spark, root, "products", "price").select(F.col("id").alias("p_id"), "price")
     priced = items.join(prices, items.product_id == prices.p_id, "left")
     # Items are folded per transaction before meeting the transactions.
     per_tx = priced.groupBy("transaction_id").agg(
@@ -115,7 +116,7 @@ def user_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_method_daily(spark: SparkSession, root: str) -> DataFrame:
     """Transactions and totals per created date, payment method and status."""
-    t = _distinct_table(spark, root, "shop_transactions")
+    t = _distinct_table(spark, root, "shop_transactions", "created_at", "payment_method", "status", "total")
     return t.groupBy(F.to_date("created_at").alias("created_date"), "payment_method", "status").agg(
         F.count_distinct("id").alias("transactions"), F.sum("total").alias("total")
     )
@@ -123,7 +124,7 @@ def payment_method_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def voucher_usage(spark: SparkSession, root: str) -> DataFrame:
     """Per voucher: transactions, users, totals, first and last use."""
-    t = _distinct_table(spark, root, "shop_transactions").where(F.col("voucher_id").isNotNull())
+    t = _distinct_table(spark, root, "shop_transactions", "voucher_id", "user_id", "total", "created_at").where(F.col("voucher_id").isNotNull())
     return t.groupBy("voucher_id").agg(
         F.count_distinct("id").alias("transactions"),
         F.count_distinct("user_id").alias("users"),
@@ -150,9 +151,9 @@ def daily_revenue_by_status(spark: SparkSession, root: str) -> DataFrame:
     """Per created date and transaction status: transactions, item units, line amounts at the
     current price and the recorded totals, so failed and expired purchases show next to
     successful ones.  Items are folded per transaction before meeting the transactions."""
-    t = _distinct_table(spark, root, "shop_transactions")
-    items = _distinct_table(spark, root, "transaction_items")
-    prices = _distinct_table(spark, root, "products").select(F.col("id").alias("p_id"), "price")
+    t = _distinct_table(spark, root, "shop_transactions", "created_at", "status", "total")
+    items = _distinct_table(spark, root, "transaction_items", "transaction_id", "product_id", "quantity")
+    prices = _distinct_table(spark, root, "products", "price").select(F.col("id").alias("p_id"), "price")
     per_tx = (
         items.join(prices, items.product_id == prices.p_id, "left")
         .groupBy("transaction_id")
@@ -193,7 +194,7 @@ def user_impact_points(spark: SparkSession, root: str) -> DataFrame:
 
 def challenge_participation_daily(spark: SparkSession, root: str) -> DataFrame:
     """Challenge take-ups per created date and log status."""
-    logs = _distinct_table(spark, root, "challenge_logs")
+    logs = _distinct_table(spark, root, "challenge_logs", "created_at", "status", "user_id", "challenge_id")
     return logs.groupBy(F.to_date("created_at").alias("created_date"), "status").agg(
         F.count(F.lit(1)).alias("logs"),
         F.count_distinct("user_id").alias("users"),
@@ -211,9 +212,9 @@ def confirmation_latency(spark: SparkSession, root: str) -> DataFrame:
     row per (pair, day).  No log x confirmation pairs are formed.
     """
     keys = ["challenge_id", "user_id"]
-    logs = _distinct_table(spark, root, "challenge_logs").where(F.col("status") == STATUS_ACCEPTED)
+    logs = _distinct_table(spark, root, "challenge_logs", "challenge_id", "user_id", "status", "created_at").where(F.col("status") == STATUS_ACCEPTED)
     logs = logs.select(*keys, F.col("created_at").alias("t"), F.lit(0).alias("kind"))
-    confs = _distinct_table(spark, root, "challenge_confirmations").where(
+    confs = _distinct_table(spark, root, "challenge_confirmations", "challenge_id", "user_id", "created_at").where(
         F.col("challenge_id").isNotNull() & F.col("user_id").isNotNull() & F.col("created_at").isNotNull()
     )
     confs = confs.select(*keys, F.col("created_at").alias("t"), F.lit(1).alias("kind"))
@@ -249,7 +250,7 @@ def new_users_daily(spark: SparkSession, root: str) -> DataFrame:
     The running total is a window over one row per date (a few hundred rows), after all
     user rows have been folded by aggregation.
     """
-    users = _distinct_table(spark, root, "users").where(F.col("created_at").isNotNull())
+    users = _distinct_table(spark, root, "users", "created_at").where(F.col("created_at").isNotNull())
     users = users.select("id", F.to_date("created_at").alias("d"))
     daily = users.groupBy(F.col("d").alias("created_date")).agg(F.count_distinct("id").alias("new_users"))
     first = users.groupBy("id").agg(F.min("d").alias("first_d")).groupBy("first_d").agg(F.count(F.lit(1)).alias("n"))
@@ -261,28 +262,31 @@ def new_users_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def challenge_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Per challenge: users who took it, were accepted, uploaded a confirmation after being
-    accepted, and had a confirmation accepted, with the step-to-step rates.
+    """Per challenge: users who took it, were accepted, uploaded a confirmation at or after their
+    acceptance, and had such a confirmation accepted, with the step-to-step rates.  Each step
+    counts users of the one before.
 
-    Logs and confirmations are folded to one row per (challenge, user) before they meet, so
-    no log x confirmation pairs are formed."""
+    Logs are folded to one row per (challenge, user) before they meet the confirmations, so no
+    log x confirmation pairs are formed."""
     keys = ["challenge_id", "user_id"]
-    logs = _distinct_table(spark, root, "challenge_logs").where(
-        F.col("challenge_id").isNotNull() & F.col("user_id").isNotNull()
-    )
-    took = logs.groupBy(*keys).agg(F.max((F.col("status") == STATUS_ACCEPTED).cast("int")).alias("accepted"))
-    confs = _distinct_table(spark, root, "challenge_confirmations").where(
-        F.col("challenge_id").isNotNull() & F.col("user_id").isNotNull()
-    )
-    sent = confs.groupBy(*keys).agg(F.max((F.col("status") == STATUS_ACCEPTED).cast("int")).alias("confirmed"))
-    j = took.join(sent.withColumn("uploaded", F.lit(1)), keys, "left")
-    accepted = F.coalesce(F.col("accepted"), F.lit(0)) == 1
-    per = j.groupBy("challenge_id").agg(
+    known = F.col("challenge_id").isNotNull() & F.col("user_id").isNotNull()
+    logs = _distinct_table(spark, root, "challenge_logs", "challenge_id", "user_id", "status", "created_at").where(known)
+    accepted = F.col("status") == STATUS_ACCEPTED
+    took = logs.groupBy(*keys).agg(F.max(F.coalesce(accepted, F.lit(False))).alias("accepted"), F.min(F.when(accepted, F.col("created_at"))).alias("since"))
+    confs = _distinct_table(spark, root, "challenge_confirmations", "challenge_id", "user_id", "status", "created_at").where(known)
+    sent = (
+        confs.join(took.where("since IS NOT NULL").select(*keys, "since"), keys)
+        .where("created_at >= since")
+        .groupBy(*keys)
+        .agg(F.max(F.coalesce(accepted, F.lit(False))).alias("confirmed"))
+    )
+    per = took.join(sent, keys, "left").groupBy("challenge_id").agg(
         F.count(F.lit(1)).alias("takers"),
-        F.count_if(accepted).alias("accepted_users"),
-        F.count_if(accepted & (F.col("uploaded") == 1)).alias("uploaders"),
-        F.count_if(F.coalesce(F.col("confirmed"), F.lit(0)) == 1).alias("confirmed_users"),
+        F.count_if("accepted").alias("accepted_users"),
+        F.count("confirmed").alias("uploaders"),
+        F.count_if("confirmed").alias("confirmed_users"),
     )
+
     def rate(a: str, b: str):
         return F.when(F.col(b) > 0, F.col(a) / F.col(b))
 
@@ -341,11 +345,10 @@ def product_view_conversion(
 ) -> DataFrame:
     """Per product opened in the period: viewers, buyers and viewers who also bought."""
     a, b = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
-    e = _events(spark, root)
+    e = event_rows(local_days_filter(read_log_entries(spark, f"{root}/app_log_entries.parquet"), a, b))
     viewers = (
         e.where(
             (F.col("event_table") == "transformed_open_product")
-            & F.col("local_date").between(F.lit(a), F.lit(b))
             & F.col("user_id").isNotNull()
             & F.col("argument").isNotNull()
         )
@@ -408,22 +411,6 @@ def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- expected-result SQL (DuckDB) -------------------------------------------------------------
 
-_FACT_WITH_CATEGORY = f"""
-WITH f AS ({TRANSACTION_FACT_SQL}),
-l AS (SELECT DISTINCT id, impact_category_id FROM product_impact_categories),
-fc AS (SELECT f.*, l.impact_category_id FROM f LEFT JOIN l ON l.id = f.product_impact_categories_id)
-"""
-
-REVENUE_BY_IMPACT_CATEGORY_SQL = (
-    _FACT_WITH_CATEGORY
-    + """
-SELECT fc.impact_category_id, ic.name AS category_name, count(*) AS fact_rows, sum(quantity) AS units,
-       sum(price_per_transaction_items) AS amount, count(DISTINCT transactions_id) AS transactions
-FROM fc LEFT JOIN impact_categories ic ON ic.id = fc.impact_category_id
-GROUP BY fc.impact_category_id, ic.name
-"""
-)
-
 PRODUCT_SALES_RANKING_SQL = """
 WITH ti AS (SELECT DISTINCT * FROM transaction_items), p AS (SELECT DISTINCT * FROM products),
 agg AS (SELECT ti.product_id, sum(ti.quantity) AS units, count(*) AS item_rows, sum(ti.quantity * p.price) AS amount,
@@ -459,20 +446,6 @@ SELECT voucher_id, count(DISTINCT id) AS transactions, count(DISTINCT user_id) A
 FROM (SELECT DISTINCT * FROM shop_transactions) WHERE voucher_id IS NOT NULL GROUP BY voucher_id
 """
 
-CHALLENGE_STATUS_BY_CATEGORY_SQL = f"""
-SELECT category_name, challenge_confirmations_status AS status, count(*) AS fact_rows,
-       count(DISTINCT user_id) AS users, count(DISTINCT challenge_id) AS challenges
-FROM ({CHALLENGE_FACT_SQL}) GROUP BY ALL
-"""
-
-USER_IMPACT_POINTS_SQL = f"""
-SELECT user_id, count(DISTINCT challenge_id) AS accepted_challenges, count(DISTINCT impact_categories_id) AS categories,
-       coalesce(sum(impact_point), 0) AS impact_points
-FROM (SELECT DISTINCT user_id, challenge_id, impact_categories_id, impact_point FROM ({CHALLENGE_FACT_SQL})
-      WHERE challenge_confirmations_status = 'Diterima')
-GROUP BY user_id
-"""
-
 CHALLENGE_PARTICIPATION_DAILY_SQL = """
 SELECT CAST(created_at AS DATE) AS created_date, status, count(*) AS logs, count(DISTINCT user_id) AS users,
        count(DISTINCT challenge_id) AS challenges
@@ -555,20 +528,3 @@ SELECT CAST(t.created_at AS DATE) AS created_date, t.status, count(DISTINCT t.id
        sum(per_tx.units) AS item_units, sum(per_tx.amount) AS line_amount, sum(t.total) AS recorded_total
 FROM t LEFT JOIN per_tx ON per_tx.transaction_id = t.id GROUP BY ALL
 """
-
-CHALLENGE_FUNNEL_SQL = """
-WITH took AS (SELECT challenge_id, user_id, max(CASE WHEN status = 'Diterima' THEN 1 ELSE 0 END) AS accepted
-              FROM (SELECT DISTINCT * FROM challenge_logs) WHERE challenge_id IS NOT NULL AND user_id IS NOT NULL
-              GROUP BY ALL),
-sent AS (SELECT challenge_id, user_id, max(CASE WHEN status = 'Diterima' THEN 1 ELSE 0 END) AS confirmed
-         FROM (SELECT DISTINCT * FROM challenge_confirmations) WHERE challenge_id IS NOT NULL AND user_id IS NOT NULL
-         GROUP BY ALL),
-per AS (SELECT took.challenge_id, count(*) AS takers, count(*) FILTER (WHERE accepted = 1) AS accepted_users,
-               count(*) FILTER (WHERE accepted = 1 AND sent.user_id IS NOT NULL) AS uploaders,
-               count(*) FILTER (WHERE confirmed = 1) AS confirmed_users
-        FROM took LEFT JOIN sent USING (challenge_id, user_id) GROUP BY took.challenge_id)
-SELECT *, CASE WHEN takers > 0 THEN accepted_users / takers END AS accept_rate,
-       CASE WHEN accepted_users > 0 THEN uploaders / accepted_users END AS upload_rate,
-       CASE WHEN uploaders > 0 THEN confirmed_users / uploaders END AS confirm_rate
-FROM per
-"""

@@ -7,6 +7,7 @@ Tables live under a warehouse root, one folder per table (see :mod:`verdant.sink
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from verdant.config import app_table_name
 from verdant.functions.time import as_date, days_between
 from verdant.operators.clean import landed_rows, normalize_datetimes, rename_id_column
-from verdant.operators.events import event_rows, events_of_table, keyword_cleanup
+from verdant.operators.events import EVENT_ROWS_SCHEMA, event_rows, events_of_table, keyword_cleanup, local_day_filter, local_days_filter
 from verdant.operators.extract import changed_on, changed_through, tag_change_days
-from verdant.operators.quality import assert_no_violations, enforce_required
+from verdant.operators.quality import RequiredColumnsViolation, assert_no_violations, enforce_required, required_columns_profile
 from verdant.plans import facts
 from verdant.schemas import (
     CHALLENGE_FACT_SCHEMA,
@@ -34,6 +35,8 @@ from verdant.sources import storage
 from verdant.sources.logs import read_log_entries
 from verdant.sources.operational import read_table
 
+log = logging.getLogger(__name__)
+
 FACT_SPECS = {
     "transaction_fact_table": TableSpec("transaction_fact_table", nullable(TRANSACTION_FACT_SCHEMA), None, "truncate"),
     "challenge_fact_table": TableSpec("challenge_fact_table", nullable(CHALLENGE_FACT_SCHEMA), None, "truncate"),
@@ -59,7 +62,11 @@ def refresh_fact(spark: SparkSession, warehouse_root: str, name: str, rows: Data
     on the written rows, then switch.  A failed build or check leaves the previous table."""
     declared = _FACT_DECLARED[name]
     required = [f.name for f in declared.fields if not f.nullable]
-    rows = enforce_required(facts.conform(rows, declared), required, on_violation)
+    rows = facts.conform(rows, declared)
+    if on_violation == "drop":
+        rows = enforce_required(rows, required, "drop")
+    elif on_violation != "raise":
+        raise ValueError("on_violation must be 'raise' or 'drop'")
     return warehouse.replace_table(
         spark,
         table_path(warehouse_root, name),
@@ -81,6 +88,24 @@ def fact_full_refresh(spark: SparkSession, root: str, warehouse_root: str, times
     return read_fact(spark, warehouse_root, "transaction_fact_table")
 
 
+def checked_refresh(spark: SparkSession, root: str, warehouse_root: str) -> DataFrame:
+    """Validate the purchase fact before it is written: NULL counts of its required columns.
+
+    The table is first refreshed without the violating rows; a refresh that must not lose any is
+    then tried, and where it is refused the table stays as it was.
+    """
+    name = "transaction_fact_table"
+    path = f"{table_path(warehouse_root, name)}-candidates"
+    facts.transaction_fact_candidates(*facts.read_transaction_fact_inputs(spark, root)).write.parquet(path)
+    candidates = spark.read.parquet(path)
+    refresh_fact(spark, warehouse_root, name, candidates, "drop")
+    try:
+        refresh_fact(spark, warehouse_root, name, candidates, "raise")
+    except RequiredColumnsViolation as refused:
+        log.warning("%s keeps its previous rows: %s", name, refused)
+    return required_columns_profile(candidates, facts.TRANSACTION_FACT_REQUIRED)
+
+
 # --- entity tables ---------------------------------------------------------------------------
 
 
@@ -180,13 +205,19 @@ def warehouse_history_load(
 # --- event tables --------------------------------------------------------------------------
 
 
-def load_event_days(spark: SparkSession, warehouse_root: str, events: DataFrame) -> None:
-    """Load event rows as daily batches (batch date = local date): each day's rows replace
-    that day's earlier load, in one write per event table for any number of days."""
+def load_event_days(spark: SparkSession, warehouse_root: str, entries: DataFrame, first, last) -> None:
+    """Load the local days ``first`` through ``last`` as daily batches (batch date = local date).
+
+    Each day's rows replace that day's earlier load, also where none are left.  The day range is
+    applied to the raw entries, so it reaches the scan; entries are parsed once for all tables.
+    """
+    path = f"{scratch_dir(spark, 'event-days')}/events"
+    event_rows(local_days_filter(entries, first, last)).write.partitionBy("event_table").parquet(path)
+    events = spark.read.schema(EVENT_ROWS_SCHEMA).parquet(path)
     for table in EVENT_TABLES:
         spec = WAREHOUSE_SPECS[table]
         rows = events_of_table(events, table).withColumn(BATCH_DATE_COLUMN, F.to_date("timestamp"))
-        warehouse.replace_batch(spark, table_path(warehouse_root, table), spec, rows, None)
+        warehouse.replace_batch(spark, table_path(warehouse_root, table), spec, rows, None, days_between(first, last))
 
 
 def read_event_tables(spark: SparkSession, warehouse_root: str) -> DataFrame:
@@ -208,10 +239,8 @@ def warehouse_event_day_load(
 ) -> DataFrame:
     """Load a range of event days, reload one, and return the three tables."""
     entries = read_log_entries(spark, f"{root}/app_log_entries.parquet")
-    ev = event_rows(entries)
-    in_range = ev.where(F.col("local_date").between(F.lit(as_date(first)), F.lit(as_date(last))))
-    load_event_days(spark, warehouse_root, in_range)
-    load_event_days(spark, warehouse_root, ev.where(F.col("local_date") == F.lit(as_date(reload))))
+    load_event_days(spark, warehouse_root, entries, first, last)
+    load_event_days(spark, warehouse_root, entries, reload, reload)
     return read_event_tables(spark, warehouse_root)
 
 
@@ -221,7 +250,7 @@ def append_search_days(spark: SparkSession, root: str, warehouse_root: str, days
     path = table_path(warehouse_root, spec.name)
     entries = read_log_entries(spark, f"{root}/app_log_entries.parquet")
     for d in days:
-        day_events = event_rows(entries).where(F.col("local_date") == F.lit(as_date(d)))
+        day_events = event_rows(local_day_filter(entries, d))
         batch = keyword_cleanup(events_of_table(day_events, spec.name))
         warehouse.append_load(spark, path, spec, batch, as_date(d))
     return declared_columns(warehouse.read_table(spark, path, spec), spec)
@@ -258,6 +287,27 @@ def run_truncate_load(spark: SparkSession, root: str) -> DataFrame:
     return truncate_days(spark, root, scratch_dir(spark, "warehouse"))
 
 
+def run_transaction_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the purchase fact table in a fresh warehouse, without rows that lack a required column."""
+    work = scratch_dir(spark, "warehouse")
+    rows = facts.transaction_fact_candidates(*facts.read_transaction_fact_inputs(spark, root))
+    refresh_fact(spark, work, "transaction_fact_table", rows, "drop")
+    return read_fact(spark, work, "transaction_fact_table")
+
+
+def run_challenge_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the challenge fact table in a fresh warehouse, without rows that lack a required column."""
+    work = scratch_dir(spark, "warehouse")
+    rows = facts.challenge_fact_candidates(*facts.read_challenge_fact_inputs(spark, root))
+    refresh_fact(spark, work, "challenge_fact_table", rows, "drop")
+    return read_fact(spark, work, "challenge_fact_table")
+
+
+def run_required_columns_check(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the purchase fact's required columns, after both kinds of refresh."""
+    return checked_refresh(spark, root, scratch_dir(spark, "warehouse"))
+
+
 def run_fact_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Two refreshes of the purchase fact table in a fresh warehouse; the table afterwards."""
     return fact_full_refresh(spark, root, scratch_dir(spark, "warehouse"))
@@ -308,8 +358,6 @@ _DAY = (
 
 TRUNCATE_LOAD_SQL = _landed_sql("challenge_logs", _DAY.format(d="2024-06-19"))
 
-FACT_FULL_REFRESH_SQL = facts.TRANSACTION_FACT_SQL
-
 WAREHOUSE_DAY_UPSERT_SQL = f"""
 WITH t AS ({_landed_sql('shop_transactions', "created_at < TIMESTAMP '2024-06-19' OR updated_at < TIMESTAMP '2024-06-19'")}),
 s AS ({_landed_sql('shop_transactions', _DAY.format(d='2024-06-19'))})

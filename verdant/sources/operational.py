@@ -28,6 +28,10 @@ OPERATIONAL_TABLES = (
 )
 
 
+# Kept by hand in the app and not part of the daily extract.
+NOT_EXTRACTED = ("vouchers",)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """An operational table ``<root>/<name>.parquet`` (lazy)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -43,11 +47,13 @@ def is_operational_schema(columns: list[str], change_columns=CHANGE_COLUMNS) ->
 _COLUMNS_SEEN: dict[tuple[str, int, int], list[str]] = {}
 
 
-def discover_operational_tables(spark: SparkSession, root: str, change_columns=CHANGE_COLUMNS) -> list[str]:
+def discover_operational_tables(
+    spark: SparkSession, root: str, change_columns=CHANGE_COLUMNS, skip: tuple[str, ...] = NOT_EXTRACTED
+) -> list[str]:
     """Names of the tables under ``root`` that look operational (read from Parquet footers only,
-    several at a time)."""
+    several at a time), without those in ``skip``."""
     root = root.rstrip("/")
-    entries = [(n[: -len(".parquet")], m, size) for n, m, size in storage.list_status(spark, root) if n.endswith(".parquet")]
+    entries = [(n[: -len(".parquet")], m, size) for n, m, size in storage.list_status(spark, root) if n.endswith(".parquet") and n[: -len(".parquet")] not in skip]
 
     def columns(entry: tuple[str, int, int]) -> list[str]:
         name, mtime, size = entry

@@ -6,6 +6,8 @@ new version; table data itself is always read and written by Spark.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -61,7 +63,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """
     fs, p = _fs_path(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".inprogress")
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex[:12]}.inprogress")
     out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -71,29 +73,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Content of a small text file, or None when missing."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(str(line))
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+def begin_run(spark: SparkSession, folder: str, marker: str) -> int:
+    """Record that the files of ``folder`` are about to be written; returns the run's number.
+    From now on the folder counts as incomplete until :func:`finish_run`."""
+    started = [n for n in list_names(spark, folder) if n.startswith(f"{marker}_STARTED-")]
+    run = int(started[-1].rsplit("-", 1)[1]) + 1 if started else 1
+    write_text(spark, f"{folder}/{marker}_STARTED-{run:06d}", str(run))
+    return run
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents."""
-    fs, p = _fs_path(spark, path)
-    fs.mkdirs(p)
+def finish_run(spark: SparkSession, folder: str, marker: str, run: int) -> None:
+    """Record that run ``run`` wrote everything."""
+    write_text(spark, f"{folder}/{marker}-{run:06d}", str(run))
+
+
+def is_complete(spark: SparkSession, folder: str, marker: str) -> bool:
+    """Whether the last run that began to write into ``folder`` also finished."""
+    names = list_names(spark, folder)
+    started = [n.rsplit("-", 1)[1] for n in names if n.startswith(f"{marker}_STARTED-")]
+    return bool(started) and f"{marker}-{started[-1]}" in names
 
 
 def move_new(spark: SparkSession, src: str, dst: str) -> bool:

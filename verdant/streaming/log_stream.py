@@ -4,12 +4,11 @@
   same column expressions as the daily job; the Parquet file sink, partitioned by event table
   and local date, commits each micro-batch exactly once through its checkpoint, so a restart
   neither loses nor repeats an entry.  Late entries land in the date of their own timestamp.
-* :func:`start_hourly_event_counts` keeps per (hour, event table, user) counts in Spark's state
-  store with a watermark of several days, so entries that arrive days late still count in
-  their own hour.  Each micro-batch's updated counts are absolute values, upserted into a
-  day-partitioned table (only the days a batch touches are rewritten); replaying a batch after
-  a failure writes the same values again.  State lives in RocksDB (see the session defaults).
-  Events and distinct users per hour are read from that table.
+* :func:`start_hourly_event_counts` writes each micro-batch's counts per hour, event table and
+  user to a folder of the batch's own; reading adds them up.  An entry counts in the hour of its
+  own timestamp however late it arrives, there is no state to expire, and a batch that runs again
+  after a failure replaces its folder.  Every hundredth batch also sums up all before it, so a
+  reader opens few folders.
 """
 
 from __future__ import annotations
@@ -19,23 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from verdant.config import LOCAL_TZ
-from verdant.functions.time import instant_to_local
 from verdant.operators.events import EVENT_COLUMNS, event_rows
-from verdant.schemas import LOG_ENTRY_SCHEMA, TableSpec, ddl
+from verdant.schemas import LOG_ENTRY_SCHEMA, ddl
 from verdant.session import scratch_dir
-from verdant.sinks import warehouse
+from verdant.sources import storage
 
 EVENT_SINK_SCHEMA = ddl("timestamp TIMESTAMP_NTZ, user_id STRING, argument STRING, event_table STRING, local_date DATE")
 
-# Per-hour, per-table, per-user event counts kept by the hourly stream ('' stands for no user).
-HOURLY_USER_COUNTS = TableSpec(
-    "hourly_user_counts",
-    ddl("hour_start TIMESTAMP_NTZ, event_table STRING, user_key STRING, events BIGINT"),
-    "hour_start",
-    "upsert",
-    keys=("hour_start", "event_table", "user_key"),
-    partition_unit="day",
-)
+# Per-hour, per-table, per-user event counts of one micro-batch ('' stands for no user).
+HOURLY_USER_COUNTS = "hour_start TIMESTAMP_NTZ, event_table STRING, user_key STRING, events BIGINT"
+SUM_UP_EVERY = 100
 
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,11 +59,10 @@ def read_log_event_tables(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(EVENT_SINK_SCHEMA).parquet(sink).select(*EVENT_COLUMNS)
 
 
-def hourly_user_counts(entries: DataFrame, watermark: str = "4 days", tz: str = LOCAL_TZ) -> DataFrame:
-    """Streaming aggregation: events per (hour, event table, user) with a late-data watermark."""
-    ev = event_rows(entries, tz, with_instant=True).withWatermark("event_time", watermark)
-    return ev.groupBy(
-        F.window("event_time", "1 hour").alias("w"),
+def hourly_user_counts(entries: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Events per local hour, event table and user."""
+    return event_rows(entries, tz).groupBy(
+        F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour_start"),
         "event_table",
         F.coalesce(F.col("user_id"), F.lit("")).alias("user_key"),
     ).agg(F.count(F.lit(1)).alias("events"))
@@ -81,32 +72,42 @@ def start_hourly_event_counts(
     entries: DataFrame,
     table_path: str,
     checkpoint: str,
-    watermark: str = "4 days",
     available_now: bool = True,
     tz: str = LOCAL_TZ,
     trigger_interval: str = "1 minute",
+    sum_up_every: int = SUM_UP_EVERY,
 ) -> StreamingQuery:
-    """Hours of a zone with whole-hour offsets start on local whole hours too."""
+    """Stream log entries into the hourly counts at ``table_path``."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        hour = instant_to_local(F.col("w.start"), tz)
-        rows = batch.select(hour.alias("hour_start"), "event_table", "user_key", "events")
-        warehouse.merge_upsert(batch.sparkSession, table_path, HOURLY_USER_COUNTS, rows)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        hourly_user_counts(batch, tz).write.mode("overwrite").parquet(f"{table_path}/batch-{batch_id:010d}")
+        if batch_id % sum_up_every == sum_up_every - 1:
+            counts = _stored_user_counts(spark, table_path, batch_id)
+            counts.write.mode("overwrite").parquet(f"{table_path}/sum-{batch_id:010d}")
 
-    writer = (
-        hourly_user_counts(entries, watermark, tz)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = entries.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start()
 
 
+def _stored_user_counts(spark: SparkSession, table_path: str, last: int | None = None) -> DataFrame:
+    """Counts of all batches (up to ``last``): the newest finished sum and the batches after it."""
+    number = lambda name: int(name.rsplit("-", 1)[1])
+    names = storage.list_names(spark, table_path)
+    # The newest sum counts only if its write was finished; ``last`` itself is being summed up.
+    sums = [n for n in names if n.startswith("sum-") and (last is None or number(n) < last) and storage.exists(spark, f"{table_path}/{n}/_SUCCESS")]
+    since = number(sums[-1]) if sums else -1
+    parts = sums[-1:] + [n for n in names if n.startswith("batch-") and number(n) > since and (last is None or number(n) <= last)]
+    if not parts:
+        return spark.createDataFrame([], HOURLY_USER_COUNTS)
+    counts = spark.read.schema(HOURLY_USER_COUNTS).parquet(*(f"{table_path}/{n}" for n in parts))
+    return counts.groupBy("hour_start", "event_table", "user_key").agg(F.sum("events").alias("events"))
+
+
 def read_hourly_event_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """Events and distinct users per local hour and event table."""
-    counts = warehouse.read_table(spark, table_path, HOURLY_USER_COUNTS)
-    return counts.groupBy("hour_start", "event_table").agg(
+    return _stored_user_counts(spark, table_path).groupBy("hour_start", "event_table").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.count_if(F.col("user_key") != "").alias("users"),
     )
