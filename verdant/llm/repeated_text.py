@@ -33,7 +33,7 @@ from verdant.llm.shared import read_table
 from verdant.llm.wordhash import powers, slices, text_bytes
 
 LENGTH = 50
-NAME_BYTES = 18  # bytes that name a sampled position
+NAME_BYTES = 22  # bytes that name a sampled position
 OFFSETS = LENGTH - NAME_BYTES + 1  # where in a string its sample can stand
 BLOCK_BYTES = 8 << 20
 LAST_KEY = np.iinfo(np.int64).max  # stands for NULL, after all keys
@@ -41,6 +41,16 @@ LAST_KEY = np.iinfo(np.int64).max  # stands for NULL, after all keys
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
+def _mixed(name: np.ndarray) -> np.ndarray:
+    name = (name ^ (name >> np.uint64(32))) * _MIX
+    return name ^ (name >> np.uint64(29))
+
+
+def name_of(starts: np.ndarray) -> np.ndarray:
+    """Names of samples, from a row each with the ``NAME_BYTES`` bytes that follow them."""
+    return _mixed(((starts + np.uint64(1)) * powers(NAME_BYTES)).sum(1, dtype=np.uint64)).view(np.int64)
+
+
 def _sampled(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the string at each place: its sample's name, and the sample's offset in it.
 
@@ -49,10 +59,7 @@ def _sampled(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(data) - NAME_BYTES + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * powers(len(data)), out=sums[1:])
-    name = (sums[NAME_BYTES:] - sums[:n]) * powers(n, inverse=True)
-    name ^= name >> np.uint64(32)
-    name *= _MIX
-    name ^= name >> np.uint64(29)
+    name = _mixed((sums[NAME_BYTES:] - sums[:n]) * powers(n, inverse=True))
     offset = np.zeros(n, np.uint8)
     reach = 1
     while reach < OFFSETS:
@@ -64,6 +71,11 @@ def _sampled(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return name.view(np.int64), offset
 
 
+def _identity(text, offset: int) -> int:
+    """Tells the texts around samples apart."""
+    return xxhash.xxh64_intdigest(text, offset) - (1 << 63)
+
+
 class _Block:
     """The documents of one block in a fixed order, and the runs of strings that share a sample."""
 
@@ -101,8 +113,7 @@ class _Block:
                 at = np.minimum(np.searchsorted(names, name), len(names) - 1)
                 for k in np.flatnonzero(names[at] == name).tolist():
                     f, l, o = int(first[k]), int(last[k]), int(offset[k])
-                    identity = xxhash.xxh64_intdigest(self.data[f : l + LENGTH].data, o) - (1 << 63)
-                    yield identity, int(name[k]), int(text[k]), f, l, o
+                    yield _identity(self.data[f : l + LENGTH].data, o), int(name[k]), int(text[k]), f, l, o
 
 
 def _names(table: pa.Table) -> pa.Table:
@@ -119,40 +130,42 @@ def _names(table: pa.Table) -> pa.Table:
     return pa.table({"name": name[first], "block": np.full(len(first), block, np.int32), "times": times.astype(np.int32)})
 
 
-_SPAN_TYPE = "name long, block int, identity long, shared boolean, key long, offset int, text binary"
+_SPAN_TYPE = "bucket int, block int, shared boolean, key long, offset int, text binary"
 
 
-def _repeated_spans(table: pa.Table, repeated: pa.Table) -> pa.Table:
-    """The text around each sample with a repeated name; equal ones once, with their smallest key."""
-    block, found = _Block(table), {}
-    if len(table) and len(repeated):
-        for identity, name, text, first, last, offset in block.spans(repeated["name"].to_numpy()):
-            key = int(block.keys[text])
-            known = found.get(identity)
-            if known is None:  # documents come in ascending order of keys
-                found[identity] = [name, key, False, offset, block.data[first : last + LENGTH].tobytes()]
-            elif known[1] != key:
-                known[2] = True
-    number = table["block"][0].as_py() if len(table) else 0
-    rows = list(found.values())
-    return pa.table({
-        "name": pa.array([r[0] for r in rows], pa.int64()), "block": pa.array([number] * len(rows), pa.int32()), "identity": pa.array(found, pa.int64()),
-        "shared": pa.array([r[2] for r in rows], pa.bool_()), "key": pa.array([r[1] for r in rows], pa.int64()),
-        "offset": pa.array([r[3] for r in rows], pa.int32()), "text": pa.array([r[4] for r in rows], pa.binary()),
-    })
+def _repeated_spans(buckets: int):
+    def collect(table: pa.Table, repeated: pa.Table) -> pa.Table:
+        """The text around each sample with a repeated name; equal ones once, with their smallest key."""
+        block, found = _Block(table), {}
+        if len(table) and len(repeated):
+            for identity, name, text, first, last, offset in block.spans(repeated["name"].to_numpy()):
+                key = int(block.keys[text])
+                known = found.get(identity)
+                if known is None:  # documents come in ascending order of keys
+                    found[identity] = [name % buckets, key, False, offset, block.data[first : last + LENGTH].tobytes()]
+                elif known[1] != key:
+                    known[2] = True
+        number = table["block"][0].as_py() if len(table) else 0
+        rows = list(found.values())
+        return pa.table({
+            "bucket": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([number] * len(rows), pa.int32()),
+            "shared": pa.array([r[2] for r in rows], pa.bool_()), "key": pa.array([r[1] for r in rows], pa.int64()),
+            "offset": pa.array([r[3] for r in rows], pa.int32()), "text": pa.array([r[4] for r in rows], pa.binary()),
+        })
+
+    return collect
 
 
-def _ranked(names: np.ndarray, texts: list[bytes], width: int):
-    """Sorts ``texts`` within their names; returns a function that gives, for a depth, ranks that are
-    equal exactly for texts of one name with equal first ``depth`` bytes."""
+def _ranked(texts: list[bytes], width: int):
+    """Sorts ``texts``; returns a function that gives, for a depth, ranks that are equal exactly for
+    texts with equal first ``depth`` bytes."""
     rows = np.frombuffer(b"".join(t[:width].ljust(width, b"\0") for t in texts), np.uint8).reshape(-1, width)
     words = np.zeros((len(texts), -(-width // 8) * 8), np.uint8)
     words[:, :width] = rows
-    order = np.lexsort((*words.view(">u8").astype(np.uint64).T[::-1], names))
-    ordered, named = rows[order], names[order]
+    order = np.lexsort(words.view(">u8").astype(np.uint64).T[::-1])
+    ordered = rows[order]
     differs = ordered[1:] != ordered[:-1]
     common = np.where(differs.any(1), differs.argmax(1), width)
-    common[named[1:] != named[:-1]] = -1
 
     def at(depth: int) -> np.ndarray:
         ranks = np.empty(len(order), np.int64)
@@ -162,11 +175,11 @@ def _ranked(names: np.ndarray, texts: list[bytes], width: int):
     return at
 
 
-def sort_bucket(names: np.ndarray, keys: np.ndarray, offsets: np.ndarray, texts: list[bytes]) -> np.ndarray:
+def sort_bucket(keys: np.ndarray, offsets: np.ndarray, texts: list[bytes]) -> np.ndarray:
     """For each text around a sample, the strings that a smaller key has too: bit ``o`` stands for
     the string whose sample is at offset ``o``."""
-    after = _ranked(names, [t[o:] for t, o in zip(texts, offsets.tolist())], LENGTH)  # the samples' own suffixes
-    before = _ranked(names, [t[:o][::-1] for t, o in zip(texts, offsets.tolist())], OFFSETS - 1)
+    after = _ranked([t[o:] for t, o in zip(texts, offsets.tolist())], LENGTH)  # the samples' own suffixes
+    before = _ranked([t[:o][::-1] for t, o in zip(texts, offsets.tolist())], OFFSETS - 1)
     least = offsets - (np.array([len(t) for t in texts]) - LENGTH)  # offset in the last string
     found = np.zeros(len(texts), np.int64)
     for o in range(OFFSETS):
@@ -182,9 +195,15 @@ def sort_bucket(names: np.ndarray, keys: np.ndarray, offsets: np.ndarray, texts:
 
 
 def _sort(table: pa.Table) -> pa.Table:
-    found = sort_bucket(*(table[c].to_numpy() for c in ("name", "key", "offset")), table["text"].to_pylist())
-    told = pa.array((found != 0) | table["shared"].to_numpy(zero_copy_only=False))
-    return table.select(["block", "name", "identity"]).append_column("found", pa.array(found)).filter(told)
+    texts, offsets = table["text"].to_pylist(), table["offset"].to_numpy()
+    found = sort_bucket(table["key"].to_numpy(), offsets, texts)
+    told = np.flatnonzero((found != 0) | table["shared"].to_numpy(zero_copy_only=False))
+    texts, offsets = [texts[i] for i in told], offsets[told].tolist()
+    starts = np.frombuffer(b"".join(t[o : o + NAME_BYTES] for t, o in zip(texts, offsets)), np.uint8).reshape(-1, NAME_BYTES)
+    return pa.table({
+        "block": table["block"].take(pa.array(told)), "name": pa.array(name_of(starts)),
+        "identity": pa.array([_identity(t, o) for t, o in zip(texts, offsets)], pa.int64()), "found": pa.array(found[told]),
+    })
 
 
 CUT_TYPE = "key long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -203,6 +222,12 @@ def _cut(keep_text: bool):
             if block.keys[text] > owner.setdefault(identity, block.keys[text]):
                 which = -1  # a document of this block with a smaller key has the whole span
             spans = removed.setdefault(text, [])
+            if which == -1:
+                if spans and first <= spans[-1][1]:
+                    spans[-1][1] = last + LENGTH
+                else:
+                    spans.append([first, last + LENGTH])
+                continue
             for place in range(first, last + 1):
                 if which >> (offset - place + first) & 1:
                     if spans and place <= spans[-1][1]:
@@ -242,9 +267,8 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     names = by_block.applyInArrow(_names, "name long, block int, times int")
     repeated = names.withColumn("times", F.sum("times").over(Window.partitionBy("name"))).where("times > 1").select("block", "name")
-    spans = by_block.cogroup(repeated.groupBy("block")).applyInArrow(_repeated_spans, _SPAN_TYPE)
-    buckets = spans.withColumn("bucket", F.pmod("name", F.lit(blocks))).groupBy("bucket")
-    found = buckets.applyInArrow(_sort, "block int, name long, identity long, found long")
+    spans = by_block.cogroup(repeated.groupBy("block")).applyInArrow(_repeated_spans(blocks), _SPAN_TYPE)
+    found = spans.groupBy("bucket").applyInArrow(_sort, "block int, name long, identity long, found long")
     cut = by_block.cogroup(found.groupBy("block")).applyInArrow(_cut(keep_text), CUT_TYPE)
     return cut.select(F.when(F.col("key") != int(LAST_KEY), F.col("key")).alias(key), "n_bytes", "n_removed", "n_spans", "kept")
 
