@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdant.config import app_table_name
@@ -17,7 +17,7 @@ from verdant.functions.time import as_date, days_between
 from verdant.operators.clean import landed_rows, normalize_datetimes, rename_id_column
 from verdant.operators.events import EVENT_ROWS_SCHEMA, event_rows, events_of_table, keyword_cleanup, local_day_filter, local_days_filter
 from verdant.operators.extract import changed_on, changed_through, tag_change_days
-from verdant.operators.quality import RequiredColumnsViolation, assert_no_violations, enforce_required, required_columns_profile
+from verdant.operators.quality import RequiredColumnsViolation, any_null, assert_no_violations, enforce_required, required_columns_profile
 from verdant.plans import facts
 from verdant.schemas import (
     CHALLENGE_FACT_SCHEMA,
@@ -63,17 +63,21 @@ def refresh_fact(spark: SparkSession, warehouse_root: str, name: str, rows: Data
     declared = _FACT_DECLARED[name]
     required = [f.name for f in declared.fields if not f.nullable]
     rows = facts.conform(rows, declared)
+    dropped = Observation()
     if on_violation == "drop":
-        rows = enforce_required(rows, required, "drop")
+        rows = enforce_required(rows.observe(dropped, F.count_if(any_null(required)).alias("rows")), required, "drop")
     elif on_violation != "raise":
         raise ValueError("on_violation must be 'raise' or 'drop'")
-    return warehouse.replace_table(
+    version = warehouse.replace_table(
         spark,
         table_path(warehouse_root, name),
         FACT_SPECS[name],
         rows,
         check=lambda written: assert_no_violations(written, required),
     )
+    if on_violation == "drop" and dropped.get["rows"]:
+        log.warning("%s: left out %d rows that lack one of %s", name, dropped.get["rows"], ", ".join(required))
+    return version
 
 
 def read_fact(spark: SparkSession, warehouse_root: str, name: str) -> DataFrame:
