@@ -181,7 +181,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     spot = F.pmod(F.xxhash64(key), F.lit(1_000_000))
     chosen = stored(labels.where(spot < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * 1_000_000), "toxicity-labels")
     sample = stored(docs.select(key, F.col(text).alias("text")).join(chosen, key).select("text", "toxic"), "toxicity-sample")
-    stems = learn_stems(sample)
+    # Near copies of one toxic text would make all its words look toxic, so stems are learned from
+    # texts that differ in how they begin and in how they end.
+    varied = sample.where("text IS NOT NULL")
+    for edge in ("left(text, 80)", "right(text, 80)"):
+        varied = varied.withColumn("edge", F.expr(edge)).dropDuplicates(["toxic", "edge"])
+    stems = learn_stems(stored(varied.select("text", "toxic"), "toxicity-varied"))
     seen = sample.select("toxic", _count_patterns(stems)("text").alias("counts")).groupBy("toxic", "counts").count().collect()
     rows = np.array([r["count"] for r in seen], float)
     if len({r.toxic for r in seen}) < 2:
