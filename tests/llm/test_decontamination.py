@@ -74,3 +74,13 @@ def test_answers_decide_about_paraphrases(spark):
     docs = spark.createDataFrame([(1, f"{filler()} {' '.join(reworded)} forty two"), (2, f"{filler()} {' '.join(reworded)}")] + [(i, filler()) for i in range(3, 60)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, " ".join(item), answer)], "item_id long, text string, answer string")
     assert [(r.doc_id, r.item_id, r.answer_found) for r in find_leaks(docs, benchmark, answer="answer").collect()] == [(1, 7, True)]
+
+
+def test_documents_shorter_than_the_item(spark):
+    rnd = random.Random(8)
+    items = [prose(rnd, 45), prose(rnd, 90)]
+    docs = [items[0][:40], items[0][5:], items[0][:20], items[1][8:82], prose(rnd, 40)] + [prose(rnd, rnd.randint(20, 300)) for _ in range(60)]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    for some in (df, df.repartition(40, "doc_id")):
+        assert {(r.doc_id, r.item_id, round(r.overlap, 2)) for r in find_leaks(some, benchmark).collect()} == {(0, 0, 0.89), (1, 0, 0.89), (3, 1, 0.82)}

@@ -3,7 +3,8 @@
 1. Words are hashed into ``BUCKETS`` terms; their document frequencies give TF-IDF weights.
 2. A randomised SVD of the matrix of all passages by terms, whose products each task adds up over
    its own passages, gives a latent space of ``RANK`` dimensions.
-3. Every window of every document is compared with every benchmark item by cosine there.
+3. Every window of every document is compared with every benchmark item by cosine there; a document
+   shorter than the item's window is compared whole.
 4. Windows that are close enough are checked word by word: the longest common subsequence with the
    item, and whether the item's answer is there.  Near-verbatim text passes by the first alone,
    paraphrases need both.
@@ -181,9 +182,12 @@ class LeakSearch:
             # The nearest window begins at most half a step away, so it shares all but that with the item.
             shared = max(1, min(len(words), width * STEP_WORDS) - STEP_WORDS // 2)
             least = COSINE * shared / np.sqrt(len(words) * width * STEP_WORDS)
-            by_width[width].append((len(self.items), vector / max(np.linalg.norm(vector), 1e-9), least))
+            by_width[width].append((len(self.items), vector / max(np.linalg.norm(vector), 1e-9), least, len(words)))
             self.items.append((item_id, len(words), dict(places), wanted, np.unique(terms)))
-        self.by_width = {w: (np.array([i for i, _, _ in own]), np.array([v for _, v, _ in own], np.float32).T, np.array([c for _, _, c in own], np.float32)) for w, own in by_width.items()}
+        self.by_width = {}
+        for width, own in by_width.items():
+            numbers, vectors, least, lengths = zip(*own)
+            self.by_width[width] = np.array(numbers), np.array(vectors, np.float32).T, np.array(least, np.float32), np.array(lengths, np.float32)
 
     def _candidates(self, terms: np.ndarray, of_text: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], list[tuple[int, int, float]]]:
         """Document and item -> word ranges that may hold the item, with their cosine."""
@@ -191,28 +195,33 @@ class LeakSearch:
         sums = np.zeros((len(begins) + 1, self.weighted.shape[1]), np.float32)
         np.cumsum(_run_sums(self.weighted, terms, begins, STEP_WORDS), axis=0, out=sums[1:])
         text_of, ends = of_text[begins], np.append(begins[1:], len(terms))
+        first_run = np.searchsorted(begins, bounds)
+        n_runs, n_words = np.diff(first_run), np.diff(bounds)
         found = defaultdict(list)
-        for width, (items, vectors, least) in self.by_width.items():
-            if width > len(begins):
-                continue
-            first = np.flatnonzero(text_of[: len(begins) - width + 1] == text_of[width - 1 :])
-            windows = sums[first + width] - sums[first]
-            cosine = (windows @ vectors) / np.maximum(np.linalg.norm(windows, axis=1), 1e-9)[:, None]
-            near, of_item = np.nonzero(cosine >= least)
-            for i in np.unique(of_item):
-                _, length, _, _, own_terms = self.items[items[i]]
-                rows = near[of_item == i]
-                at = first[rows]
-                # The window and some words around it, within its text.
-                low = np.maximum(begins[at] - STEP_WORDS, bounds[text_of[at]])
-                high = np.minimum(ends[at + width - 1] + STEP_WORDS, bounds[text_of[at] + 1])
-                words = low[:, None] + np.arange((width + 2) * STEP_WORDS)
-                own = np.zeros(BUCKETS, bool)
-                own[own_terms] = True
-                held = (own[terms[np.minimum(words, len(terms) - 1)]] & (words < high[:, None])).sum(1)
-                # With fewer of the item's words no common subsequence is long enough.
-                for k in np.flatnonzero(held >= PARAPHRASE * length):
-                    found[int(text_of[at[k]]), int(items[i])].append((int(low[k]), int(high[k]), float(cosine[rows[k], i])))
+        for width, (items, vectors, least, lengths) in self.by_width.items():
+            full = np.flatnonzero(text_of[: max(0, len(begins) - width + 1)] == text_of[width - 1 :])
+            # Texts without a full window, if they have enough words for a paraphrase.  All their words
+            # may come from the item, so the cosine to expect follows from their length.
+            short = np.flatnonzero((n_runs < width) & (n_words >= PARAPHRASE * lengths.min()))
+            least_short = np.outer(np.sqrt(n_words[short], dtype=np.float32), COSINE / np.sqrt(lengths))
+            for first, stop, enough in ((full, full + width, least), (first_run[short], first_run[short + 1], least_short)):
+                windows = sums[stop] - sums[first]
+                cosine = (windows @ vectors) / np.maximum(np.linalg.norm(windows, axis=1), 1e-9)[:, None]
+                near, of_item = np.nonzero(cosine >= enough)
+                for i in np.unique(of_item):
+                    _, length, _, _, own_terms = self.items[items[i]]
+                    rows = near[of_item == i]
+                    at = first[rows]
+                    # The window and some words around it, within its text.
+                    low = np.maximum(begins[at] - STEP_WORDS, bounds[text_of[at]])
+                    high = np.minimum(ends[stop[rows] - 1] + STEP_WORDS, bounds[text_of[at] + 1])
+                    words = low[:, None] + np.arange((width + 2) * STEP_WORDS)
+                    own = np.zeros(BUCKETS, bool)
+                    own[own_terms] = True
+                    held = (own[terms[np.minimum(words, len(terms) - 1)]] & (words < high[:, None])).sum(1)
+                    # With fewer of the item's words no common subsequence is long enough.
+                    for k in np.flatnonzero(held >= PARAPHRASE * length):
+                        found[int(text_of[at[k]]), int(items[i])].append((int(low[k]), int(high[k]), float(cosine[rows[k], i])))
         return found
 
     def search(self, column: pa.Array) -> list[list[dict]]:
