@@ -47,6 +47,9 @@ def test_notices_are_labelled(spark):
         "Released under the MIT License.": "mit",
         "This work is licensed under the GNU General Public License, version 3.": "gpl",
         "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
+        "Licensed under CC BY-NC.": "cc-by,cc-by-nc",
+        "Licensed under CC BY-SA.": "cc-by,cc-by-sa",
+        "Creative Commons Attribution-NonCommercial": "cc-by-nc",
         "All rights reserved.": "reserved",
         "Permission to use this text was never given.": "",
         "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:": "bsd",

@@ -37,9 +37,9 @@ TEMPLATES = (
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
             "conditions are met"),
     ("gpl", "licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version {1-2}"),
-    ("cc-by-nc", "licensed under [a] cc by nc [sa] [nd] {1-2}"),
-    ("cc-by-nc", "creative commons attribution noncommercial [sharealike] [noderivatives] {1-2}"),
-    ("cc-by-sa", "licensed under [a] cc by sa {1-2}"),
+    ("cc-by-nc", "licensed under [a] cc by nc [sa] [nd] [{1-2}]"),
+    ("cc-by-nc", "creative commons attribution noncommercial [sharealike] [noderivatives] [{1-2}]"),
+    ("cc-by-sa", "licensed under [a] cc by sa [{1-2}]"),
 )
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
