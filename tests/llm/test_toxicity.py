@@ -52,6 +52,15 @@ def test_learned_stems_find_held_out_texts(spark):
     assert drop_toxic(docs.limit(0), model).count() == 0
 
 
+def test_stems_are_learned_under_a_shared_page_template(spark):
+    # Texts made up for the test: pages of one site, and near copies of one toxic text.
+    header, footer = "home news forum members search help contact " * 2, " imprint privacy terms cookies sitemap archive feedback" * 2
+    rows = [(i, header + text + footer, toxic) for i, text, _, toxic in made_corpus()]
+    rows += [(1000 + i, f"{i} " + "a quite harmless wombat met many other friendly animals near the old river " * 3 + f"zorkba {i}", 1) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert set(fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic")).stems) == {"zork", "quib"}
+
+
 def test_without_labels_the_seed_words_decide(spark):
     docs = spark.createDataFrame([(1, "you idiot"), (2, "a fine day")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))

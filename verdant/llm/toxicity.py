@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +74,8 @@ def compose(first: dict, second: dict, start: tuple[str, str]) -> dict:
     return machine
 
 
+SKETCH_PARTS = 8  # near copies agree in at least one
+
 START = ("open", "nobody")
 CLAUSES = compose(SCOPE, AIM, START)
 
@@ -171,6 +174,33 @@ def fit_weights(counts: np.ndarray, toxic: np.ndarray, rows: np.ndarray, ridge:
     return tuple(float(v) for v in w)
 
 
+def _sketches(texts: pd.Series) -> pd.Series:
+    """``SKETCH_PARTS`` hashes of each text.  Two texts agree in each with about the third power of the
+    share of three-word sequences they have in common."""
+    factors = np.random.default_rng(5).integers(1 << 62, size=SKETCH_PARTS * 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def sketch(text: str) -> np.ndarray:
+        words = text.lower().split()
+        hashes = np.array([xxhash.xxh64_intdigest(" ".join(words[i : i + 3])) for i in range(max(1, len(words) - 2))], np.uint64)
+        least = np.array([(hashes * f).min() for f in factors]).reshape(-1, 3)
+        return (least * factors[:3]).sum(1, dtype=np.uint64).view(np.int64)
+
+    return texts.map(sketch)
+
+
+def drop_copies(labelled: DataFrame) -> DataFrame:
+    """``labelled`` (``text``, ``toxic``) with one of each group of near copies in a class.
+
+    Near copies of one toxic text would make all its words look toxic.  Whole texts are compared, so
+    different texts on pages with the same header or footer all stay.
+    """
+    texts = labelled.where("text IS NOT NULL").withColumn("id", F.xxhash64("text"))
+    kept = stored(texts.select("toxic", "id", F.pandas_udf(_sketches, "array<long>")("text").alias("sketch")), "toxicity-sketches")
+    for i in range(SKETCH_PARTS):
+        kept = kept.groupBy("toxic", F.col("sketch")[i]).agg(F.min(F.struct("id", "sketch")).alias("kept")).select("toxic", "kept.*")
+    return texts.dropDuplicates(["toxic", "id"]).join(kept.select("toxic", "id"), ["toxic", "id"]).select("text", "toxic")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", max_texts: int = 6000) -> ToxicityModel:
     """A model from labelled documents: about ``max_texts`` of each class, chosen by the hash of
     their key, or all if there are fewer.  Without labels of both classes, the defaults."""
@@ -181,12 +211,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     spot = F.pmod(F.xxhash64(key), F.lit(1_000_000))
     chosen = stored(labels.where(spot < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * 1_000_000), "toxicity-labels")
     sample = stored(docs.select(key, F.col(text).alias("text")).join(chosen, key).select("text", "toxic"), "toxicity-sample")
-    # Near copies of one toxic text would make all its words look toxic, so stems are learned from
-    # texts that differ in how they begin and in how they end.
-    varied = sample.where("text IS NOT NULL")
-    for edge in ("left(text, 80)", "right(text, 80)"):
-        varied = varied.withColumn("edge", F.expr(edge)).dropDuplicates(["toxic", "edge"])
-    stems = learn_stems(stored(varied.select("text", "toxic"), "toxicity-varied"))
+    stems = learn_stems(stored(drop_copies(sample), "toxicity-varied"))
     seen = sample.select("toxic", _count_patterns(stems)("text").alias("counts")).groupBy("toxic", "counts").count().collect()
     rows = np.array([r["count"] for r in seen], float)
     if len({r.toxic for r in seen}) < 2:
