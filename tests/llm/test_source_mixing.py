@@ -74,6 +74,19 @@ def test_prefix_fills_each_leaf_and_keeps_columns(spark):
     assert Counter(map(tuple, again.drop("_epoch").collect())) == Counter(got)
 
 
+def test_long_documents_do_not_shut_out_later_ones(spark):
+    rows = [(i, "w " * (400 if i % 4 == 0 else 1 + i % 9), "a", f"s{i // 4 % 2}", 1) for i in range(200)]
+    for seed in range(2):
+        out = mix_sources(spark.createDataFrame(rows, SCHEMA), LEVELS, {}, total_tokens=1100, seed=seed).collect()
+        used = Counter()
+        for r in out:
+            used[r.source] += len(r.text.split())
+        assert len({r.doc_id for r in out}) == len(out)
+        for leaf in ("s0", "s1"):
+            left = [len(r[1].split()) for r in rows if r[3] == leaf and r[0] not in {o.doc_id for o in out}]
+            assert used[leaf] <= 550 and (not left or min(left) > 550 - used[leaf]), (seed, leaf, used)
+
+
 def test_scarce_sources_are_read_again_and_all_can_be_taken(spark):
     df = spark.createDataFrame(ROWS[:900], SCHEMA)
     everything = mix_sources(df, LEVELS, {}, share=1.0, seed=1)

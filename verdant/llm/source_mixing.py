@@ -4,9 +4,12 @@ The token budget flows down a tree (say domain, then language, then source) by w
 that has fewer tokens than its share gets all it has; what is left over goes to its siblings by
 their weights, and only when they are full as well does it go to the parent's siblings.  Each
 leaf then reads its documents in a seeded random order, epoch after epoch, up to its budget.
+A document that no longer fits is passed over, and later ones that fit take its place.
 
 Only DataFrame functions are used.  No leaf is ordered as a whole: its order is cut into ranges,
 their token sums show which range holds the end of the budget, and only that range is sorted.
+What is left then is filled in the same way from the later documents that are short enough, until
+none is.
 """
 
 from __future__ import annotations
@@ -82,6 +85,45 @@ def share_budget(leaves: DataFrame, levels: list[str], weights: dict[str, float]
     return tree.select(*levels, "tokens", F.floor(F.col("budget") + 1e-6).cast("long").alias("budget"))
 
 
+def _where_full(ordered: DataFrame, names: list[str]) -> DataFrame:
+    """For each leaf whose ``tokens`` exceed its ``rest``: the range of its order where the rest runs
+    out (``_mix_range``), the last place there that still fits (``_mix_last``, NULL if none does), and
+    the tokens left after it (``_mix_left``)."""
+    leaf = Window.partitionBy(*names)
+    ends = (
+        ordered.groupBy(*names, "_range", "rest").agg(F.sum("tokens").alias("tokens"))
+        .withColumn("_until", F.sum("tokens").over(leaf.orderBy("_range")))
+        .where("rest > 0 AND _until > rest AND _until - tokens <= rest")
+        .select(*names, "_range", (F.col("rest") - F.col("_until") + F.col("tokens")).alias("_left"))
+    )
+    fits = F.col("_until") <= F.col("_left")
+    return (
+        ordered.join(ends, [*names, "_range"])
+        .groupBy(*names, "_range", "_left", "_order").agg(F.sum("tokens").alias("tokens"))
+        .withColumn("_until", F.sum("tokens").over(leaf.orderBy("_order")))
+        .groupBy(*names, F.col("_range").alias("_mix_range"), "_left")
+        .agg(F.max(F.when(fits, F.col("_order"))).alias("_mix_last"), F.coalesce(F.max(F.when(fits, F.col("_until"))), F.lit(0)).alias("_used"))
+        .select(*names, "_mix_range", "_mix_last", (F.col("_left") - F.col("_used")).alias("_mix_left"))
+    )
+
+
+def _fill_up(ordered: DataFrame, full: DataFrame, names: list[str]) -> DataFrame | None:
+    """Places (``names``, ``_mix_spot``) of the documents after each leaf's first stop that still fit."""
+    before = (F.col("_range") < F.col("_mix_range")) | ((F.col("_range") == F.col("_mix_range")) & F.coalesce(F.col("_order") <= F.col("_mix_last"), F.lit(False)))
+    later = ordered.groupBy(*names, "_range", "_order").agg(F.sum("tokens").alias("tokens"))
+    taken = None
+    while True:
+        later = later.join(full, names).where(~before & (F.col("tokens") > 0) & (F.col("tokens") <= F.col("_mix_left")))
+        later = stored(later.select(*names, "_range", "_order", "tokens", F.col("_mix_left").alias("rest")), "mix-later")
+        if later.isEmpty():
+            return taken
+        full = stored(_where_full(later, names), "mix-full")
+        # Leaves that are not in ``full`` have room for all that was left.
+        more = later.join(full, names, "left").where(F.col("_mix_range").isNull() | before).select(*names, F.col("_order").alias("_mix_spot"))
+        taken = more if taken is None else taken.union(more)
+        later = later.drop("rest")
+
+
 def mix_sources(
     docs: DataFrame,
     levels: dict[str, str],
@@ -99,11 +141,11 @@ def mix_sources(
     ``levels`` names the tree's levels from the top, each with the SQL expression that gives a row's
     node; ``weights`` maps paths like ``"crawl/en"`` to weights.  The budget is ``total_tokens`` or
     ``share`` of all tokens.  A leaf takes whole documents in the order of the hash of seed, epoch
-    and key while they fit its budget, and never the same document more than ``max_epochs`` times.
+    and key as far as they fit its budget, and never the same document more than ``max_epochs`` times.
 
     NULL in a level counts as the empty name; a NULL key is replaced by the text.  Rows with equal
     keys have equal places in the order and are taken or left together.  Texts without words cost
-    nothing and are taken where the order reaches them.  An empty table gives an empty result.
+    nothing and are taken if they come before the first document that does not fit.  An empty table gives an empty result.
     Columns of ``docs`` may have any name but those starting with ``_mix``.
     """
     names = [f"_mix{i}" for i in range(len(levels))]
@@ -125,29 +167,21 @@ def mix_sources(
 
     order = F.xxhash64(F.lit(seed), F.col("_mix_whole"), F.col("_mix_id"))
     ordered = measured.join(budgets, names).withColumn("_order", order).withColumn("_range", F.shiftright("_order", RANGE_SHIFT))
-    leaf = Window.partitionBy(*names)
-    ends = (
-        ordered.groupBy(*names, "_range", "rest").agg(F.sum("tokens").alias("tokens"))
-        .withColumn("_until", F.sum("tokens").over(leaf.orderBy("_range")))
-        .where("rest > 0 AND _until > rest AND _until - tokens <= rest")
-        .select(*names, "_range", (F.col("rest") - F.col("_until") + F.col("tokens")).alias("_left"))
-    )
-    last = (
-        ordered.join(ends, [*names, "_range"])
-        .groupBy(*names, "_range", "_left", "_order").agg(F.sum("tokens").alias("tokens"))
-        .withColumn("_until", F.sum("tokens").over(leaf.orderBy("_order")))
-        .groupBy(*names, "_range")
-        .agg(F.max(F.when(F.col("_until") <= F.col("_left"), F.col("_order"))).alias("_mix_last"))
-        .withColumnRenamed("_range", "_mix_range")
-    )
+    full = stored(_where_full(ordered, names), "mix-full")
+    more = _fill_up(ordered, full, names)
     # One row per leaf, with its true size known from the stored file, so Spark can choose to broadcast it.
-    picks = stored(budgets.drop("rest").join(last, names, "left"), "mix-picks")
+    picks = stored(budgets.drop("rest").join(full.drop("_mix_left"), names, "left"), "mix-picks")
 
     placed = docs.withColumns({**place, "_mix_id": identity}).join(picks, names)
-    spot = F.xxhash64(F.lit(seed), F.col("_mix_whole"), F.col("_mix_id"))
+    placed = placed.withColumn("_mix_spot", F.xxhash64(F.lit(seed), F.col("_mix_whole"), F.col("_mix_id")))
+    later = F.lit(False)
+    if more is not None:
+        placed = placed.join(stored(more.withColumn("_mix_later", F.lit(True)), "mix-more"), [*names, "_mix_spot"], "left")
+        later = F.col("_mix_later").isNotNull()
+    spot = F.col("_mix_spot")
     part = F.shiftright(spot, RANGE_SHIFT)
     within = (part < F.col("_mix_range")) | ((part == F.col("_mix_range")) & (spot <= F.col("_mix_last")))
-    readings = F.col("_mix_whole") + F.when(within, 1).otherwise(0)
+    readings = F.col("_mix_whole") + F.when(within | later, 1).otherwise(0)
     return (
         placed.withColumn("_mix_readings", readings)
         .where("_mix_readings > 0")
