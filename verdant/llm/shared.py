@@ -35,3 +35,10 @@ def free_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
+
+
+def word_list(text: Column) -> Column:
+    """The words of ``text``: runs of anything but space, tab, newline, vertical tab, form feed and
+    return.  NULL has none."""
+    trimmed = F.btrim(text, F.lit("\x20\t\n\x0b\x0c\r"))
+    return F.when(F.length(trimmed) > 0, F.split(trimmed, r"[\x20\x09-\x0D]+", -1)).otherwise(F.array().cast("array<string>"))
