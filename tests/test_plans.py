@@ -78,17 +78,10 @@ def test_upsert_reads_only_touched_months(spark, sf001):
     path = tempfile.mkdtemp() + "/challenge_logs"
     rows = clean.landed_rows(read_table(spark, sf001, "challenge_logs"), "challenge_logs")
     warehouse.merge_upsert(spark, path, spec, rows)
-    batch = rows.where("created_at >= '2024-06-01' AND created_at < '2024-07-01'")
-    table = spark.read.schema(warehouse.stored_schema(spec)).parquet(warehouse.current_version(spark, path))
-    months = [r[0] for r in warehouse.with_partitions(batch, spec).select("partition_month").distinct().collect()]
-    touched = table.where(table.partition_month.isin(months))
-    plan = _plan(touched)
+    table = warehouse.read_table(spark, path, spec)
+    plan = _plan(table.where("partition_month = DATE '2024-06-01'"))
     assert "PartitionFilters: [isnotnull(partition_month" in plan and "2024-06-01" in plan
-    total = len({f.split("/")[0] for f in storage_files(spark, warehouse.current_version(spark, path))})
-    assert total > 1
-
-
-def storage_files(spark, path):
-    from verdant.sources import storage
-
-    return [f for f in storage.list_files_recursive(spark, path) if f.startswith("partition_month=")]
+    before = set(warehouse.last_commit(spark, path).folders)
+    warehouse.merge_upsert(spark, path, spec, rows.where("created_at >= '2024-06-01' AND created_at < '2024-07-01'"))
+    replaced = before - set(warehouse.last_commit(spark, path).folders)
+    assert len(before) > 1 and {warehouse.partition_part(f) for f in replaced} == {"partition_month=2024-06-01"}

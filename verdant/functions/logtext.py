@@ -61,12 +61,3 @@ def staged_parse(df, payload: str, start: str = LOG_START_MARKER, end: str = LOG
         df = df.withColumnsRenamed({"_extracted": "extracted", "_body": "body"})
     return df.drop("_extracted", "_body", "_trimmed", "_parts")
 
-
-def tokenize(body: Column) -> tuple[Column, Column, Column]:
-    """(user_id, action, argument): trimmed, split on whitespace runs into at most three
-    fields; the argument keeps its inner whitespace; missing fields and an empty body are NULL."""
-    trimmed = F.regexp_replace(body, _TRIM, "")
-    parts = F.split(trimmed, _SPLIT, 3)
-    empty = trimmed == ""
-    user = F.when(empty, F.lit(None).cast("string")).otherwise(F.get(parts, 0))
-    return user, F.get(parts, 1), F.get(parts, 2)

@@ -36,6 +36,19 @@ def utc_text_to_ntz(text: Column) -> Column:
     return text.cast("timestamp_ntz")
 
 
+def notification_time(text: Column) -> Column:
+    """UTC text of a file notification as UTC wall-clock TIMESTAMP_NTZ.
+
+    Some notifications hold microseconds since 1970 written as if they were milliseconds, which gives
+    years far beyond 9999; those are read as the microseconds they are.
+    """
+    written, epoch = utc_text_to_ntz(text), ntz(dt.datetime(1970, 1, 1))
+    millis = F.timestamp_diff("MILLISECOND", epoch, written)
+    seconds = (millis / F.lit(1_000_000)).cast("decimal(18,6)")
+    far = F.year(written) > 9999
+    return F.when(far, epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.when(far, seconds))).otherwise(written)
+
+
 def utc_text_to_local(text: Column, tz: str = LOCAL_TZ) -> Column:
     """UTC text as local wall time, floored to the whole second."""
     return floor_to_second(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_text_to_ntz(text)))
@@ -54,11 +67,6 @@ def instant_to_local(ts: Column, tz: str = LOCAL_TZ) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
-def local_midnight_utc(day: dt.date, tz: str = LOCAL_TZ) -> Column:
-    """The UTC wall-clock NTZ of local midnight starting ``day`` (a folded literal)."""
-    return F.convert_timezone(F.lit(tz), F.lit("UTC"), ntz(dt.datetime.combine(day, dt.time())))
-
-
 def day_start(day: dt.date) -> Column:
     """Midnight starting ``day`` as a TIMESTAMP_NTZ literal."""
     return ntz(dt.datetime.combine(day, dt.time()))

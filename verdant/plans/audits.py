@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.config import LOCAL_TZ, app_table_name
-from verdant.functions.time import utc_text_to_ntz
+from verdant.functions.time import notification_time, utc_text_to_ntz
 from verdant.operators.events import marked_entries
 from verdant.schemas import WAREHOUSE_SPECS
 from verdant.sources.landing import landing_path_parse, read_notifications, route
@@ -53,7 +53,7 @@ def landing_file_audit(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> Da
         target.alias("target_table"),
         "eid",
         "generation",
-        utc_text_to_ntz(F.col("time_created")).alias("created"),
+        notification_time(F.col("time_created")).alias("created"),
     ).where(F.col("target_table").isNotNull())
     agg = rows.groupBy("bucket", "folder_date", "target_table").agg(
         F.count(F.lit(1)).alias("notifications"),

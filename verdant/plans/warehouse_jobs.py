@@ -31,7 +31,6 @@ from verdant.schemas import (
 from verdant.session import scratch_dir
 from verdant.sinks import warehouse
 from verdant.sinks.warehouse import BATCH_DATE_COLUMN
-from verdant.sources import storage
 from verdant.sources.logs import read_log_entries
 from verdant.sources.operational import read_table
 
@@ -57,7 +56,7 @@ def table_path(warehouse_root: str, name: str) -> str:
 # --- facts ---------------------------------------------------------------------------------
 
 
-def refresh_fact(spark: SparkSession, warehouse_root: str, name: str, rows: DataFrame, on_violation: str = "raise") -> str:
+def refresh_fact(spark: SparkSession, warehouse_root: str, name: str, rows: DataFrame, on_violation: str = "raise") -> None:
     """Replace a fact table in full: build the new version apart, check its required columns
     on the written rows, then switch.  A failed build or check leaves the previous table."""
     declared = _FACT_DECLARED[name]
@@ -68,7 +67,7 @@ def refresh_fact(spark: SparkSession, warehouse_root: str, name: str, rows: Data
         rows = enforce_required(rows.observe(dropped, F.count_if(any_null(required)).alias("rows")), required, "drop")
     elif on_violation != "raise":
         raise ValueError("on_violation must be 'raise' or 'drop'")
-    version = warehouse.replace_table(
+    warehouse.replace_table(
         spark,
         table_path(warehouse_root, name),
         FACT_SPECS[name],
@@ -77,7 +76,6 @@ def refresh_fact(spark: SparkSession, warehouse_root: str, name: str, rows: Data
     )
     if on_violation == "drop" and dropped.get["rows"]:
         log.warning("%s: left out %d rows that lack one of %s", name, dropped.get["rows"], ", ".join(required))
-    return version
 
 
 def read_fact(spark: SparkSession, warehouse_root: str, name: str) -> DataFrame:
@@ -134,13 +132,14 @@ def warehouse_day_upsert(spark: SparkSession, root: str, warehouse_root: str, da
     return declared_columns(warehouse.read_table(spark, path, spec), spec)
 
 
-PROGRESS = "_progress"
+HISTORY = "history"  # under this name a table records the last daily batch applied to it
 
 
 def last_applied_day(spark: SparkSession, path: str) -> dt.date | None:
     """Last daily batch a history replay committed, if any."""
-    done = [n for n in storage.list_names(spark, f"{path}/{PROGRESS}") if not n.startswith(".")]
-    return dt.date.fromisoformat(done[-1]) if done else None
+    commit = warehouse.last_commit(spark, path)
+    day = commit.progress.get(HISTORY) if commit else None
+    return dt.date.fromisoformat(day) if day else None
 
 
 def latest_per_key(batches: DataFrame, keys: list[str], order_col: str = "__day") -> DataFrame:
@@ -166,8 +165,8 @@ def apply_daily_batches(
     days_per_commit: int = 31,
 ) -> None:
     """Bootstrap through ``bootstrap_day``, then upsert each later day's landed batch in date
-    order, committing ``days_per_commit`` days at a time and recording the last applied day,
-    so a restart continues after it.
+    order, committing ``days_per_commit`` days at a time.  The last applied day is committed with
+    the rows, so a restart continues after it and repeats nothing.
 
     Within a commit, later days win key by key, which equals applying the days one by one;
     each commit rewrites only the months its days touch.
@@ -176,8 +175,7 @@ def apply_daily_batches(
     warehouse.create_table(spark, path, spec)
     done = last_applied_day(spark, path)
     if done is None:
-        warehouse.merge_upsert(spark, path, spec, landed_rows(changed_through(source, first), table))
-        storage.write_text(spark, f"{path}/{PROGRESS}/{first.isoformat()}", "bootstrap")
+        warehouse.merge_upsert(spark, path, spec, landed_rows(changed_through(source, first), table), {HISTORY: first.isoformat()})
         done = first
     todo = [d for d in days_between(first + dt.timedelta(days=1), last_day) if d > done]
     for i in range(0, len(todo), days_per_commit):
@@ -186,8 +184,7 @@ def apply_daily_batches(
         # days, repeats dropped within each day, then renamed and floored.
         tagged = tag_change_days(source, chunk, column="__day").dropDuplicates()
         batches = normalize_datetimes(rename_id_column(tagged, table))
-        warehouse.merge_upsert(spark, path, spec, latest_per_key(batches, spec.merge_keys))
-        storage.write_text(spark, f"{path}/{PROGRESS}/{chunk[-1].isoformat()}", str(len(chunk)))
+        warehouse.merge_upsert(spark, path, spec, latest_per_key(batches, spec.merge_keys), {HISTORY: chunk[-1].isoformat()})
 
 
 def warehouse_history_load(

@@ -73,6 +73,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def begin_run(spark: SparkSession, folder: str, marker: str) -> int:
     """Record that the files of ``folder`` are about to be written; returns the run's number.
     From now on the folder counts as incomplete until :func:`finish_run`."""
