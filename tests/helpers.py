@@ -26,6 +26,7 @@ TABLES = (
     "challenge_confirmations",
     "app_log_entries",
     "object_events",
+    "vouchers",
 )
 
 

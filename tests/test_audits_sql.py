@@ -1,7 +1,6 @@
 """Landing-file parsing, routing and the audits against their expected-result SQL."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duck
 from verdant.plans import audits
@@ -12,6 +11,7 @@ CASES = {
     "file_table_routing": (landing.run_file_table_routing, landing.FILE_TABLE_ROUTING_SQL),
     "late_log_entries_by_day": (audits.late_log_entries_by_day, audits.LATE_LOG_ENTRIES_BY_DAY_SQL),
     "landing_file_audit": (audits.landing_file_audit, audits.LANDING_FILE_AUDIT_SQL),
+    "missing_landing_days": (audits.missing_landing_days, audits.MISSING_LANDING_DAYS_SQL),
     "entity_change_volume_daily": (audits.entity_change_volume_daily, audits.ENTITY_CHANGE_VOLUME_DAILY_SQL),
     "orphan_reference_counts": (audits.orphan_reference_counts, audits.ORPHAN_REFERENCE_COUNTS_SQL),
 }
@@ -22,14 +22,25 @@ CASES = {
 def test_audit_matches_sql(spark, data_dir, folder, name):
     run, sql = CASES[name]
     root = f"{data_dir}/{folder}"
-    df = run(spark, root)
-    if name == "landing_file_audit":
-        # Creation times in these notifications lie far past the years Python's datetime holds,
-        # so both sides are compared as microseconds since the epoch.
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        df = df.withColumn("first_created", F.timestamp_diff("MICROSECOND", epoch, F.col("first_created")))
-        sql = f"SELECT * REPLACE (epoch_us(first_created) AS first_created) FROM ({sql})"
-    assert_same_rows(df, duck(root), sql)
+    assert_same_rows(run(spark, root), duck(root), sql)
+
+
+def test_missing_days_hand_worked(spark, tmp_path):
+    """users came on the 2nd, 5th (twice, late) and 6th; products only on the 3rd; nothing else ever."""
+    names = ["2024-01-02/users.csv", "2024-01-05/users.csv", "2024-01-05/users.csv", "2024-01-06/users.csv", "2024-01-03/products.csv",
+             "2024-02-31/users.csv", "2024-01-09/unknown.csv", "2023-01-01/a/users.csv"]
+    spark.createDataFrame([(str(i), "b", n) for i, n in enumerate(names)], "event_id string, bucket string, name string").write.parquet(f"{tmp_path}/object_events.parquet")
+    got = {(r.target_table, r.first_missing.day, r.last_missing.day, r.missing_days) for r in audits.missing_landing_days(spark, str(tmp_path)).collect()}
+    assert {g for g in got if g[0] == "users"} == {("users", 3, 4, 2)}
+    assert {g for g in got if g[0] == "products"} == {("products", 2, 2, 1), ("products", 4, 6, 3)}
+    assert len(got) == 3 + 13 and ("admins", 2, 6, 5) in got
+
+
+def test_far_future_creation_times_are_microseconds(spark, tmp_path):
+    row = ("1", "b", "2024-01-02/users.csv", 1, "55976-05-15T17:18:10.000Z")
+    spark.createDataFrame([row], "event_id string, bucket string, name string, generation long, time_created string").write.parquet(f"{tmp_path}/object_events.parquet")
+    (got,) = audits.landing_file_audit(spark, str(tmp_path)).collect()
+    assert str(got.first_created) == "2024-01-03 10:07:16.690000" and got.days_late == 0
 
 
 def test_routing_edge_names(spark):

@@ -1,5 +1,6 @@
 """Daily database and log jobs: profiles against SQL, landed files, reruns and resumes."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.helpers import assert_same_rows, duck, rows_of_spark
 from verdant.plans import db_job, landing_jobs, log_job
 from verdant.schemas import WAREHOUSE_SPECS
+from verdant.sinks import csv
 from verdant.sinks.csv import read_csv_typed
 from verdant.sources import storage
 
@@ -36,7 +38,7 @@ def test_db_daily_run_profile_and_files(spark, data_dir, folder):
 def test_db_bootstrap_run_matches_sql(spark, sf001):
     landing = _fresh()
     assert_same_rows(db_job.db_bootstrap_run(spark, sf001, landing, "2024-06-19"), duck(sf001), db_job.DB_BOOTSTRAP_RUN_SQL)
-    assert storage.exists(spark, f"{landing}/{db_job.BOOTSTRAP_STATE}")
+    assert db_job.saved_runs(spark, landing) == {dt.date(2024, 6, 19): "first"}
 
 
 def test_db_backfill_resumes_without_losing_days(spark, sf001):
@@ -100,3 +102,56 @@ def test_inferred_scan_names_tables_by_stem(spark, sf001):
     assert "shop_transactions" in tables and len(tables) == 10
     types = {(r.table_name, r.column_name): r.inferred_type for r in report.collect()}
     assert types[("transaction_items", "quantity")] in ("int", "bigint")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_scheduled_runs_match_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_same_rows(db_job.run_db_scheduled_runs(spark, root), duck(root), db_job.DB_SCHEDULED_RUNS_SQL)
+
+
+def test_a_failed_first_run_is_repeated_as_a_first_run(spark, monkeypatch):
+    """Hand-worked: one row from before the first run's day, one of it, and one of the day after."""
+    day = [dt.datetime(2024, 6, d, 10) for d in (1, 17, 18)]
+    rows = [("a", day[0], day[0], 1), ("b", day[1], day[1], 2), ("b", day[1], day[1], 2), ("c", day[2], None, 3)]
+    tables = {"things": spark.createDataFrame(rows, "id string, created_at timestamp_ntz, updated_at timestamp_ntz, n int")}
+    landing = _fresh()
+
+    def run(date, **options):
+        return [tuple(r)[1:] for r in db_job.db_scheduled_run(spark, tables, landing, date, **options).collect()]
+
+    with monkeypatch.context() as m:
+        m.setattr(db_job, "write_daily_csv", lambda *a: (_ for _ in ()).throw(OSError("disk full")))
+        with pytest.raises(OSError):
+            run("2024-06-17")
+    assert run("2024-06-17") == [("first", "things", 3, 2)]
+    assert run("2024-06-18") == [("daily", "things", 1, 1)]
+    assert run("2024-06-19") == [("daily", "things", 0, 0)]
+    assert run("2024-06-18", force_first=True) == [("first", "things", 4, 3)]
+    with pytest.raises(FileExistsError):
+        db_job.db_bootstrap_run(spark, tables, landing, "2024-06-20")
+
+
+def test_a_stopped_rerun_keeps_the_files_it_was_to_replace(spark, sf001, monkeypatch):
+    landing = _fresh()
+    landing_jobs.landing_publish(spark, sf001, landing, "2024-06-19")
+    path = f"{landing}/2024-06-19/users.csv"
+    before = storage.list_status(spark, path)
+    assert len([n for n, _, _ in before if n.startswith("part-")]) == 1  # a small table gives one file
+    with monkeypatch.context() as m:
+        m.setattr(csv, "replace_csv", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            landing_jobs.landing_publish(spark, sf001, landing, "2024-06-19")
+    assert storage.list_status(spark, path) == before
+    landing_jobs.landing_publish(spark, sf001, landing, "2024-06-19")
+    assert storage.list_status(spark, path) != before
+
+
+def test_the_log_run_returns_what_it_landed(spark, sf001):
+    landing = _fresh()
+    entries = log_job._entries(spark, sf001)
+    rows = log_job.log_daily_run(spark, entries, landing, "2024-06-19")
+    n = rows.where("event_table = 'transformed_open_product'").count()
+    csv.write_csv(spark.createDataFrame([], "timestamp string, user_id string, product_id string"), f"{landing}/2024-06-19/transformed_open_product.csv")
+    left = log_job.read_landed_events(spark, landing, "2024-06-19")
+    assert n > 0 and left.where("event_table = 'transformed_open_product'").count() == 0

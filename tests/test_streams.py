@@ -5,7 +5,11 @@ import tempfile
 import pytest
 
 from tests.helpers import assert_same_rows, duck, rows_of_spark
-from verdant.schemas import LOG_ENTRY_SCHEMA
+from verdant.plans import db_job, facts
+from verdant.plans.warehouse_jobs import read_fact
+from verdant.schemas import LOG_ENTRY_SCHEMA, OBJECT_EVENT_SCHEMA, WAREHOUSE_SPECS
+from verdant.sinks import warehouse
+from verdant.sources import storage
 from verdant.sources.logs import read_log_entries
 from verdant.streaming import file_arrival, log_stream
 
@@ -58,14 +62,7 @@ def test_streams_survive_restart(spark, sf001):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_load_plan_matches_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
-    from pyspark.sql import functions as F
-
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    got = file_arrival.run_file_arrival_load_plan(spark, root).withColumn(
-        "first_notified", F.timestamp_diff("MICROSECOND", epoch, F.col("first_notified"))
-    )
-    sql = f"SELECT * REPLACE (epoch_us(first_notified) AS first_notified) FROM ({file_arrival.FILE_ARRIVAL_LOAD_PLAN_SQL})"
-    assert_same_rows(got, duck(root), sql)
+    assert_same_rows(file_arrival.run_file_arrival_load_plan(spark, root), duck(root), file_arrival.FILE_ARRIVAL_LOAD_PLAN_SQL)
 
 
 def test_log_stream_continuous_trigger(spark, sf001):
@@ -98,3 +95,59 @@ def test_late_entries_count_in_their_own_hour(spark):
     assert run("c", ["2024-06-10T01:30:00Z"]) == [(8, 3, 1), (10, 1, 1)]
     assert run("d", []) == [(8, 3, 1), (10, 1, 1)]
     assert run("e", ["2024-06-10T01:40:00Z"]) == [(8, 4, 1), (10, 1, 1)]
+
+
+def _notify(spark, folder, part, rows):
+    """Notifications made up for the test: (event id, name, generation, time)."""
+    full = [(e, "storage.object.finalized", "b", name, "text/csv", 1, g, 1, t, t) for e, name, g, t in rows]
+    spark.createDataFrame(full, OBJECT_EVENT_SCHEMA).coalesce(1).write.parquet(f"{folder}/{part}")
+
+
+def test_load_plan_reads_far_future_times_and_counts_once(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="verdant-plan-")
+    far, near = "55976-05-15T17:18:10.000Z", "2024-01-05T00:00:00.250Z"
+
+    def run():
+        stream = file_arrival.read_notification_stream(spark, f"{work}/in/*")
+        file_arrival.start_load_plan(stream, f"{work}/plan", f"{work}/ckpt").awaitTermination()
+        return sorted((r.name, r.generation, str(r.first_notified), r.notifications) for r in file_arrival.read_load_plan(spark, f"{work}/plan").collect())
+
+    _notify(spark, f"{work}/in", "a", [("1", "2024-01-02/users.csv", 7, far), ("1", "2024-01-02/users.csv", 7, far), ("2", "2024-99-02/users.csv", 1, near)])
+    first = ("2024-01-02/users.csv", 7, "2024-01-03 10:07:16.690000", 2)
+    odd_date = ("2024-99-02/users.csv", 1, "2024-01-05 00:00:00.250000", 1)
+    assert run() == [first, odd_date]
+    _notify(spark, f"{work}/in", "b", [("3", "2024-01-02/users.csv", 7, near), ("4", "2024-01-02/users.csv", 8, near)])
+    # The plan is committed, but the stream stops before it notes that: the batch runs again and adds nothing.
+    commit = warehouse.merge_upsert
+
+    def stop_after(*a, **k):
+        commit(*a, **k)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(warehouse, "merge_upsert", stop_after)
+        with pytest.raises(Exception):
+            run()
+    assert run() == [(*first[:3], 3), ("2024-01-02/users.csv", 8, "2024-01-05 00:00:00.250000", 1), odd_date]
+
+
+def test_ingest_refreshes_facts_from_the_loaded_tables(spark, sf001):
+    """A first run and a daily run are landed and notified; the purchase fact equals one built from the warehouse tables."""
+    work = tempfile.mkdtemp(prefix="verdant-arrival-")
+    db_job.db_bootstrap_run(spark, sf001, f"{work}/landing", "2024-06-18")
+    db_job.db_daily_run(spark, sf001, f"{work}/landing", "2024-06-19")
+    for k, day in enumerate(("2024-06-18", "2024-06-19")):
+        files = [n for n in storage.list_names(spark, f"{work}/landing/{day}") if n.endswith(".csv")]
+        _notify(spark, f"{work}/in", day, [(f"{day}{n}", f"{day}/{n}", k, f"{day}T18:00:00.000Z") for n in files])
+        stream = file_arrival.read_notification_stream(spark, f"{work}/in/*")
+        file_arrival.start_file_arrival_ingest(stream, f"{work}/landing", f"{work}/warehouse", f"{work}/ckpt").awaitTermination()
+
+    def loaded(name):
+        spec = WAREHOUSE_SPECS[name]
+        return warehouse.read_table(spark, f"{work}/warehouse/{name}", spec).select(*spec.schema.fieldNames()).withColumnRenamed(f"{name}_id", "id")
+
+    want = duck(sf001).execute("SELECT count(DISTINCT id) FROM shop_transactions WHERE created_at < TIMESTAMP '2024-06-20' OR updated_at < TIMESTAMP '2024-06-20'").fetchall()[0][0]
+    assert loaded("transactions").select("id").distinct().count() == loaded("transactions").count() == want
+    rebuilt = facts.transaction_fact(*map(loaded, ("transactions", "transaction_items", "products", "product_impact_categories")), "drop")
+    fact = rows_of_spark(read_fact(spark, f"{work}/warehouse", "transaction_fact_table"))
+    assert fact == rows_of_spark(rebuilt) and fact

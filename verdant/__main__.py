@@ -23,6 +23,12 @@ def main(argv: list[str] | None = None) -> None:
     db.add_argument("--day", required=True)
     db.add_argument("--bootstrap", action="store_true", help="first run: every row changed up to the end of the day")
 
+    dbs = sub.add_parser("db-scheduled", help="the run of one day as a scheduler starts it: saved state decides between a first run and a daily one")
+    dbs.add_argument("--tables", required=True)
+    dbs.add_argument("--landing", required=True)
+    dbs.add_argument("--day", required=True)
+    dbs.add_argument("--force-first", action="store_true", help="repeat the first run")
+
     dbb = sub.add_parser("db-backfill", help="land a range of days, resuming after a stop")
     dbb.add_argument("--tables", required=True)
     dbb.add_argument("--landing", required=True)
@@ -55,6 +61,10 @@ def main(argv: list[str] | None = None) -> None:
 
         run = db_job.db_bootstrap_run if args.bootstrap else db_job.db_daily_run
         run(spark, args.tables, args.landing, args.day).show(200, truncate=False)
+    elif args.job == "db-scheduled":
+        from verdant.plans import db_job
+
+        db_job.db_scheduled_run(spark, args.tables, args.landing, args.day, args.force_first).show(200, truncate=False)
     elif args.job == "db-backfill":
         from verdant.plans import db_job
 

@@ -49,6 +49,12 @@ def notification_time(text: Column) -> Column:
     return F.when(far, epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.when(far, seconds))).otherwise(written)
 
 
+def notification_time_sql(column: str) -> str:
+    """The same as DuckDB SQL, for expected results."""
+    written = f"CAST(replace(replace({column}, 'T', ' '), 'Z', '') AS TIMESTAMP)"
+    return f"CASE WHEN year({written}) > 9999 THEN make_timestamp(epoch_ms({written})) ELSE {written} END"
+
+
 def utc_text_to_local(text: Column, tz: str = LOCAL_TZ) -> Column:
     """UTC text as local wall time, floored to the whole second."""
     return floor_to_second(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_text_to_ntz(text)))

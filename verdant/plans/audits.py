@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdant.config import LOCAL_TZ, app_table_name
-from verdant.functions.time import notification_time, utc_text_to_ntz
+from verdant.functions.time import notification_time, notification_time_sql, utc_text_to_ntz
 from verdant.operators.events import marked_entries
 from verdant.schemas import WAREHOUSE_SPECS
 from verdant.sources.landing import landing_path_parse, read_notifications, route
@@ -77,6 +77,28 @@ def landing_file_audit(spark: SparkSession, root: str, tz: str = LOCAL_TZ) -> Da
     )
 
 
+def missing_landing_days(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of days on which a table's landing file never arrived, per bucket and warehouse table.
+
+    Days from the bucket's earliest to its latest landing date are checked, for every warehouse table.
+    Each table's arrival dates, framed by the day before the first and the day after the last checked
+    one, are compared with the next: only a jump of more than a day is a gap, so no list of days is made.
+    """
+    target, _, _ = route(F.col("stem"))
+    day = F.col("folder_date").try_cast("date")
+    arrived = landing_path_parse(read_notifications(spark, root)).select("bucket", target.alias("target_table"), day.alias("day"))
+    arrived = arrived.where("target_table IS NOT NULL AND day IS NOT NULL").distinct()
+    frame = arrived.groupBy("bucket").agg(F.date_sub(F.min("day"), 1).alias("before"), F.date_add(F.max("day"), 1).alias("after"))
+    tables = F.explode(F.array(*map(F.lit, WAREHOUSE_SPECS))).alias("target_table")
+    frame = frame.select("*", tables).select("bucket", "target_table", F.explode(F.array("before", "after")).alias("day"))
+    following = F.lead("day").over(Window.partitionBy("bucket", "target_table").orderBy("day"))
+    gaps = arrived.unionByName(frame).withColumn("next", following).where("datediff(next, day) > 1")
+    return gaps.select(
+        "bucket", "target_table", F.date_add("day", 1).alias("first_missing"), F.date_sub("next", 1).alias("last_missing"),
+        (F.datediff("next", "day") - 1).alias("missing_days"),
+    )
+
+
 def entity_change_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per operational table and date: rows created, earlier rows updated, rows changed."""
     parts = []
@@ -158,7 +180,7 @@ LANDING_FILE_AUDIT_SQL = f"""
 WITH p AS (SELECT o.*, regexp_extract(name, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})/', 1) AS folder_date,
                   replace(regexp_extract(name, '/([^/]*)\\.csv$', 1), '-', '_') AS t
            FROM object_events o WHERE regexp_matches(name, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})/([^/]*\\.csv)$')),
-r AS (SELECT p.*, CAST(replace(replace(time_created, 'T', ' '), 'Z', '') AS TIMESTAMP) AS created
+r AS (SELECT p.*, {notification_time_sql("time_created")} AS created
       FROM p WHERE t IN ({", ".join(repr(n) for n in WAREHOUSE_SPECS)})),
 a AS (SELECT bucket, folder_date, t AS target_table, count(*) AS notifications, count(DISTINCT event_id) AS distinct_events,
              count(DISTINCT generation) AS generations, min(created) AS first_created
@@ -168,6 +190,20 @@ SELECT *, CAST(greatest(0, floor(epoch_us(first_created - (CAST(CAST(folder_date
 FROM a
 """
 
+MISSING_LANDING_DAYS_SQL = f"""
+WITH p AS (SELECT bucket, try_cast(regexp_extract(name, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})/', 1) AS DATE) AS d,
+                  replace(regexp_extract(name, '/([^/]*)\\.csv$', 1), '-', '_') AS t
+           FROM object_events WHERE regexp_matches(name, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})/([^/]*\\.csv)$')),
+names AS (SELECT unnest([{", ".join(repr(n) for n in WAREHOUSE_SPECS)}]) AS target_table),
+arrived AS (SELECT DISTINCT bucket, t, d FROM p WHERE d IS NOT NULL AND t IN (SELECT target_table FROM names)),
+checked AS (SELECT bucket, CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM arrived GROUP BY bucket),
+missing AS (SELECT bucket, target_table, d, row_number() OVER (PARTITION BY bucket, target_table ORDER BY d) AS k
+            FROM checked, names
+            WHERE NOT EXISTS (SELECT 1 FROM arrived a WHERE a.bucket = checked.bucket AND a.t = target_table AND a.d = checked.d))
+SELECT bucket, target_table, min(d) AS first_missing, max(d) AS last_missing, CAST(count(*) AS INTEGER) AS missing_days
+FROM missing GROUP BY bucket, target_table, d - CAST(k AS INTEGER)
+"""
+
 ENTITY_CHANGE_VOLUME_DAILY_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{app_table_name(t)}' AS table_name, d AS change_date,
        count(*) FILTER (WHERE c = d) AS created_rows,

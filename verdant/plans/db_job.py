@@ -2,9 +2,9 @@
 profile and clean them, and land them as dated CSV files.
 
 Each (day, table) is one scan with the day predicate pushed into it and one shuffle: rows are
-grouped by all columns with their multiplicity (map-side combining folds repeated rows), kept
-for the write of the distinct rows and for the counts (NULLs per column, extracted rows,
-repeats).  Memory is bounded by one day's changes.  The tables of a day are landed
+grouped by all columns with their multiplicity (map-side combining folds repeated rows) and stored
+beside the landing files, for the write of the distinct rows and for the counts (NULLs per column,
+extracted rows, repeats); a lost executor repeats neither the extract nor the grouping.  The tables of a day are landed
 concurrently and days in date order; a day's profile is stored beside its files and the day is
 marked complete last, so a stopped backfill resumes at the first incomplete day, still reports
 every day, and a rerun of a day replaces its files.
@@ -15,7 +15,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -31,7 +32,8 @@ from verdant.sources.operational import discover_operational_tables, read_table
 
 COMPLETE_MARKER = "_COMPLETE"
 PROFILE_FOLDER = "_profiles"
-BOOTSTRAP_STATE = "_state/bootstrapped"
+FIRST, DAILY = "first", "daily"
+RUN_STATE = "_state/runs"  # one file for each day landed since the first run, that one included
 
 PROFILE_SCHEMA = StructType(
     [
@@ -98,60 +100,47 @@ def land_days(
 ) -> None:
     """Land every table's rows of each of ``days`` under ``<root>/<day>/``.
 
-    Per table, the days' extracts come from one scan: rows are tagged with the days they
-    changed on and grouped by (day, all columns) with their multiplicity, one shuffle in which
-    repeated rows fold on the map side.  The grouped rows are kept for the writes of each day's
-    distinct rows and for the profile, stored beside the files in a date-partitioned table.  A
-    table's days are written by one partitioned write (:func:`verdant.sinks.csv.write_daily_csv`).
-    Days are then marked complete in date order.
+    Per table, the days' extracts come from one scan: rows are tagged with the days they changed on
+    and grouped by (day, all columns) with their multiplicity, one shuffle in which repeated rows
+    fold on the map side.  The grouped rows are stored for the write of the distinct rows and for the
+    profile, kept beside the files in a date-partitioned table.  A table's days are written by one
+    partitioned write (:func:`verdant.sinks.csv.write_daily_csv`).  Days are then marked complete in
+    date order.
     """
     if bootstrap:
         (day,) = days
         tagged = {n: changed_through(df, day).withColumn("landing_date", F.lit(day)) for n, df in tables.items()}
     else:
         tagged = {n: tag_change_days(df, days) for n, df in tables.items()}
-    groups = {
-        n: t.groupBy("landing_date", *[F.col(f"`{c}`") for c in tables[n].columns])
-        .agg(F.count(F.lit(1)).alias(COUNT))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-        for n, t in tagged.items()
-    }
-    run = uuid.uuid4().hex[:12]
-    folders = {d: f"{landing_root.rstrip('/')}/{d.isoformat()}" for d in days}
-    runs = {d: storage.begin_run(spark, folders[d], COMPLETE_MARKER) for d in days}
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-            grid = spark.createDataFrame([(d,) for d in days], "landing_date date")
-
-            def land_table(name: str) -> list:
-                """All days of one table in one write; returns the table's profile rows."""
-                rows = normalize_datetimes(rename_id_column(groups[name].drop(COUNT), name))
-                write_daily_csv(
-                    spark,
-                    rows,
-                    "landing_date",
-                    days,
-                    lambda day: landing_path(landing_root, day, name),
-                    f"{landing_root.rstrip('/')}/_staging-{run}/{app_table_name(name)}",
-                )
-                # A few rows per day and column: the profile, collected to be stored with the others.
-                return _profile_rows(groups[name], tables[name], name, grid).collect()
-
-            done = list(pool.map(land_table, list(tables)))
-        profile = spark.createDataFrame([r for rows in done for r in rows], PROFILE_SCHEMA)
-        (
-            profile.repartition("landing_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("landing_date")
-            .parquet(f"{landing_root.rstrip('/')}/{PROFILE_FOLDER}")
-        )
-    finally:
-        for g in groups.values():
-            g.unpersist()
-        storage.remove_own_folder(spark, f"{landing_root.rstrip('/')}/_staging-{run}")
+    root = landing_root.rstrip("/")
+    staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
+    runs = {d: storage.begin_run(spark, f"{root}/{d.isoformat()}", COMPLETE_MARKER) for d in days}
+    grid = spark.createDataFrame([(d,) for d in days], "landing_date date")
+
+    def land_table(name: str) -> list:
+        """All days of one table; returns its profile rows."""
+        columns = [F.col(f"`{c}`") for c in tables[name].columns]
+        grouped = tagged[name].groupBy("landing_date", *columns).agg(F.count(F.lit(1)).alias(COUNT))
+        grouped.write.parquet(f"{staging}/groups/{name}")
+        groups = spark.read.schema(grouped.schema).parquet(f"{staging}/groups/{name}")
+        rows = normalize_datetimes(rename_id_column(groups.drop(COUNT), name))
+        write_daily_csv(spark, rows, "landing_date", days, lambda day: landing_path(root, day, name), f"{staging}/{name}")
+        # A few rows per day and column: the profile, collected to be stored with the others.
+        return _profile_rows(groups, tables[name], name, grid).collect()
+
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        done = list(pool.map(land_table, list(tables)))
+    storage.remove_own_folder(spark, staging)  # kept after a failure: it may hold the only copy of replaced files
+    profile = spark.createDataFrame([r for rows in done for r in rows], PROFILE_SCHEMA)
+    (
+        profile.repartition("landing_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("landing_date")
+        .parquet(f"{root}/{PROFILE_FOLDER}")
+    )
     for day in days:
-        storage.finish_run(spark, folders[day], COMPLETE_MARKER, runs[day])
+        storage.finish_run(spark, f"{root}/{day.isoformat()}", COMPLETE_MARKER, runs[day])
 
 
 def land_day(spark: SparkSession, tables: dict[str, DataFrame], landing_root: str, day: dt.date, bootstrap=False, workers=8):
@@ -164,6 +153,20 @@ def day_is_complete(spark: SparkSession, landing_root: str, day: dt.date) -> boo
     return storage.is_complete(spark, f"{landing_root.rstrip('/')}/{day.isoformat()}", COMPLETE_MARKER)
 
 
+def saved_runs(spark: SparkSession, landing_root: str) -> dict[dt.date, str]:
+    """Days landed since the first run, with what kind of run landed them: ``first`` or ``daily``."""
+    folder = f"{landing_root.rstrip('/')}/{RUN_STATE}"
+    names = (n.rsplit("-", 1) for n in storage.list_names(spark, folder) if not n.startswith("."))
+    return {dt.date.fromisoformat(day): kind for day, kind in sorted(names)}
+
+
+def _save_runs(spark: SparkSession, landing_root: str, days: list[dt.date], kind: str) -> None:
+    for day in days:
+        path = f"{landing_root.rstrip('/')}/{RUN_STATE}/{day.isoformat()}-{kind}"
+        if not storage.exists(spark, path):
+            storage.write_text(spark, path, kind)
+
+
 def read_profiles(spark: SparkSession, landing_root: str, days: list[dt.date]) -> DataFrame:
     """Stored landing profiles of the given days."""
     profiles = spark.read.schema(PROFILE_SCHEMA).parquet(f"{landing_root.rstrip('/')}/{PROFILE_FOLDER}")
@@ -185,22 +188,22 @@ def db_run(
     ``source`` is a folder of Parquet tables, or the operational tables by name, for example read
     over JDBC.  A first run is refused where one is recorded already, unless ``again``.
 
-    Days are landed ``days_per_pass`` at a time (memory holds that many days of changes).
+    Days are landed ``days_per_pass`` at a time.
     With ``resume`` a day already marked complete is not landed again; its recorded profile
     is returned with the others.
     """
     tables = source if isinstance(source, dict) else {n: read_table(spark, source, n) for n in discover_operational_tables(spark, source)}
     if not tables:
         raise FileNotFoundError(f"no operational tables under {source}")
-    if bootstrap and not again and storage.exists(spark, f"{landing_root.rstrip('/')}/{BOOTSTRAP_STATE}"):
+    had_first = bool(saved_runs(spark, landing_root))
+    if bootstrap and had_first and not again:
         raise FileExistsError(f"{landing_root} had its first run already; later runs are daily ones")
     todo = [d for d in days if not (resume and day_is_complete(spark, landing_root, d))]
     for i in range(0, len(todo), max(1, days_per_pass)):
         land_days(spark, tables, landing_root, todo[i : i + days_per_pass], bootstrap)
-    if bootstrap:
-        state = f"{landing_root.rstrip('/')}/{BOOTSTRAP_STATE}"
-        if not storage.exists(spark, state):
-            storage.write_text(spark, state, days[-1].isoformat())
+    # Saved once all files are complete, so a first run that failed is repeated as one.
+    if bootstrap or had_first:
+        _save_runs(spark, landing_root, days, FIRST if bootstrap else DAILY)
     return read_profiles(spark, landing_root, days)
 
 
@@ -226,6 +229,30 @@ def db_backfill_days(spark: SparkSession, source: str | dict[str, DataFrame], la
     )
 
 
+def db_scheduled_run(
+    spark: SparkSession, source: str | dict[str, DataFrame], landing_root: str, day, force_first: bool = False
+) -> DataFrame:
+    """The run of ``day`` as a scheduler starts it, knowing nothing but the date.
+
+    Where no run is saved for the landing root this is its first run, which lands every row changed
+    before the end of the day; otherwise a daily one.  Every operational table takes part, those
+    kept by hand too.  ``force_first`` repeats a first run.  Returns the rows of each table.
+    """
+    day = as_date(day)
+    first = force_first or not saved_runs(spark, landing_root)
+    tables = source if isinstance(source, dict) else {n: read_table(spark, source, n) for n in discover_operational_tables(spark, source, skip=())}
+    profile = db_run(spark, tables, landing_root, [day], bootstrap=first, again=force_first)
+    return profile.where("position = 1").select(
+        F.col("landing_date").alias("run_date"), F.lit(FIRST if first else DAILY).alias("run_kind"), "table_name", "extracted_rows", "landed_rows"
+    )
+
+
+def run_db_scheduled_runs(spark: SparkSession, root: str, first="2024-06-17", last="2024-06-19") -> DataFrame:
+    """Scheduled runs of a few days in a row, into a fresh landing folder."""
+    landing = scratch_dir(spark, "landing")
+    return reduce(DataFrame.unionByName, [db_scheduled_run(spark, root, landing, day) for day in days_between(first, last)])
+
+
 def run_db_daily_run(spark: SparkSession, root: str, day="2024-06-19") -> DataFrame:
     """Daily database job for ``day`` into a fresh landing folder; returns its profile."""
     return db_daily_run(spark, root, scratch_dir(spark, "landing"), day)
@@ -271,6 +298,23 @@ DB_DAILY_RUN_SQL = _profiles_sql(_day_predicate("2024-06-19"))
 DB_BOOTSTRAP_RUN_SQL = _profiles_sql("created_at < TIMESTAMP '2024-06-20' OR updated_at < TIMESTAMP '2024-06-20'")
 
 
+def _scheduled_sql() -> str:
+    from verdant.plans.db_steps import OPERATIONAL_COLUMNS
+
+    parts = []
+    for day, kind in (("2024-06-17", FIRST), ("2024-06-18", DAILY), ("2024-06-19", DAILY)):
+        rows = "created_at < TIMESTAMP '2024-06-18' OR updated_at < TIMESTAMP '2024-06-18'" if kind == FIRST else _day_predicate(day)
+        parts += [
+            f"SELECT DATE '{day}' AS run_date, '{kind}' AS run_kind, '{app_table_name(t)}' AS table_name, count(*) AS extracted_rows, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t} WHERE {rows})) AS landed_rows FROM {t} WHERE {rows}"
+            for t in (*OPERATIONAL_COLUMNS, "vouchers")
+        ]
+    return "\nUNION ALL\n".join(parts)
+
+
+DB_SCHEDULED_RUNS_SQL = _scheduled_sql()
+
+
 def _backfill_sql(first: str, last: str) -> str:
     from verdant.plans.db_steps import OPERATIONAL_COLUMNS
 

@@ -1,7 +1,7 @@
 """The daily log job: one local day's marked log lines into three landed event tables.
 
 Entries are chosen by their own timestamp (a range pushed into the scan), parsed once per pass
-of days, kept for the three writes (one partitioned write per event table) and landed as
+of days, stored for the three writes (one partitioned write per event table) and landed as
 ``<root>/<day>/<event table>.csv``.  Counts for a range of days come from one aggregation;
 days are marked complete in date order, so a stopped backfill resumes where it stopped.
 """
@@ -11,49 +11,41 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.config import LOCAL_TZ
 from verdant.functions.time import as_date, days_between
-from verdant.operators.events import event_rows, events_of_table, local_day_filter, local_days_filter
-from verdant.schemas import EVENT_TABLES
+from verdant.operators.events import EVENT_ROWS_SCHEMA, event_rows, events_of_table, local_days_filter
+from verdant.schemas import EVENT_TABLES, WAREHOUSE_SPECS
 from verdant.session import scratch_dir
-from verdant.sinks.csv import write_daily_csv
+from verdant.sinks.csv import read_csv_typed, write_daily_csv
 from verdant.sources import storage
 from verdant.sources.logs import read_log_entries
 
 COMPLETE_MARKER = "_LOGS_COMPLETE"
 
 
-def log_daily_events(entries: DataFrame, day, tz: str = LOCAL_TZ) -> DataFrame:
-    """Every kept event of local day ``day`` (event_table, local_date, timestamp, user_id, argument)."""
-    return event_rows(local_day_filter(entries, day, tz), tz)
-
-
 def land_log_days(spark: SparkSession, entries: DataFrame, landing_root: str, days: list[dt.date], tz: str = LOCAL_TZ) -> None:
     """Land the three event files of each of ``days`` (one parse; one partitioned write per
     event table), then mark the days complete in date order."""
     days = sorted(days)
-    chosen = local_days_filter(entries, days[0], days[-1], tz)
-    events = event_rows(chosen, tz).where(F.col("local_date").isin(*days)).persist(StorageLevel.MEMORY_AND_DISK)
-    run = uuid.uuid4().hex[:12]
     root = landing_root.rstrip("/")
+    staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
     runs = {d: storage.begin_run(spark, f"{root}/{d.isoformat()}", COMPLETE_MARKER) for d in days}
-    try:
-        def write_one(table: str) -> None:
-            rows = events_of_table(events, table, keep_date=True)
-            write_daily_csv(
-                spark, rows, "local_date", days, lambda d: f"{root}/{d.isoformat()}/{table}.csv", f"{root}/_staging-{run}/{table}"
-            )
-
-        with ThreadPoolExecutor(max_workers=len(EVENT_TABLES)) as pool:
-            list(pool.map(write_one, EVENT_TABLES))
-    finally:
-        events.unpersist()
-        storage.remove_own_folder(spark, f"{root}/_staging-{run}")
+    chosen = event_rows(local_days_filter(entries, days[0], days[-1], tz), tz).where(F.col("local_date").isin(*days))
+    chosen.write.partitionBy("event_table").parquet(f"{staging}/events")
+    events = spark.read.schema(EVENT_ROWS_SCHEMA).parquet(f"{staging}/events")
+
+    def write_one(table: str) -> None:
+        rows = events_of_table(events, table, keep_date=True)
+        write_daily_csv(spark, rows, "local_date", days, lambda d: f"{root}/{d.isoformat()}/{table}.csv", f"{staging}/{table}")
+
+    with ThreadPoolExecutor(max_workers=len(EVENT_TABLES)) as pool:
+        list(pool.map(write_one, EVENT_TABLES))
+    storage.remove_own_folder(spark, staging)  # kept after a failure: it may hold the only copy of replaced files
     for day in days:
         storage.finish_run(spark, f"{root}/{day.isoformat()}", COMPLETE_MARKER, runs[day])
 
@@ -63,10 +55,20 @@ def land_log_day(spark: SparkSession, entries: DataFrame, landing_root: str, day
     land_log_days(spark, entries, landing_root, [as_date(day)], tz)
 
 
+def read_landed_events(spark: SparkSession, landing_root: str, day) -> DataFrame:
+    """One day's landed event files as rows (event_table, local_date, timestamp, user_id, argument)."""
+    day = as_date(day)
+    parts = []
+    for table in EVENT_TABLES:
+        rows = read_csv_typed(spark, f"{landing_root.rstrip('/')}/{day.isoformat()}/{table}.csv", WAREHOUSE_SPECS[table].schema)
+        parts.append(rows.toDF("timestamp", "user_id", "argument").select(F.lit(table).alias("event_table"), F.lit(day).alias("local_date"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def log_daily_run(spark: SparkSession, entries: DataFrame, landing_root: str, day, tz: str = LOCAL_TZ) -> DataFrame:
-    """Land one local day's three event files and return that day's event rows."""
+    """Land one local day's three event files and return their rows, read back from the files."""
     land_log_day(spark, entries, landing_root, day, tz)
-    return log_daily_events(entries, day, tz)
+    return read_landed_events(spark, landing_root, day)
 
 
 def event_counts(entries: DataFrame, days: list[dt.date], tz: str = LOCAL_TZ) -> DataFrame:
