@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from verdant.llm.shared import read_table, stored
 from verdant.session import scratch_dir
@@ -97,10 +98,14 @@ class TextEncoder:
     A byte-level tokenizer never joins what stands before a space to what stands behind it, unless
     there is more white space on both sides.  So texts are cut at spaces and each distinct piece is
     encoded once; texts with such runs of white space, and those of other kinds of tokenizers, are
-    encoded whole.
+    encoded whole.  It never joins letters or digits to marks either, so commas, full stops and line
+    ends behind words are pieces of their own, unless other marks or white space stand beside them.
     """
 
     _RUNS = re.compile(r"\s (?:\s|\Z)")
+    _JOINED = re.compile(r"[,.](?:(?<![^\W_][,.])[ \n]|\n\s)")
+    # What stands for a mark in a cut text; \1 opens a piece that has no space before it.
+    _MARKS = ((", ", " \2 ", ","), (".\n", " \4 \1", ".\n"), (". ", " \3 ", "."))
 
     def __init__(self, tokenizer_json: str, id_type: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -110,11 +115,13 @@ class TextEncoder:
         self._by_piece = (
             about.get("normalizer") is None and split.get("type") == "ByteLevel"
             and split.get("use_regex", True) and not split.get("add_prefix_space")
-            and not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"] for t in about.get("added_tokens", []))
+            and not any(re.search(r"\s", t["content"]) or t["content"].isalpha() or t["lstrip"] or t["rstrip"] or t["single_word"] for t in about.get("added_tokens", []))
         )
-        line_end = self._tokenizer.encode("\n", add_special_tokens=False).ids
-        self._line_end = line_end[0] if len(line_end) == 1 else None
-        self._pieces: dict[str, bytes] = {}
+        # The characters that stand for bytes in the vocabulary, learned from texts that hold every byte.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        samples = [chr(c) for c in (*range(0x800), *range(0x800, 0xD800, 0x400), 0xE000, *range(0x10000, 0x110000, 0x10000))]
+        self._spelled = {byte: char for c in samples for byte, char in zip(c.encode(), spell(c)[0][0])}
+        self._pieces = dict(zip("\2\4\3", self._encode([mark for _, _, mark in self._MARKS])))
 
     def __reduce__(self):
         return TextEncoder, (self._json, self._type)
@@ -126,28 +133,30 @@ class TextEncoder:
         return out
 
     def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of new pieces.  Those without white space are encoded many to a text, a
-        line each, which takes half the time; the ids of the line ends tell them apart."""
-        texts = [p[1:] if p[:1] == "\0" else " " + p for p in pieces]
-        lines = [i for i, p in enumerate(pieces) if len(p.split()) == 1 and p[-1] != "\0" and not p[-1].isspace() and not p[0].isspace()] if self._line_end is not None else []
-        for at in range(0, len(lines), 1000):
-            group = lines[at : at + 1000]
-            ids = np.frombuffer(self._encode(["\n".join(texts[i] for i in group) + "\n"])[0], self._type)
-            ends = np.flatnonzero(ids == self._line_end).tolist()
-            for i, start, end in zip(group, [-1, *ends], ends):
-                self._pieces[pieces[i]] = ids[start + 1 : end].tobytes()
-        alone = sorted(set(range(len(pieces))).difference(lines))
-        self._pieces.update(zip([pieces[i] for i in alone], self._encode([texts[i] for i in alone])))
+        """Remember the ids of new pieces.  Those of letters alone are one word each for the tokenizer, so
+        its model encodes them without the search for words, which takes most of the time."""
+        words = [p for p in pieces if p.isalpha()]
+        ids, ends, tokenize = [], [0], self._tokenizer.model.tokenize
+        for word in words:
+            spelled = (" " + word).encode().decode("latin-1").translate(self._spelled)
+            ids += [token.id for token in tokenize(spelled)]
+            ends.append(len(ids))
+        data, width = np.array(ids, self._type).tobytes(), np.dtype(self._type).itemsize
+        self._pieces.update((w, data[a * width : b * width]) for w, a, b in zip(words, ends, ends[1:]))
+        others = [p for p in pieces if not p.isalpha()]
+        self._pieces.update(zip(others, self._encode([p[1:] if p[:1] == "\1" else " " + p for p in others])))
+
+    def _cut(self, text: str) -> list[str] | None:
+        """The text's pieces, or None if it must be encoded whole."""
+        if not self._by_piece or self._RUNS.search(text) or any(map(text.__contains__, "\1\2\3\4")):
+            return None
+        if not self._JOINED.search(text):
+            for mark, cut, _ in self._MARKS:
+                text = text.replace(mark, cut)
+        return ("\1" + text).split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut: list[list[str] | None] = []
-        for t in texts:
-            if self._by_piece and "\0" not in t and not self._RUNS.search(t):
-                pieces = t.split(" ")
-                pieces[0] = "\0" + pieces[0]  # the only one without a space before it
-                cut.append(pieces)
-            else:
-                cut.append(None)
+        cut = [self._cut(t) for t in texts]
         new = list(set().union(*filter(None, cut)).difference(self._pieces))
         self._learn(new)
         ids_of = self._pieces.__getitem__
