@@ -57,3 +57,10 @@ def test_removed_text_matches_plain_search(spark, monkeypatch, block_bytes):
 
 def test_no_documents(spark):
     assert R.remove_repeated_text(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_whole_copies_go_entirely_but_for_the_smallest_key(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    rows = [(k, text) for k in range(300, 0, -1)] + [(1, text), (None, text), (0, "x" * 49), (-1, "x" * 49)]
+    got = sorted(((*r[:4], bytes(r[4])) for r in R.remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
+    assert got == plain(rows) and sum(r[4] == text.encode() for r in got) == 2

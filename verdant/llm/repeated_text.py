@@ -13,7 +13,8 @@ chooses the sample, which needs a third as many positions.)
    before its sample is then placed by those few bytes and the sample's rank, however long the tie.
 4. What was found is cut out of the documents.
 
-Documents are handled in blocks of bounded size.  A text that many documents share counts once for
+Documents whose whole text a smaller key has too are told by their digests first: all of it goes, and
+they need no search.  The others are handled in blocks of bounded size.  A text that many documents share counts once for
 each block, so no task ever holds all its copies.
 """
 
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from verdant.llm.shared import read_table
+from verdant.llm.shared import read_table, stored
 from verdant.llm.wordhash import powers, slices, text_bytes
 
 LENGTH = 50
@@ -77,9 +78,12 @@ def _identity(text, offset: int) -> int:
 
 
 class _Block:
-    """The documents of one block in a fixed order, and the runs of strings that share a sample."""
+    """The documents of one block in a fixed order, less those listed as copies, and the runs of
+    strings that share a sample."""
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, copies: pa.Table):
+        if len(copies):
+            table = table.filter(pa.array(~np.isin(table["row"].to_numpy(), copies["name"].to_numpy())))
         keys = table["key"].to_numpy(zero_copy_only=False)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
@@ -116,9 +120,15 @@ class _Block:
                     yield _identity(self.data[f : l + LENGTH].data, o), int(name[k]), int(text[k]), f, l, o
 
 
-def _names(table: pa.Table) -> pa.Table:
+def _apart(table: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """What was found for a block, and its copies."""
+    copy = table["copy"].to_numpy(zero_copy_only=False)
+    return table.filter(pa.array(~copy)), table.filter(pa.array(copy))
+
+
+def _names(table: pa.Table, copies: pa.Table) -> pa.Table:
     """Each name of the block once, with 2 if several documents have it."""
-    runs = list(_Block(table).runs())
+    runs = list(_Block(table, copies).runs())
     name = np.concatenate([r[0] for r in runs]) if runs else np.zeros(0, np.int64)
     text = np.concatenate([r[1] for r in runs]) if runs else np.zeros(0, np.int64)
     order = np.argsort(name, kind="stable")  # documents stay in order within a name
@@ -136,7 +146,8 @@ _SPAN_TYPE = "bucket int, block int, shared boolean, key long, offset int, text
 def _repeated_spans(buckets: int):
     def collect(table: pa.Table, repeated: pa.Table) -> pa.Table:
         """The text around each sample with a repeated name; equal ones once, with their smallest key."""
-        block, found = _Block(table), {}
+        repeated, copies = _apart(repeated)
+        block, found = _Block(table, copies), {}
         if len(table) and len(repeated):
             for identity, name, text, first, last, offset in block.spans(repeated["name"].to_numpy()):
                 key = int(block.keys[text])
@@ -211,7 +222,8 @@ CUT_TYPE = "key long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 def _cut(keep_text: bool):
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
-        block = _Block(table)
+        found, copies = _apart(found)
+        block = _Block(table, copies)
         strings = dict(zip(found["identity"].to_pylist(), found["found"].to_pylist())) if len(found) else {}
         owner: dict[int, int] = {}
         removed: dict[int, list[list[int]]] = {}
@@ -243,12 +255,25 @@ def _cut(keep_text: bool):
                 at = b
             text = b"".join([*kept, block.data[at:end].tobytes()])
             rows.append((key, end - begin, end - begin - len(text), len(removed.get(i, ())), text if keep_text else hashlib.sha256(text).digest()))
+        whole = table.filter(pa.array(np.isin(table["row"].to_numpy(), copies["name"].to_numpy())))
+        for key, text in zip(whole["key"].to_pylist(), whole["text"]):
+            size = len(text.as_buffer())
+            rows.append((key, size, size, 1, b"" if keep_text else hashlib.sha256(b"").digest()))
         columns = list(zip(*rows)) or [()] * 5
         return pa.table({n: pa.array(c, pa.binary() if n == "kept" else pa.int64()) for n, c in zip(("key", "n_bytes", "n_removed", "n_spans", "kept"), columns)})
 
     return cut
 
 
+def _whole_copies(placed: DataFrame) -> DataFrame:
+    """Rows whose whole text a smaller key has too, as block and ``name`` (the row's hash)."""
+    digests = placed.where(F.octet_length("text") >= LENGTH).select("key", "row", "block", F.unhex(F.sha2("text", 256)).alias("digest"))
+    # Written, so that Spark joins them by their measured size.
+    least = stored(digests.groupBy("digest").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most"), "repeated-digests")
+    later = digests.join(least, "digest").where("key > least")
+    return stored(later.select("block", F.col("row").alias("name"), F.lit(True).alias("copy")), "whole-copies")
+
+
 def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text", keep_text: bool = True) -> DataFrame:
     """One row for each row of ``docs``: ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
     stretches) and ``kept``, the UTF-8 bytes that remain, or their SHA-256 digest without ``keep_text``.
@@ -259,17 +284,20 @@ def remove_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    hashed = F.pmod(F.xxhash64(key, text), F.lit(blocks)).cast("int")
+    row = F.xxhash64(key, text)
     placed = docs.select(
-        F.coalesce(F.col(key).cast("long"), F.lit(int(LAST_KEY))).alias("key"), F.col(text).alias("text"), hashed.alias("block")
-    ).repartition("block")
-    by_block = placed.groupBy("block")
-
-    names = by_block.applyInArrow(_names, "name long, block int, times int")
-    repeated = names.withColumn("times", F.sum("times").over(Window.partitionBy("name"))).where("times > 1").select("block", "name")
-    spans = by_block.cogroup(repeated.groupBy("block")).applyInArrow(_repeated_spans(blocks), _SPAN_TYPE)
-    found = spans.groupBy("bucket").applyInArrow(_sort, "block int, name long, identity long, found long")
-    cut = by_block.cogroup(found.groupBy("block")).applyInArrow(_cut(keep_text), CUT_TYPE)
+        F.coalesce(F.col(key).cast("long"), F.lit(int(LAST_KEY))).alias("key"), F.col(text).alias("text"), row.alias("row"),
+        F.pmod(row, F.lit(blocks)).cast("int").alias("block"),
+    )
+    copies = _whole_copies(placed)
+    by_block = placed.repartition("block").groupBy("block")
+
+    names = by_block.cogroup(copies.groupBy("block")).applyInArrow(_names, "name long, block int, times int")
+    repeated = names.withColumn("times", F.sum("times").over(Window.partitionBy("name"))).where("times > 1").select("block", "name", F.lit(False).alias("copy"))
+    spans = by_block.cogroup(repeated.unionByName(copies).groupBy("block")).applyInArrow(_repeated_spans(blocks), _SPAN_TYPE)
+    found = spans.groupBy("bucket").applyInArrow(_sort, "block int, name long, identity long, found long").withColumn("copy", F.lit(False))
+    told = found.unionByName(copies, allowMissingColumns=True)
+    cut = by_block.cogroup(told.groupBy("block")).applyInArrow(_cut(keep_text), CUT_TYPE)
     return cut.select(F.when(F.col("key") != int(LAST_KEY), F.col("key")).alias(key), "n_bytes", "n_removed", "n_spans", "kept")
 
 
