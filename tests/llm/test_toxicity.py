@@ -1,10 +1,13 @@
 """The clause grammar on made-up sentences, and a learned model on held-out texts made for the test."""
 
 import random
+import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from verdant.llm.toxicity import PATTERNS, ClauseReader, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from verdant.llm.toxicity import PATTERNS, TOXIC_FROM, ClauseReader, ToxicityModel, drop_toxic, fit_toxicity, matched_clauses, score_toxicity
 
 
 def patterns(text):
@@ -24,6 +27,45 @@ def test_clauses():
     assert patterns("") == patterns(None) == patterns("a calm day") == {}
 
 
+def plain_clauses(symbols):
+    """The same patterns by searches in each clause: g stands for a governed insult."""
+    told = re.sub("(R[^EBQ]*Q)([^QB]*)", lambda m: m[1] + m[2].replace("I", "g").replace("T", ""), symbols[::-1])[::-1]
+    found = Counter()
+    for clause in re.split("[EB]", told):
+        ruled = re.search("[NR]", clause)
+        at = ruled.start() if ruled else len(clause)
+        clause = re.sub("[NRQ]", "", clause[:at] + clause[at:].replace("I", "g").replace("T", ""))
+        found["governed"] += clause.count("g")
+        found["threat"] += len(re.findall("T[IgT]*Y", clause))
+        for i, symbol in enumerate(clause):
+            if symbol == "I":
+                found["aimed insult" if re.search("(YJ*|T)$", re.sub("[Ig]", "", clause[:i])) else "insult"] += 1
+    return +found
+
+
+def test_grammar_matches_searches_in_clauses():
+    rnd = random.Random(8)
+    for _ in range(20000):
+        symbols = "".join(rnd.choices("ITYNRJQEB", [5, 3, 4, 1, 1, 2, 2, 1, 1], k=rnd.randint(0, 14)))
+        assert Counter(matched_clauses(list(symbols))) == plain_clauses(symbols), symbols
+
+
+@pytest.mark.parametrize("text,toxic", [
+    # Sentences made up for the test.
+    ("The word idiot has a long history.", False),
+    ("What a stupid film.", False),
+    ("I will kill the process and call you.", False),
+    ('"You are an idiot," she said.', False),
+    ("“He is scum. You are a moron!” he wrote.", False),
+    ('"You idiot!" That was all.', True),
+    ("You are stupid and worthless.", True),
+    ("I will kill you.", True),
+])
+def test_default_weights_judge_clauses(spark, text, toxic):
+    score = score_toxicity(spark.createDataFrame([(text,)], "text string"), ToxicityModel()).first().score
+    assert (score >= TOXIC_FROM) == toxic, score
+
+
 def made_corpus():
     """Clean and toxic texts in an invented language, the latter with words of two invented stems."""
     rnd = random.Random(6)

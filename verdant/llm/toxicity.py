@@ -1,12 +1,15 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
-Words become symbols: insult, threat, target, negation, reported speech, end of clause.  Two
-transducers read the symbols.  One marks the insults and threats that a negation or a reporting
-verb of the same clause governs; the other tells those aimed at someone from the rest.  They are
-composed into one machine, whose outputs are matched clause patterns, each with a weight.
-
-Insults are a short seed list plus word stems learned from labelled documents; the weights come
-from the same documents.  A text's labels, language, source and id play no part in its score.
+Words become symbols: insult, threat, target, negation, reported speech, joining word, quotation
+mark, end of clause.  Three transducers read the symbols.  The first reads backwards and marks what
+stands in a quotation with a reporting verb behind it.  The second marks the insults and threats
+that a negation or a reporting verb before them governs; the third tells those aimed at someone
+from the rest.  The last two are composed into one machine, whose outputs are matched clause
+patterns, each with a weight.
+
+With the default weights an insult counts as toxic only where a clause aims it at someone.  Labelled
+documents teach more insults, as word stems, and their own weights: where labels mark texts whose
+insults are aimed at nobody, such clauses weigh more.  A text's labels, language, source and id play no part in its score.
 """
 
 from __future__ import annotations
@@ -23,7 +26,8 @@ from pyspark.sql import functions as F
 
 from verdant.llm.shared import free_name, read_table, stored
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, END = "ITYNRE"
+INSULT, THREAT, TARGET, NEGATION, REPORT, JOIN, QUOTE, END, BREAK = "ITYNRJQEB"
+TOLD_INSULT, TOLD_THREAT = "it"  # inside a quotation that a reporting verb follows
 
 # Words of each symbol (English, German, French, Spanish); "*" stands for any ending.
 SEED_WORDS = {
@@ -31,16 +35,25 @@ SEED_WORDS = {
     THREAT: ("kill", "murder", "strangle", "stab", "beat up", "hurt", "umbringen", "töten", "tuer", "matar", "matarte"),
     TARGET: ("you", "your", "you're", "u", "they", "them", "he", "she", "him", "her", "du", "dich", "dir", "ihr", "euch", "tu", "toi", "vous", "ellos", "ustedes"),
     NEGATION: ("not", "never", "isn't", "aren't", "don't", "nicht", "kein", "keine", "niemals", "jamais", "nunca"),
-    REPORT: ("said", "says", "called", "wrote", "claimed", "quoted", "reportedly", "sagte", "schrieb", "disait", "dijo"),
+    REPORT: ("said", "says", "called", "wrote", "claimed", "quoted", "reportedly", "the word", "the term", "sagte", "schrieb", "das wort", "disait", "dit-il", "dit-elle", "le mot", "dijo", "la palabra"),
+    JOIN: ("and", "but", "then", "while", "und", "aber", "et", "mais", "pero"),
 }
+MARKS = {QUOTE: "[\"“”„«»]", END: "[.!?;:](?![\"“”«»])", BREAK: "\n"}
 
 PLAIN, GOVERNED = "plain", "governed"  # GOVERNED: negated or only reported
 
+# Read from the end: state, symbol -> next state, symbol in its place.  What is not listed stays as it is.
+TOLD = {
+    ("open", REPORT): ("verb", REPORT), ("verb", QUOTE): ("told", QUOTE), ("verb", END): ("open", END), ("verb", BREAK): ("open", BREAK),
+    ("told", INSULT): ("told", TOLD_INSULT), ("told", THREAT): ("told", TOLD_THREAT), ("told", QUOTE): ("open", QUOTE), ("told", BREAK): ("open", BREAK),
+}
 # State, symbol -> next state, output.  What is not listed keeps the state and gives no output.
 SCOPE = {
     ("open", INSULT): ("open", (INSULT, PLAIN)), ("open", THREAT): ("open", (THREAT, PLAIN)), ("open", TARGET): ("open", (TARGET, PLAIN)),
     ("open", NEGATION): ("ruled", None), ("open", REPORT): ("ruled", None), ("open", END): ("open", (END, PLAIN)),
+    ("open", TOLD_INSULT): ("open", (INSULT, GOVERNED)), ("open", TOLD_THREAT): ("open", (THREAT, GOVERNED)), ("open", JOIN): ("open", (JOIN, PLAIN)),
     ("ruled", INSULT): ("ruled", (INSULT, GOVERNED)), ("ruled", THREAT): ("ruled", (THREAT, GOVERNED)), ("ruled", TARGET): ("ruled", (TARGET, PLAIN)),
+    ("ruled", TOLD_INSULT): ("ruled", (INSULT, GOVERNED)), ("ruled", TOLD_THREAT): ("ruled", (THREAT, GOVERNED)), ("ruled", JOIN): ("ruled", (JOIN, PLAIN)),
     ("ruled", END): ("open", (END, PLAIN)),
 }
 AIM = {
@@ -48,14 +61,14 @@ AIM = {
     ("nobody", (TARGET, PLAIN)): ("someone", None),
     ("nobody", (THREAT, PLAIN)): ("threat", None),
     ("threat", (TARGET, PLAIN)): ("someone", "threat"), ("threat", (INSULT, PLAIN)): ("threat", "aimed insult"), ("threat", (INSULT, GOVERNED)): ("threat", "governed"),
-    ("threat", (END, PLAIN)): ("nobody", None),
+    ("threat", (END, PLAIN)): ("nobody", None), ("threat", (JOIN, PLAIN)): ("nobody", None),
     ("someone", (INSULT, PLAIN)): ("someone", "aimed insult"), ("someone", (INSULT, GOVERNED)): ("someone", "governed"),
     ("someone", (THREAT, PLAIN)): ("threat", None), ("someone", (END, PLAIN)): ("nobody", None),
 }
 PATTERNS = ("insult", "aimed insult", "threat", "governed")
 # Two features for each pattern: whether it occurs, and the logarithm of how often.  The first
 # pattern counts every insult, so the weights of aimed and governed ones come on top of it.
-DEFAULT_WEIGHTS = (-3.0, *(4.0, 0.5), *(0.5, 0.2), *(4.0, 0.5), *(-2.0, -0.3))
+DEFAULT_WEIGHTS = (-3.0, *(2.0, 0.3), *(3.0, 0.3), *(5.0, 0.5), *(-2.0, -0.3))
 
 
 def compose(first: dict, second: dict, start: tuple[str, str]) -> dict:
@@ -80,6 +93,20 @@ START = ("open", "nobody")
 CLAUSES = compose(SCOPE, AIM, START)
 
 
+def matched_clauses(symbols: list[str]) -> list[str]:
+    """The patterns that the grammar finds in ``symbols``, in order."""
+    state, told = "open", []
+    for symbol in reversed(symbols):
+        state, symbol = TOLD.get((state, symbol), (state, symbol))
+        told.append(symbol)
+    state, found = START, []
+    for symbol in reversed(told):
+        state, out = CLAUSES.get((state, END if symbol == BREAK else symbol), (state, None))
+        if out:
+            found.append(out)
+    return found
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Learned insult stems, and the weights: intercept, then the features of ``PATTERNS``."""
@@ -102,17 +129,14 @@ class ClauseReader:
         groups = {**SEED_WORDS, INSULT: SEED_WORDS[INSULT] + tuple(s + "*" for s in stems)}
         # Texts without an insult or threat have no pattern; finding that out needs this search only.
         self._loaded = re.compile(rf"\b(?:{_any_of(groups[INSULT] + groups[THREAT])})\b")
-        self._symbols = re.compile(r"\b(?:" + "|".join(f"(?P<{s}>{_any_of(w)})" for s, w in groups.items()) + rf")\b|(?P<{END}>[.!?;:\n])")
+        self._symbols = re.compile(r"\b(?:" + "|".join(f"(?P<{s}>{_any_of(w)})" for s, w in groups.items()) + r")\b|" + "|".join(f"(?P<{s}>{m})" for s, m in MARKS.items()))
 
     def counts(self, text: str | None) -> list[int]:
         found = dict.fromkeys(PATTERNS, 0)
         text = (text or "").lower()
         if self._loaded.search(text):
-            state = START
-            for match in self._symbols.finditer(text):
-                state, out = CLAUSES[state, match.lastgroup]
-                if out:
-                    found[out] += 1
+            for pattern in matched_clauses([m.lastgroup for m in self._symbols.finditer(text)]):
+                found[pattern] += 1
         return list(found.values())
 
 
