@@ -6,12 +6,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from verdant.llm.source_mixing import mix_sources, share_budget, word_count
+from verdant.llm.source_mixing import SHORT_BY, mix_sources, share_budget, word_count
 
 
-def plain_budget(tokens, weights, total, epochs):
+def plain_budget(tokens, weights, total, epochs, caps={}):
     """Budget of each leaf path: fill shares, hand what is left to siblings, top down."""
-    room = {p: t * epochs * all(weights.get("/".join(p[: i + 1]), 1.0) > 0 for i in range(len(p))) for p, t in tokens.items()}
+    room = {p: caps.get(p, t * epochs) * all(weights.get("/".join(p[: i + 1]), 1.0) > 0 for i in range(len(p))) for p, t in tokens.items()}
 
     def split(prefix, budget, leaves):
         if len(prefix) == len(next(iter(leaves))):
@@ -53,38 +53,58 @@ SCHEMA = "doc_id long, text string, lang string, source string, tokens int"
 LEVELS = {"lang": "lang", "source": "source"}
 
 
-def test_prefix_fills_each_leaf_and_keeps_columns(spark):
+def plain_choice(spark, rows, weights, total, seed, epochs=1):
+    """(doc_id, text) of the chosen readings, by a walk through each leaf's order."""
+    cost = lambda r: len((r[1] or "").split())
+    df = spark.createDataFrame([(i, r[0], r[1]) for i, r in enumerate(rows)], "i int, doc_id long, text string")
+    identity = "CASE WHEN doc_id IS NULL THEN xxhash64(text) ELSE xxhash64(doc_id) END"
+    order = [{r.i: r.o for r in df.selectExpr("i", f"xxhash64({seed}, {e}, {identity}) AS o").collect()} for e in range(epochs)]
+    leaves = defaultdict(list)
+    for i, r in enumerate(rows):
+        leaves[r[2] or "", r[3] or ""].append(i)
+    have = {leaf: sum(cost(rows[i]) for i in ids) for leaf, ids in leaves.items()}
+
+    def walk(leaf, budget):
+        whole = int(budget // have[leaf]) if have[leaf] else 0
+        chosen, used = list(leaves[leaf]) * whole, whole * have[leaf]
+        if used < budget:
+            places = defaultdict(list)
+            for i in leaves[leaf]:
+                places[order[whole][i]].append(i)
+            for _, ids in sorted(places.items()):
+                size = sum(cost(rows[i]) for i in ids)
+                if used + size > budget and used + size - budget >= budget - used:
+                    break
+                chosen += ids
+                used += size
+                if used > budget:
+                    break
+        return chosen, used
+
+    budgets = {leaf: int(b + 1e-6) for leaf, b in plain_budget(have, weights, total, epochs).items()}
+    caps = {leaf: used if used < b * (1 - SHORT_BY) else None for leaf, b in budgets.items() for used in [walk(leaf, b)[1]]}
+    budgets = plain_budget(have, weights, total, epochs, {leaf: c for leaf, c in caps.items() if c is not None})
+    return Counter((rows[i][0], rows[i][1]) for leaf, b in budgets.items() for i in walk(leaf, int(b + 1e-6))[0])
+
+
+@pytest.mark.parametrize("weights,total,seed,epochs", [({"a": 1.0, "b": 1.0}, 9000, 3, 1), ({"a/s1": 4.0}, 5000, 4, 1), ({"b": 100.0}, 20000, 5, 2), ({}, 40, 6, 1)])
+def test_a_plain_walk_chooses_the_same_documents(spark, weights, total, seed, epochs):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    out = mix_sources(df, LEVELS, {"a": 1.0, "b": 1.0}, total_tokens=9000, seed=3)
+    out = mix_sources(df, LEVELS, weights, total_tokens=total, seed=seed, max_epochs=epochs)
     assert out.columns == [*df.columns, "_epoch"]
-    got = [tuple(r)[:-1] for r in out.collect()]
-    assert not Counter(got) - Counter(ROWS)
-    used = defaultdict(int)
-    for r in got:
-        used[r[2] or "", r[3] or ""] += len((r[1] or "").split())
-    have = defaultdict(int)
-    for r in ROWS:
-        have[r[2] or "", r[3] or ""] += len((r[1] or "").split())
-    budget = plain_budget(dict(have), {"a": 1.0, "b": 1.0}, 9000, 1)
-    for leaf, b in budget.items():
-        # The prefix ends at the first document that no longer fits.
-        longest = 30000 if leaf == ("b", "s9") else 36 * 2
-        assert used[leaf] <= b + 1 and used[leaf] > b - longest - 1, (leaf, used[leaf], b)
-    again = mix_sources(df, LEVELS, {"a": 1.0, "b": 1.0}, total_tokens=9000, seed=3)
-    assert Counter(map(tuple, again.drop("_epoch").collect())) == Counter(got)
-
-
-def test_long_documents_do_not_shut_out_later_ones(spark):
-    rows = [(i, "w " * (400 if i % 4 == 0 else 1 + i % 9), "a", f"s{i // 4 % 2}", 1) for i in range(200)]
-    for seed in range(2):
-        out = mix_sources(spark.createDataFrame(rows, SCHEMA), LEVELS, {}, total_tokens=1100, seed=seed).collect()
-        used = Counter()
-        for r in out:
-            used[r.source] += len(r.text.split())
-        assert len({r.doc_id for r in out}) == len(out)
-        for leaf in ("s0", "s1"):
-            left = [len(r[1].split()) for r in rows if r[3] == leaf and r[0] not in {o.doc_id for o in out}]
-            assert used[leaf] <= 550 and (not left or min(left) > 550 - used[leaf]), (seed, leaf, used)
+    assert Counter((r.doc_id, r.text) for r in out.collect()) == plain_choice(spark, ROWS, weights, total, seed, epochs)
+
+
+def test_what_a_long_document_leaves_goes_to_other_sources(spark):
+    rows = [(i, "w " * (3 if i % 2 else 5), "a", "s0", 1) for i in range(1000)] + [(5000, "w " * 30000, "a", "s1", 1)]
+    out = mix_sources(spark.createDataFrame(rows, SCHEMA), LEVELS, {}, total_tokens=3000, seed=1).collect()
+    assert {r.source for r in out} == {"s0"} and abs(sum(len(r.text.split()) for r in out) - 3000) <= 3
+
+
+def test_clashing_names(spark):
+    df = spark.createDataFrame([(i, "w " * 5, "a", i, 7) for i in range(20)], "doc_id long, text string, _mix0 string, _mix_whole long, _epoch int")
+    out = mix_sources(df, {"lang": "_mix0"}, {}, share=0.5)
+    assert out.columns == df.columns and out.where("_epoch = 0 AND _mix_whole = doc_id AND _mix0 = 'a'").count() == 10
 
 
 def test_scarce_sources_are_read_again_and_all_can_be_taken(spark):

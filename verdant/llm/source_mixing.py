@@ -3,13 +3,12 @@
 The token budget flows down a tree (say domain, then language, then source) by weight.  A node
 that has fewer tokens than its share gets all it has; what is left over goes to its siblings by
 their weights, and only when they are full as well does it go to the parent's siblings.  Each
-leaf then reads its documents in a seeded random order, epoch after epoch, up to its budget.
-A document that no longer fits is passed over, and later ones that fit take its place.
+leaf then reads its documents in a seeded random order, epoch after epoch, up to the end of the
+document that comes closest to its budget.  Where a long document makes a leaf stop well short of
+it, the remainder is handed to the other leaves in the same way as any shortage, siblings first.
 
 Only DataFrame functions are used.  No leaf is ordered as a whole: its order is cut into ranges,
 their token sums show which range holds the end of the budget, and only that range is sorted.
-What is left then is filled in the same way from the later documents that are short enough, until
-none is.
 """
 
 from __future__ import annotations
@@ -18,11 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from verdant.llm.shared import read_table, stored
+from verdant.llm.shared import free_name, read_table, stored
 
 # Ranges of a leaf's order: the top bits of a signed 64-bit hash.
 RANGE_SHIFT = 52
 
+# A leaf that misses more than this share of its budget hands the remainder on.
+SHORT_BY = 0.01
+
 # Production mix: the tree's levels, with weights by path (1 where a path is not listed).
 CORPUS_LEVELS = {
     "domain": "CASE WHEN source = 'src0' THEN 'crawl' ELSE 'curated' END",
@@ -43,8 +45,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def share_budget(leaves: DataFrame, levels: list[str], weights: dict[str, float], total: Column, max_epochs: int) -> DataFrame:
-    """``leaves`` (one row each, with ``tokens``) plus ``budget``, the tokens the leaf may use."""
+def share_budget(leaves: DataFrame, levels: list[str], weights: dict[str, float], total: Column, max_epochs: int, room: Column | None = None) -> DataFrame:
+    """``leaves`` (one row each, with ``tokens``) plus ``budget``, the tokens the leaf may use: at most
+    ``room``, or all its tokens ``max_epochs`` times."""
+    room = F.col("tokens") * max_epochs if room is None else room
     table = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)) if weights else None
 
     def weight(depth: int) -> Column:
@@ -55,7 +59,7 @@ def share_budget(leaves: DataFrame, levels: list[str], weights: dict[str, float]
     allowed = F.lit(True)
     for depth in range(len(levels)):
         allowed &= weight(depth) > 0
-    tree = leaves.withColumn("_room", F.when(allowed, F.col("tokens") * max_epochs).otherwise(0).cast("double"))
+    tree = leaves.withColumn("_room", F.when(allowed, room).otherwise(0).cast("double"))
     everything = Window.partitionBy(F.lit(0))
     tree = tree.withColumn("budget", F.least(total.cast("double"), F.sum("_room").over(everything)))
     for depth in range(len(levels)):
@@ -85,45 +89,49 @@ def share_budget(leaves: DataFrame, levels: list[str], weights: dict[str, float]
     return tree.select(*levels, "tokens", F.floor(F.col("budget") + 1e-6).cast("long").alias("budget"))
 
 
-def _where_full(ordered: DataFrame, names: list[str]) -> DataFrame:
-    """For each leaf whose ``tokens`` exceed its ``rest``: the range of its order where the rest runs
-    out (``_mix_range``), the last place there that still fits (``_mix_last``, NULL if none does), and
-    the tokens left after it (``_mix_left``)."""
-    leaf = Window.partitionBy(*names)
+def _readings(leaves: DataFrame, levels: list[str]) -> DataFrame:
+    """``leaves`` with how often each is read whole (``whole``) and the budget left after that (``rest``)."""
+    whole = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.when(F.col("tokens") > 0, F.col("tokens")))).otherwise(0)
+    return leaves.select(*levels, "tokens", "budget", whole.cast("int").alias("whole")).withColumn("rest", F.col("budget") - F.col("whole") * F.col("tokens"))
+
+
+def _place(seed: int, whole: Column, identity: Column) -> Column:
+    """A document's place in its leaf's order during the reading after ``whole`` complete ones."""
+    return F.xxhash64(F.lit(seed), whole, identity)
+
+
+def _prefix_ends(measured: DataFrame, readings: DataFrame, levels: list[str], seed: int) -> DataFrame:
+    """``readings`` with the last place of each leaf's order that it takes in its last reading (``last``,
+    NULL if it takes none) and the tokens up to there (``taken``)."""
+    leaf = Window.partitionBy(*levels)
+    ordered = (
+        measured.join(readings.select(*levels, "whole", "rest"), levels)
+        .withColumn("order", _place(seed, F.col("whole"), F.col("identity")))
+        .withColumn("range", F.shiftright("order", RANGE_SHIFT))
+    )
+    ranges = (
+        ordered.groupBy(*levels, "range", "rest").agg(F.sum("tokens").alias("tokens"))
+        .withColumn("before", F.sum("tokens").over(leaf.orderBy("range")) - F.col("tokens"))
+        .where("rest > 0 AND before <= rest AND before + tokens > rest")
+        .select(*levels, "range", "before")
+    )
     ends = (
-        ordered.groupBy(*names, "_range", "rest").agg(F.sum("tokens").alias("tokens"))
-        .withColumn("_until", F.sum("tokens").over(leaf.orderBy("_range")))
-        .where("rest > 0 AND _until > rest AND _until - tokens <= rest")
-        .select(*names, "_range", (F.col("rest") - F.col("_until") + F.col("tokens")).alias("_left"))
+        ordered.join(ranges, [*levels, "range"])
+        .groupBy(*levels, "range", "before", "rest", "order").agg(F.sum("tokens").alias("tokens"))
+        .withColumn("until", F.col("before") + F.sum("tokens").over(leaf.orderBy("order")))
+        # All that fit, and the first that doesn't if the budget is nearer to its end than to its start.
+        .where((F.col("until") <= F.col("rest")) | ((F.col("until") - F.col("tokens") <= F.col("rest")) & (2 * F.col("rest") > 2 * F.col("until") - F.col("tokens"))))
+        .groupBy(*levels).agg(F.max("order").alias("last"), F.max("until").alias("taken"))
     )
-    fits = F.col("_until") <= F.col("_left")
+    # Where nothing of the range itself is taken, the prefix ends with the range before it.
+    edge = F.when(F.col("range") > -1 << (63 - RANGE_SHIFT), F.shiftleft("range", RANGE_SHIFT) - 1)
+    before = ranges.select(*levels, edge.alias("edge"), "before")
     return (
-        ordered.join(ends, [*names, "_range"])
-        .groupBy(*names, "_range", "_left", "_order").agg(F.sum("tokens").alias("tokens"))
-        .withColumn("_until", F.sum("tokens").over(leaf.orderBy("_order")))
-        .groupBy(*names, F.col("_range").alias("_mix_range"), "_left")
-        .agg(F.max(F.when(fits, F.col("_order"))).alias("_mix_last"), F.coalesce(F.max(F.when(fits, F.col("_until"))), F.lit(0)).alias("_used"))
-        .select(*names, "_mix_range", "_mix_last", (F.col("_left") - F.col("_used")).alias("_mix_left"))
+        readings.join(before, levels, "left").join(ends, levels, "left")
+        .select(*readings.columns, F.coalesce("last", "edge").alias("last"), F.coalesce("taken", "before", F.lit(0)).alias("taken"))
     )
 
 
-def _fill_up(ordered: DataFrame, full: DataFrame, names: list[str]) -> DataFrame | None:
-    """Places (``names``, ``_mix_spot``) of the documents after each leaf's first stop that still fit."""
-    before = (F.col("_range") < F.col("_mix_range")) | ((F.col("_range") == F.col("_mix_range")) & F.coalesce(F.col("_order") <= F.col("_mix_last"), F.lit(False)))
-    later = ordered.groupBy(*names, "_range", "_order").agg(F.sum("tokens").alias("tokens"))
-    taken = None
-    while True:
-        later = later.join(full, names).where(~before & (F.col("tokens") > 0) & (F.col("tokens") <= F.col("_mix_left")))
-        later = stored(later.select(*names, "_range", "_order", "tokens", F.col("_mix_left").alias("rest")), "mix-later")
-        if later.isEmpty():
-            return taken
-        full = stored(_where_full(later, names), "mix-full")
-        # Leaves that are not in ``full`` have room for all that was left.
-        more = later.join(full, names, "left").where(F.col("_mix_range").isNull() | before).select(*names, F.col("_order").alias("_mix_spot"))
-        taken = more if taken is None else taken.union(more)
-        later = later.drop("rest")
-
-
 def mix_sources(
     docs: DataFrame,
     levels: dict[str, str],
@@ -140,53 +148,43 @@ def mix_sources(
 
     ``levels`` names the tree's levels from the top, each with the SQL expression that gives a row's
     node; ``weights`` maps paths like ``"crawl/en"`` to weights.  The budget is ``total_tokens`` or
-    ``share`` of all tokens.  A leaf takes whole documents in the order of the hash of seed, epoch
-    and key as far as they fit its budget, and never the same document more than ``max_epochs`` times.
+    ``share`` of all tokens; ``tokens`` counts a row's tokens (default: its words).  A leaf takes whole
+    documents in the order of the hash of seed, reading and key, without leaving any out, and ends with
+    the one that brings it closest to its budget.  No document is taken more than ``max_epochs`` times.
 
     NULL in a level counts as the empty name; a NULL key is replaced by the text.  Rows with equal
     keys have equal places in the order and are taken or left together.  Texts without words cost
-    nothing and are taken if they come before the first document that does not fit.  An empty table gives an empty result.
-    Columns of ``docs`` may have any name but those starting with ``_mix``.
+    nothing and are taken where the order reaches them.  An empty table gives an empty result.
+    Columns of ``docs`` may have any name; one named ``_epoch`` is replaced.
     """
-    names = [f"_mix{i}" for i in range(len(levels))]
+    names = [free_name(docs, f"_mix{i}") for i in range(len(levels))]
     place = {n: F.coalesce(F.expr(e).cast("string"), F.lit("")) for n, e in zip(names, levels.values())}
     identity = F.when(F.col(key).isNull(), F.xxhash64(F.col(text))).otherwise(F.xxhash64(F.col(key)))
     cost = (tokens if tokens is not None else word_count(F.col(text))).cast("long")
-    measured = stored(docs.select(*(e.alias(n) for n, e in place.items()), identity.alias("_mix_id"), cost.alias("tokens")), "mix-measured")
+    measured = stored(docs.select(*(e.alias(n) for n, e in place.items()), identity.alias("identity"), cost.alias("tokens")), "mix-measured")
 
     leaves = measured.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     total = F.lit(total_tokens) if total_tokens is not None else F.sum("tokens").over(Window.partitionBy(F.lit(0))) * share
-    leaves = leaves.withColumn("_total", total.cast("double"))
-    budgets = share_budget(leaves, names, weights, F.col("_total"), max_epochs)
-    whole = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.when(F.col("tokens") > 0, F.col("tokens")))).otherwise(0)
-    budgets = stored(
-        budgets.withColumn("_mix_whole", whole.cast("int"))
-        .select(*names, "_mix_whole", (F.col("budget") - F.col("_mix_whole") * F.col("tokens")).alias("rest")),
-        "mix-budgets",
-    )
+    leaves = stored(leaves.withColumn("total", total.cast("double")), "mix-leaves")
+    readings = stored(_readings(share_budget(leaves, names, weights, F.col("total"), max_epochs), names), "mix-readings")
+    ends = stored(_prefix_ends(measured, readings, names, seed), "mix-ends")
+    # Leaves that stopped well short have room for no more than they took; the others share what that leaves.
+    used = F.col("whole") * F.col("tokens") + F.col("taken")
+    short = ends.where(used < F.col("budget") * (1 - SHORT_BY)).select(*names, used.alias("used"))
+    room = F.coalesce("used", F.col("tokens") * max_epochs)
+    again = share_budget(leaves.join(short, names, "left"), names, weights, F.col("total"), max_epochs, room)
+    ends = _prefix_ends(measured, stored(_readings(again, names), "mix-readings"), names, seed)
 
-    order = F.xxhash64(F.lit(seed), F.col("_mix_whole"), F.col("_mix_id"))
-    ordered = measured.join(budgets, names).withColumn("_order", order).withColumn("_range", F.shiftright("_order", RANGE_SHIFT))
-    full = stored(_where_full(ordered, names), "mix-full")
-    more = _fill_up(ordered, full, names)
     # One row per leaf, with its true size known from the stored file, so Spark can choose to broadcast it.
-    picks = stored(budgets.drop("rest").join(full.drop("_mix_left"), names, "left"), "mix-picks")
-
-    placed = docs.withColumns({**place, "_mix_id": identity}).join(picks, names)
-    placed = placed.withColumn("_mix_spot", F.xxhash64(F.lit(seed), F.col("_mix_whole"), F.col("_mix_id")))
-    later = F.lit(False)
-    if more is not None:
-        placed = placed.join(stored(more.withColumn("_mix_later", F.lit(True)), "mix-more"), [*names, "_mix_spot"], "left")
-        later = F.col("_mix_later").isNotNull()
-    spot = F.col("_mix_spot")
-    part = F.shiftright(spot, RANGE_SHIFT)
-    within = (part < F.col("_mix_range")) | ((part == F.col("_mix_range")) & (spot <= F.col("_mix_last")))
-    readings = F.col("_mix_whole") + F.when(within | later, 1).otherwise(0)
+    whole, last, times = (free_name(docs, c) for c in ("_mix_whole", "_mix_last", "_mix_times"))
+    picks = stored(ends.select(*names, F.col("whole").alias(whole), F.col("last").alias(last)), "mix-picks")
+    within = F.coalesce(_place(seed, F.col(whole), identity) <= F.col(last), F.lit(False))
     return (
-        placed.withColumn("_mix_readings", readings)
-        .where("_mix_readings > 0")
-        .withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("_mix_readings") - 1)))
-        .select(*(F.col(f"`{c}`") for c in docs.columns), "_epoch")
+        docs.withColumns(place).join(picks, names)
+        .withColumn(times, F.col(whole) + within.cast("int"))
+        .where(F.col(times) > 0)
+        .withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col(times) - 1)))
+        .select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() != "_epoch"), "_epoch")
     )
 
 
