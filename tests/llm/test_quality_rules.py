@@ -54,3 +54,8 @@ def test_each_rule_rejects_and_plain_prose_passes(spark):
         assert out[name].failed_rules == [name] and not out[name].kept
     assert apply_rules(df.limit(0)).count() == 0
     assert len(set(STOP_WORDS)) == len(STOP_WORDS)
+
+
+def test_clashing_names_stay(spark):
+    df = spark.createDataFrame([("a b c", 1, "x", 2.0)], "text string, _words int, _lines string, _windows double")
+    assert apply_rules(df).select("_words", "_lines", "_windows", "n_words").first() == (1, "x", 2.0, 3)

@@ -86,3 +86,8 @@ def test_long_chain_and_empty_input(spark):
     assert {r.root for r in S.connected_components(chain).collect()} == {0}
     none = spark.createDataFrame([], "doc_id long, text string")
     assert S.near_duplicates(none).count() == 0 and S.drop_near_duplicates(none).count() == 0
+
+
+def test_clashing_names_stay(spark):
+    df = spark.createDataFrame([(1, "a b c", "x"), (2, "a b c", "y")], "doc_id long, text string, _row string")
+    assert [tuple(r) for r in S.drop_near_duplicates(df).collect()] == [(1, "a b c", "x")]

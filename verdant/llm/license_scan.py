@@ -2,7 +2,8 @@
 
 A template is the wording of a license or of its notice.  ``[...]`` encloses words that may be left
 out, ``{2-5}`` stands for two to five words of any kind; all other words are mandatory and must
-match exactly.  Each template becomes an automaton over words, so line breaks, punctuation and
+match exactly, so a license text with a condition put in or changed is not taken for the license.
+Each template becomes an automaton over words, so line breaks, punctuation and
 letter case do not matter.
 """
 
@@ -24,24 +25,48 @@ BASE_PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Label and wording of license notices and texts.
+# Label and wording of license notices and of whole license texts.
 TEMPLATES = (
     ("apache-2.0", "licensed under the apache license version 2 0 [the license]"),
-    ("mit", "[released] [licensed] under the mit license"),
+    ("apache-2.0", "apache license version 2 0 january 2004"),
+    ("mit", "licensed under the mit license"),
+    ("mit", "released under the mit license"),
+    ("mit", "distributed under the mit license"),
+    ("mit", "available under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of {1-6} and associated documentation files "
             "[the software] to deal in the {1-3} without restriction including without limitation the rights to use copy modify merge "
             "publish distribute sublicense and or sell copies of the {1-3} and to permit persons to whom the {1-3} is furnished to do so "
-            "subject to the following conditions"),
+            "subject to the following conditions the above copyright notice and this permission notice [including the next paragraph] "
+            "shall be included in all copies or substantial portions of the {1-3} the {1-3} is provided as is without warranty of any kind "
+            "express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and "
+            "noninfringement in no event shall {1-12} be liable for any claim damages or other liability whether in an action of contract "
+            "tort or otherwise arising from out of or in connection with the {1-3} or the use or other dealings in the {1-3}"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
-            "provided that the above copyright notice and this permission notice appear in all copies"),
+            "provided that the above copyright notice and this permission notice appear in all copies the software is provided as is and "
+            "{1-12} disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness "
+            "in no event shall {1-12} be liable for any special direct indirect or consequential damages or any damages whatsoever "
+            "resulting from loss of use data or profits whether in an action of contract negligence or other tortious action arising out "
+            "of or in connection with the use or performance of this software"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
-            "conditions are met"),
+            "conditions are met [1] redistributions of source code must retain the above copyright notice this list of conditions and the "
+            "following disclaimer [2] redistributions in binary form must reproduce the above copyright notice this list of conditions and "
+            "the following disclaimer in the documentation and or other materials provided with the distribution [[3] neither the name of "
+            "{1-12} nor the names of its contributors may be used to endorse or promote products derived from this software without "
+            "specific prior written permission] this software is provided by {1-12} as is and any express or implied warranties including "
+            "but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event "
+            "shall {1-12} be liable for any direct indirect incidental special exemplary or consequential damages including but not limited "
+            "to procurement of substitute goods or services loss of use data or profits or business interruption however caused and on any "
+            "theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of "
+            "the use of this software even if advised of the possibility of such damage"),
     ("gpl", "licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version {1-2}"),
     ("cc-by-nc", "licensed under [a] cc by nc [sa] [nd] [{1-2}]"),
     ("cc-by-nc", "creative commons attribution noncommercial [sharealike] [noderivatives] [{1-2}]"),
     ("cc-by-sa", "licensed under [a] cc by sa [{1-2}]"),
 )
 
+# A notice behind one of these words says the opposite ("t" ends "isn't").
+DENIALS = {"not", "never", "t"}
+
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _MARKUP = re.compile(r"\[|\]|\{(\d+)-(\d+)\}|[^\s\[\]{}]+")
@@ -128,6 +153,8 @@ class LicenseScanner:
                     if phrase[0] == word and tuple(words[i : i + len(phrase)]) == phrase:
                         places.append(i)
                         base.add(label)
+                if i and words[i - 1] in DENIALS:
+                    continue
                 for label, automaton in self._starts.get(word, ()):
                     if label not in found and automaton.matches(words, i):
                         found.add(label)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm.shared import lower_ascii, read_table
+from verdant.llm.shared import free_name, lower_ascii, read_table
 
 SPACES = "\x20\t\n\x0b\x0c\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -75,27 +75,28 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
     """
     body = F.coalesce(F.col(text), F.lit(""))
     trimmed = F.btrim(body, F.lit(SPACES))
+    words, lines, windows = (free_name(df, c) for c in ("_words", "_lines", "_windows"))
     # Each array is a column of its own, so that later columns read it instead of computing it again.
     df = df.withColumns({
-        "_words": F.when(F.length(trimmed) > 0, F.split(trimmed, SPACE_RUN, -1)).otherwise(F.array().cast("array<string>")),
-        "_lines": F.filter(F.split(body, "\n", -1), lambda line: F.length(F.btrim(line, F.lit(SPACES))) > 0),
+        words: F.when(F.length(trimmed) > 0, F.split(trimmed, SPACE_RUN, -1)).otherwise(F.array().cast("array<string>")),
+        lines: F.filter(F.split(body, "\n", -1), lambda line: F.length(F.btrim(line, F.lit(SPACES))) > 0),
     })
     df = df.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "_windows": F.when(
-            F.size("_words") > WINDOW,
-            F.transform(F.sequence(F.lit(1), F.size("_words") - (WINDOW - 1)), lambda i: F.xxhash64(F.slice("_words", i, WINDOW))),
+        "n_words": F.size(words).cast("long"),
+        windows: F.when(
+            F.size(words) > WINDOW,
+            F.transform(F.sequence(F.lit(1), F.size(words) - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(words, i, WINDOW))),
         ),
     })
     stop = F.array(*map(F.lit, STOP_WORDS))
     return df.withColumns({
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "word_chars": F.length(F.array_join(words, "")).cast("long"),
         "n_symbols": F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long"),
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), _covered(F.col("_windows"))).otherwise(0).cast("long"),
+        "n_lines": F.size(lines).cast("long"),
+        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+        "n_repeat_words": F.when(F.size(F.array_distinct(windows)) < F.size(windows), _covered(F.col(windows))).otherwise(0).cast("long"),
         "n_stop_words": F.regexp_count(lower_ascii(body), F.lit(r"(?<![^\x20\x09-\x0D])(?:" + "|".join(STOP_WORDS) + r")(?![^\x20\x09-\x0D.,;:!?])")).cast("long"),
-    }).drop("_words", "_lines", "_windows")
+    }).drop(words, lines, windows)
 
 
 def apply_rules(df: DataFrame, rules: tuple[Rule, ...] = QUALITY_RULES, text: str = "text") -> DataFrame:

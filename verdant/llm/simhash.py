@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm.shared import read_table, stored
+from verdant.llm.shared import free_name, read_table, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -171,9 +171,10 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, that with the smallest key (NULL last)."""
     groups = near_duplicates(docs, key, text, **settings)
-    kept = groups.groupBy("root").agg(F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("row_hash").alias("_row"))).alias("kept"))
-    hashed = docs.withColumn("_row", F.xxhash64(key, text))
-    return hashed.join(kept.select("kept._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    row = free_name(docs, "_row")
+    kept = groups.groupBy("root").agg(F.min(F.struct(F.col(key).isNull(), F.col(key), F.col("row_hash").alias(row))).alias("kept"))
+    hashed = docs.withColumn(row, F.xxhash64(key, text))
+    return hashed.join(kept.select(f"kept.{row}"), row, "left_semi").dropDuplicates([row]).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
