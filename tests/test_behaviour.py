@@ -6,7 +6,9 @@ from collections import defaultdict
 
 import pytest
 
+from verdant.operators.events import event_rows
 from verdant.plans import behaviour, reports
+from verdant.sources.logs import read_log_entries
 
 OPEN, SEARCH = behaviour.OPEN_PRODUCT_TABLE, behaviour.SEARCH_TABLE
 
@@ -71,3 +73,24 @@ def test_baskets_and_vouchers(spark):
     spark.createDataFrame(rows, "id string, voucher_id string, user_id string, created_at timestamp_ntz, status string, total double").write.parquet(f"{root}/shop_transactions.parquet")
     reasons = [(r.transaction_id, r.code, r.reason) for r in behaviour.invalid_voucher_redemptions(spark, root).orderBy("transaction_id").collect()]
     assert reasons == [("t2", "A", "expired"), ("t3", "B", "deleted"), ("t4", None, "unknown"), ("t7", "A", "not created")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unanswered_keywords_match_plain_python(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    events = event_rows(read_log_entries(spark, f"{root}/search_log_entries.parquet")).collect()
+    searches, times, answered = defaultdict(list), defaultdict(set), set()
+    for e in events:
+        if e.event_table == SEARCH:
+            searches[e.argument].append(e.user_id)
+            times[e.user_id, e.timestamp].add(e.argument)
+    by_user = defaultdict(list)
+    for user, time in times:
+        by_user[user].append(time)
+    for e in events:
+        earlier = [t for t in by_user[e.user_id] if t <= e.timestamp] if e.event_table == OPEN and e.user_id is not None else []
+        if earlier and e.timestamp - max(earlier) <= dt.timedelta(hours=1):
+            answered |= times[e.user_id, max(earlier)]
+    want = {(k, len(users), len(set(users) - {None})) for k, users in searches.items() if k not in answered}
+    got = behaviour.keyword_without_result(spark, root).collect()
+    assert want and answered and {tuple(r) for r in got} == want and len(got) == len(want)

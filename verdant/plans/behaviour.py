@@ -117,3 +117,29 @@ def product_affinity(spark: SparkSession, root: str) -> DataFrame:
     a, b = alone.toDF("product_a", "baskets_a"), alone.toDF("product_b", "baskets_b")
     lift = F.col("baskets_both") * F.lit(float(total)) / (F.col("baskets_a") * F.col("baskets_b"))
     return pairs.join(a, "product_a").join(b, "product_b").select("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def keyword_without_result(spark: SparkSession, root: str, within_seconds: int = 3600) -> DataFrame:
+    """Keywords after which nobody ever opened a product: gaps in the shop's range.
+
+    A product open answers the user's latest search before it, if that was at most ``within_seconds``
+    earlier.  Each user's events are read backwards in slots of that length, so that one very active
+    user is spread over many tasks.
+    """
+    e = event_rows(read_log_entries(spark, f"{root}/search_log_entries.parquet"))
+    e = e.where(F.col("event_table").isin(SEARCH_TABLE, OPEN_PRODUCT_TABLE)).withColumn("s", _seconds("timestamp"))
+    search, slot = F.col("event_table") == SEARCH_TABLE, F.floor(F.col("s") / within_seconds)
+    # Each slot also sees the next one's events.
+    spread = e.select("user_id", "argument", "s", search.alias("search"), F.posexplode(F.array(slot, slot - 1)).alias("ahead", "slot"))
+    backwards = Window.partitionBy("user_id", "slot").orderBy(-F.col("s"))
+    until = lambda end: backwards.rangeBetween(Window.unboundedPreceding, end)
+    seen = spread.withColumns({
+        "next_open": F.min(F.when(~F.col("search"), F.col("s"))).over(until(Window.currentRow)),
+        "next_search": F.min(F.when(F.col("search"), F.col("s"))).over(until(-1)),
+    })
+    soon = (F.col("next_open") - F.col("s") <= within_seconds) & (F.col("next_search").isNull() | (F.col("next_open") < F.col("next_search")))
+    answered = F.col("user_id").isNotNull() & F.coalesce(soon, F.lit(False))
+    per_user = seen.where("search AND ahead = 0").groupBy(F.col("argument").alias("keyword"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(answered).alias("answered"))
+    keywords = per_user.groupBy("keyword").agg(F.sum("n").alias("searches"), F.count("user_id").alias("users"), F.max("answered").alias("answered"))
+    return keywords.where("NOT answered").drop("answered")
