@@ -65,6 +65,15 @@ def test_load_plan_matches_sql(spark, data_dir, folder):
     assert_same_rows(file_arrival.run_file_arrival_load_plan(spark, root), duck(root), file_arrival.FILE_ARRIVAL_LOAD_PLAN_SQL)
 
 
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    """A table of many part files streams like the same table in one file."""
+    for table in ("object_events", "app_log_entries"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for run in (file_arrival.run_file_arrival_load_plan, log_stream.run_log_stream_ingest, log_stream.run_hourly_event_counts_stream):
+        want = rows_of_spark(run(spark, sf001))
+        assert rows_of_spark(run(spark, str(tmp_path))) == want and want
+
+
 def test_log_stream_continuous_trigger(spark, sf001):
     work = tempfile.mkdtemp(prefix="verdant-stream-")
     stream = log_stream.read_log_stream(spark, sf001, "app_log_entries.parquet")

@@ -22,6 +22,7 @@ from verdant.operators.events import EVENT_COLUMNS, event_rows
 from verdant.schemas import LOG_ENTRY_SCHEMA, ddl
 from verdant.session import scratch_dir
 from verdant.sources import storage
+from verdant.sources.operational import stream_path
 
 EVENT_SINK_SCHEMA = ddl("timestamp TIMESTAMP_NTZ, user_id STRING, argument STRING, event_table STRING, local_date DATE")
 
@@ -117,7 +118,7 @@ def run_log_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the log table into fresh event tables; their rows afterwards."""
     work = scratch_dir(spark, "log-stream")
     q = start_log_stream_ingest(
-        read_log_stream(spark, root, "app_log_entries.parquet"), f"{work}/events", f"{work}/checkpoint"
+        read_log_stream(spark, stream_path(root, "app_log_entries")), f"{work}/events", f"{work}/checkpoint"
     )
     q.awaitTermination()
     return read_log_event_tables(spark, f"{work}/events")
@@ -127,7 +128,7 @@ def run_hourly_event_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the log table into fresh hourly counts; the counts afterwards."""
     work = scratch_dir(spark, "hourly-stream")
     q = start_hourly_event_counts(
-        read_log_stream(spark, root, "app_log_entries.parquet"), f"{work}/hourly_user_counts", f"{work}/checkpoint"
+        read_log_stream(spark, stream_path(root, "app_log_entries")), f"{work}/hourly_user_counts", f"{work}/checkpoint"
     )
     q.awaitTermination()
     return read_hourly_event_counts(spark, f"{work}/hourly_user_counts")
