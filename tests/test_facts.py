@@ -5,8 +5,10 @@ import tempfile
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.helpers import rows_of_spark
+from verdant.operators import joins
 from verdant.plans import audits, fact_steps, facts, reports
 from verdant.plans import warehouse_jobs as wj
 from verdant.operators.quality import RequiredColumnsViolation
@@ -175,3 +177,24 @@ def test_fact_tables_hold_the_facts(spark, data_dir):
     for folder in ("sf0.01", "odd"):
         root = f"{data_dir}/{folder}"
         assert rows_of_spark(wj.run_challenge_fact_table(spark, root)) == rows_of_spark(facts.run_challenge_fact(spark, root))
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins shuffle, as they do for large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_many_pairs_of_one_challenge_and_user_are_spread_over_tasks(spark, no_broadcast):
+    """3,000 logs and 2,000 confirmations of one user for one challenge, and a log without any."""
+    rows = lambda n, prefix, challenge: spark.range(n).selectExpr(
+        f"'{prefix}' || id AS id", f"'{challenge}' || id DIV 10000 AS challenge_id", "'u' || id DIV 10000 AS user_id", "'s' AS status", "TIMESTAMP_NTZ'2024-06-01 10:00:00' AS created_at"
+    )
+    pairs = joins.composite_key_left_join(rows(3000, "log", "c").union(rows(1, "alone", "d")), rows(2000, "", "c"))
+    tasks = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 6_000_001 and max(tasks) < 5_000_000
+    per_log = pairs.groupBy("log_id").agg(F.count_distinct("confirmation_id").alias("n"))
+    assert rows_of_spark(per_log.groupBy("n").count()) == {(0, 1): 1, (2000, 3000): 1}
