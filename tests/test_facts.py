@@ -198,3 +198,9 @@ def test_many_pairs_of_one_challenge_and_user_are_spread_over_tasks(spark, no_br
     assert sum(tasks) == 6_000_001 and max(tasks) < 5_000_000
     per_log = pairs.groupBy("log_id").agg(F.count_distinct("confirmation_id").alias("n"))
     assert rows_of_spark(per_log.groupBy("n").count()) == {(0, 1): 1, (2000, 3000): 1}
+
+
+def test_purchase_fact_shuffles_its_lines_once_for_each_join(spark, sf001, no_broadcast):
+    """Two shuffles by transaction, one by product, and four of the small product tables."""
+    rows = facts.transaction_fact_candidates(*facts.read_transaction_fact_inputs(spark, sf001))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 7
