@@ -32,8 +32,10 @@ FEATURES = ("all_sales", "month_sales", "week_sales", "month_views", "own_views"
 def read_purchases(spark: SparkSession, root: str) -> DataFrame:
     """user_id, product_id and time of every transaction item; repeated rows count once."""
     transactions = read_table(spark, root, "shop_transactions").select(F.col("id").alias("transaction_id"), "user_id", F.col("created_at").alias("time"))
-    items = read_table(spark, root, "transaction_items").select("id", "transaction_id", "product_id").distinct()
-    return items.join(transactions.distinct(), "transaction_id").select("user_id", "product_id", "time").where("product_id IS NOT NULL")
+    items = read_table(spark, root, "transaction_items").select("id", "transaction_id", "product_id").where("transaction_id IS NOT NULL AND product_id IS NOT NULL")
+    # Dealt by transaction first: the same shuffle serves the repeated rows and the join.
+    items, transactions = (df.repartition("transaction_id").distinct() for df in (items, transactions))
+    return items.join(transactions, "transaction_id").select("user_id", "product_id", "time")
 
 
 def read_views(spark: SparkSession, root: str) -> DataFrame:
@@ -42,6 +44,18 @@ def read_views(spark: SparkSession, root: str) -> DataFrame:
     return events.select("user_id", F.col("argument").alias("product_id"), F.col("timestamp").alias("time")).where("product_id IS NOT NULL")
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, written to a folder of their own because they are read many times."""
+    path = f"{scratch_dir(rows.sparkSession, 'recommendations')}/{name}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def read_history(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Purchases and product views, worked out once for all that is learned and scored from them."""
+    return _stored(read_purchases(spark, root), "purchases"), _stored(read_views(spark, root), "views")
+
+
 def _since(moment: dt.datetime, days: int) -> F.Column:
     return F.count_if(F.col("time") >= ntz(moment - dt.timedelta(days=days)))
 
@@ -68,6 +82,7 @@ def candidates(products: DataFrame, purchases: DataFrame, views: DataFrame, mome
     bought = purchases.where("user_id IS NOT NULL").select("user_id", "product_id").distinct()
     own = views.where("user_id IS NOT NULL").groupBy("user_id", "product_id").agg(F.count("*").alias("own_views"), F.max("time").alias("last"))
     users = bought.select("user_id", F.lit(1).alias("k")).unionByName(own.select("user_id", F.lit(0).alias("k"))).groupBy("user_id").agg(F.sum("k").alias("k"))
+    users = _stored(users, "users")
     most = users.agg(F.max("k")).first()[0] or 0
     # Only as many places as the longest list needs are given out, so few rows meet in one task.
     place = F.row_number().over(Window.orderBy(F.desc("month_sales"), F.desc("sales"), F.desc("views"), "product_id"))
@@ -86,22 +101,23 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
 
 
-def learn(spark: SparkSession, root: str, moment: dt.datetime, model_path: str) -> None:
-    """Learns from the week before ``moment`` which candidates are bought, and saves the model."""
-    purchases = read_purchases(spark, root)
+def learn(spark: SparkSession, root: str, moment: dt.datetime, model_path: str, history: tuple[DataFrame, DataFrame] | None = None) -> None:
+    """Learns from the week before ``moment`` which candidates are bought, and saves the model.
+    ``history`` is what :func:`read_history` returned, where it was read already."""
+    purchases, views = history or read_history(spark, root)
     start = moment - WEEK
     later = purchases.where((F.col("time") >= ntz(start)) & (F.col("time") < ntz(moment))).select("user_id", "product_id").distinct()
-    rows = candidates(read_table(spark, root, "products"), purchases, read_views(spark, root), start)
+    rows = candidates(read_table(spark, root, "products"), purchases, views, start)
     labelled = rows.join(later.withColumn("label", F.lit(1.0)), ["user_id", "product_id"], "left").na.fill(0.0, ["label"])
-    # Written, since the regression reads its rows many times.
-    path = f"{scratch_dir(spark, 'recommendations')}/rows"
-    labelled.select("label", *FEATURES).write.parquet(path)
-    LogisticRegression(maxIter=30, regParam=1e-6).fit(_with_features(spark.read.parquet(path))).write().save(model_path)
+    rows = _stored(labelled.select("label", *FEATURES), "rows")
+    LogisticRegression(maxIter=30, regParam=1e-6).fit(_with_features(rows)).write().save(model_path)
 
 
-def recommend(spark: SparkSession, root: str, moment: dt.datetime, model_path: str, top: int = TOP) -> DataFrame:
+def recommend(
+    spark: SparkSession, root: str, moment: dt.datetime, model_path: str, top: int = TOP, history: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """The ``top`` candidates of each user by the saved model; equal scores go by sales."""
-    rows = candidates(read_table(spark, root, "products"), read_purchases(spark, root), read_views(spark, root), moment)
+    rows = candidates(read_table(spark, root, "products"), *(history or read_history(spark, root)), moment)
     scored = LogisticRegressionModel.load(model_path).transform(_with_features(rows)).withColumn("score", vector_to_array("probability")[1])
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), F.desc("month_sales"), F.desc("sales"), "product_id"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= top).select("user_id", "rank", "product_id", "score")
@@ -110,5 +126,6 @@ def recommend(spark: SparkSession, root: str, moment: dt.datetime, model_path: s
 def product_recommendations(spark: SparkSession, root: str, moment: dt.datetime = MOMENT) -> DataFrame:
     """Ten products for each user at ``moment``, by a model learned just before."""
     model_path = f"{scratch_dir(spark, 'recommendations')}/model"
-    learn(spark, root, moment, model_path)
-    return recommend(spark, root, moment, model_path)
+    history = read_history(spark, root)
+    learn(spark, root, moment, model_path, history)
+    return recommend(spark, root, moment, model_path, history=history)
